@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 # A valid archive name: document type (1-4 digits), '_', folio (1-12 digits), and one
 # of the extensions the archive stores, case as written.
@@ -71,7 +72,7 @@ def _safe_name(text: str | None) -> str:
     return s or SAFE_NAME_DEFAULT
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def safe_file_name(names: pd.Series) -> pd.Series:
     """Safe upload name: NFD, one '_' per unsafe character, runs squeezed, leading
     '._-' removed, at most 120 characters, 'archivo' when nothing is left.

@@ -64,3 +64,37 @@ def work_dir(spark: SparkSession, job: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per application).
+
+    Jobs that run pandas functions pickle them by reference to this package, so the
+    workers need it: it is zipped and added with ``addPyFile``, which Spark then copies
+    to every executor (what ``--py-files`` does at submit time).
+    """
+    import tempfile
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    import cuadra
+    pkg_dir = os.path.dirname(os.path.abspath(cuadra.__file__))
+    root = checkpoint_root(spark)
+    if root and ("://" not in root or root.startswith("file:")):
+        target = work_dir(spark, "pyfiles").replace("file:", "", 1)
+    else:
+        target = tempfile.mkdtemp(prefix="cuadra-pyfiles-")
+    zpath = os.path.join(target, "cuadra.zip")
+    with zipfile.ZipFile(zpath, "w") as z:
+        for dirpath, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(dirpath, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    spark.sparkContext.addPyFile(zpath)
+    _SHIPPED.add(app)
