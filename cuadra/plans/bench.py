@@ -6,10 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cuadra.functions.aggs import n_rows
 from cuadra.functions.periods import period_calendar
 from cuadra.sources.tables import Tables
 
-COUNT = F.count(F.lit(1))
+
 
 
 def bench_top50_lines(spark: SparkSession, data_dir: str, n: int = 50) -> DataFrame:
@@ -32,7 +33,7 @@ def bench_year_total(spark: SparkSession, data_dir: str, year: int = 2024) -> Da
     m = Tables(spark, data_dir).sales_mirror.filter(
         F.col("facturado").between(F.lit(f"{year}-01-01").cast("date"),
                                    F.lit(f"{year}-12-31").cast("date")))
-    return m.agg(COUNT.alias("rows"),
+    return m.agg(n_rows().alias("rows"),
                  F.sum("totaliza_vta").cast("decimal(38,2)").alias("sales"),
                  F.sum("qty").cast("decimal(38,4)").alias("units"),
                  F.countDistinct("rut").alias("customers"),
@@ -52,7 +53,7 @@ def bench_high_card(spark: SparkSession, data_dir: str, n: int = 20) -> DataFram
     """Top customer and product pairs by sales (high-cardinality grouping)."""
     m = Tables(spark, data_dir).sales_mirror
     g = m.groupBy("rut", "sku").agg(F.sum("totaliza_vta").cast("decimal(38,2)").alias("sales"),
-                                    COUNT.alias("rows"))
+                                    n_rows().alias("rows"))
     return g.orderBy(F.col("sales").desc(), F.col("rut").asc_nulls_first(), "sku").limit(n)
 
 
@@ -65,11 +66,11 @@ FROM sales_mirror GROUP BY rut, sku ORDER BY sales DESC, rut NULLS FIRST, sku LI
 def bench_having_join(spark: SparkSession, data_dir: str, min_rows: int = 1000) -> DataFrame:
     """Sales by branch for very frequent customers (grouped count, then a semi-join)."""
     m = Tables(spark, data_dir).sales_mirror
-    frequent = m.filter(F.col("rut").isNotNull()).groupBy("rut").agg(COUNT.alias("n")) \
+    frequent = m.filter(F.col("rut").isNotNull()).groupBy("rut").agg(n_rows().alias("n")) \
         .filter(F.col("n") > min_rows).select("rut")
     rows = m.join(frequent, "rut", "left_semi")
     return rows.groupBy("sucursal").agg(
-        COUNT.alias("rows"), F.sum("totaliza_vta").cast("decimal(38,2)").alias("sales"),
+        n_rows().alias("rows"), F.sum("totaliza_vta").cast("decimal(38,2)").alias("sales"),
         F.countDistinct("rut").alias("customers"))
 
 
@@ -88,7 +89,7 @@ def bench_sku_join(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame
     fam = t.dim("sku_master").select("sku", F.col("familia").alias("fam"))
     rows = t.sales_mirror.select("sku", "totaliza_vta").join(fam, "sku", "left")
     g = rows.groupBy(F.col("fam").alias("familia")).agg(
-        F.sum("totaliza_vta").cast("decimal(38,2)").alias("sales"), COUNT.alias("rows"))
+        F.sum("totaliza_vta").cast("decimal(38,2)").alias("sales"), n_rows().alias("rows"))
     return g.orderBy(F.col("sales").desc(), F.col("familia").asc_nulls_first()).limit(n)
 
 
@@ -103,7 +104,7 @@ def bench_text_filter(spark: SparkSession, data_dir: str, word: str = "ltda") ->
     """Monthly sales to companies whose name contains a legal-form word, any case."""
     m = Tables(spark, data_dir).sales_mirror.filter(F.col("rso").ilike(f"%{word}%"))
     return m.groupBy(period_calendar(F.col("facturado")).alias("mes")).agg(
-        COUNT.alias("rows"), F.sum("totaliza_vta").cast("decimal(38,2)").alias("sales"),
+        n_rows().alias("rows"), F.sum("totaliza_vta").cast("decimal(38,2)").alias("sales"),
         F.countDistinct("rut").alias("customers"))
 
 

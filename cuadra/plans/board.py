@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cuadra.functions.aggs import n_rows
 from cuadra.functions.periods import month_start, period_calendar
 from cuadra.operators.latest import pick_per_key
 from cuadra.sources.tables import Tables
 
-COUNT = F.count(F.lit(1))
+
 
 # Distribution and internal-use sites that boards leave out (exact names as stored).
 EXCLUDED_BRANCHES = ["BODEGA CENTRAL", "BODEGA TRÁNSITO", "USO INTERNO"]
@@ -187,7 +188,7 @@ def period_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, documents, units and sales per stored period."""
     m = Tables(spark, data_dir).sales_mirror
     return m.groupBy("periodo").agg(
-        COUNT.alias("lines"), F.countDistinct("origen", "pid").alias("documents"),
+        n_rows().alias("lines"), F.countDistinct("origen", "pid").alias("documents"),
         _dec(F.sum("qty"), 4).alias("units"), _dec(F.sum("totaliza_vta"), 2).alias("sales"))
 
 
@@ -201,7 +202,7 @@ FROM sales_mirror GROUP BY periodo
 def net_vs_gross(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by origin, then gross sales, credit notes and the net boards should show."""
     m = Tables(spark, data_dir).sales_mirror
-    by_origin = m.groupBy("origen").agg(COUNT.alias("rows"),
+    by_origin = m.groupBy("origen").agg(n_rows().alias("rows"),
                                         _dec(F.sum("totaliza_vta"), 2).alias("amount"))
     summary = by_origin.agg(
         F.sum(F.when(F.col("origen") == "VENTA", F.col("rows"))).alias("g_rows"),
@@ -239,7 +240,7 @@ def sign_rule_error(spark: SparkSession, data_dir: str) -> DataFrame:
     for o, c in EXPECTED_SIGN_CLASS.items():
         expected = F.when(F.col("origen") == o, c).otherwise(expected)
     g = m.groupBy("origen").agg(
-        COUNT.alias("rows"), F.count(F.when(v < 0, 1)).alias("negative"),
+        n_rows().alias("rows"), F.count(F.when(v < 0, 1)).alias("negative"),
         F.count(F.when(v == 0, 1)).alias("zero"), F.count(F.when(v > 0, 1)).alias("positive"),
         F.count(F.when(~F.coalesce(cls == expected, F.lit(False)), 1)).alias("misread"))
     return g.withColumn("misread_pct", _dec(F.round(F.col("misread").cast("decimal(38,6)") * 100
@@ -321,7 +322,7 @@ def ticket_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000)
     m = Tables(spark, data_dir).sales_mirror.select("origen", "pid", "ingested_at", "total")
     docs = m.groupBy("origen", "pid").agg(F.max(F.struct("ingested_at", "total")).alias("d"))
     q = docs.groupBy("origen").agg(
-        COUNT.alias("documents"),
+        n_rows().alias("documents"),
         F.percentile_approx("d.total", [0.5, 0.9, 0.99], accuracy).alias("q"))
     return q.select("origen", "documents", *[F.col("q")[i].cast("decimal(18,2)").alias(n)
                                               for i, n in enumerate(["p50", "p90", "p99"])])
@@ -330,12 +331,13 @@ def ticket_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000)
 # ---------------------------------------------------------------------------
 # filter_effect
 
-# Board filters whose effect is checked: name -> predicate on sales_mirror.
-BOARD_FILTERS = {
-    "branch": F.col("sucursal") == "CASA MATRIZ",
-    "customer_text": F.col("rso").ilike("%ltda%"),
-    "period": F.col("periodo") == "2025-06",
-}
+def board_filters() -> dict[str, Column]:
+    """Board filters whose effect is checked: name -> predicate on sales_mirror."""
+    return {
+        "branch": F.col("sucursal") == "CASA MATRIZ",
+        "customer_text": F.col("rso").ilike("%ltda%"),
+        "period": F.col("periodo") == "2025-06",
+    }
 
 
 def filter_effect(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -347,11 +349,12 @@ def filter_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     m = Tables(spark, data_dir).sales_mirror
     month = period_calendar(F.col("facturado"))
     base = m.groupBy(month.alias("mes")).agg(F.sum("totaliza_vta").alias("v"))
+    filters = board_filters()
     tags = F.filter(F.array(*[F.when(F.coalesce(p, F.lit(False)), F.lit(n))
-                              for n, p in BOARD_FILTERS.items()]), lambda x: x.isNotNull())
+                              for n, p in filters.items()]), lambda x: x.isNotNull())
     filtered = m.select(F.explode(tags).alias("filter_name"), month.alias("mes"), "totaliza_vta") \
         .groupBy("filter_name", "mes").agg(F.sum("totaliza_vta").alias("w"))
-    names = F.array(*[F.lit(n) for n in BOARD_FILTERS])
+    names = F.array(*[F.lit(n) for n in filters])
     base_x = base.select(F.explode(names).alias("filter_name"), "mes", "v")
     j = base_x.join(filtered, ["filter_name", "mes"], "full")
     out = j.groupBy("filter_name").agg(
@@ -389,8 +392,8 @@ FROM j GROUP BY filter_name
 def bulk_load_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day a bulk import inflated, and the daily average with and without it."""
     m = Tables(spark, data_dir).sales_mirror
-    days = m.groupBy(F.to_date("ingested_at").alias("day")).agg(COUNT.alias("n"))
-    one = days.agg(COUNT.alias("days"), F.sum("n").alias("all_rows"),
+    days = m.groupBy(F.to_date("ingested_at").alias("day")).agg(n_rows().alias("n"))
+    one = days.agg(n_rows().alias("days"), F.sum("n").alias("all_rows"),
                    F.min(F.struct((-F.col("n")).alias("neg"), F.col("day").alias("day"))).alias("b"))
     busiest = -F.col("b.neg")
     return one.select(
@@ -440,7 +443,7 @@ def late_rows(spark: SparkSession, data_dir: str, lookback_days: int = 5,
         late.write.mode("overwrite").parquet(listing_dir)
         late = spark.read.parquet(listing_dir)
     return late.groupBy(period_calendar(F.col("facturado")).alias("periodo_calc")).agg(
-        COUNT.alias("late_rows"), _dec(F.sum("totaliza_vta"), 2).alias("late_sales"))
+        n_rows().alias("late_rows"), _dec(F.sum("totaliza_vta"), 2).alias("late_sales"))
 
 
 LATE_ROWS_SQL = """
@@ -464,7 +467,7 @@ def invoiced_current_orders(order_docs: DataFrame) -> DataFrame:
 
 def invoice_period_totals(invoiced: DataFrame) -> DataFrame:
     return invoiced.groupBy(period_calendar(F.col("dt_out")).alias("periodo")).agg(
-        F.countDistinct(F.trim("factura")).alias("invoices"), COUNT.alias("documents"),
+        F.countDistinct(F.trim("factura")).alias("invoices"), n_rows().alias("documents"),
         _dec(F.sum("total"), 2).alias("total"))
 
 

@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cuadra.functions.aggs import n_rows
 from cuadra.functions.names import (content_type, loose_doc_type, name_doc_type, name_ext,
                                     name_folio, name_valid, object_key as key_expr,
                                     safe_file_name)
 from cuadra.operators.latest import pick_per_key
 from cuadra.sources.tables import Tables
 
-COUNT = F.count(F.lit(1))
+
 
 
 def listing(t: Tables, which: str) -> DataFrame:
@@ -48,7 +49,7 @@ def _one_way_check(t: Tables, attr: str, with_bytes: bool) -> DataFrame:
     status = F.when(F.col("present").isNull(), "missing").when(F.col("same").isNull(), "differs") \
         .otherwise("ok")
     g = j.withColumn("status", status).groupBy(folder_of(F.col("path")).alias("folder"))
-    aggs = [COUNT.alias("files")]
+    aggs = [n_rows().alias("files")]
     if with_bytes:
         aggs.append(F.sum("size_bytes").cast("bigint").alias("bytes"))
     aggs += [F.count(F.when(F.col("status") == s, 1)).alias(s) for s in ("missing", "differs", "ok")]
@@ -207,7 +208,7 @@ def corpus_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     src = listing(Tables(spark, data_dir), "source")
     n = F.col("name")
     g = src.groupBy(name_doc_type(n).alias("doc_type"), name_ext(n).alias("ext")).agg(
-        COUNT.alias("files"), F.sum("size_bytes").cast("bigint").alias("bytes"),
+        n_rows().alias("files"), F.sum("size_bytes").cast("bigint").alias("bytes"),
         F.count(F.when(F.col("size_bytes") == 0, 1)).alias("zero_byte"))
     return g.select("doc_type", "ext", "files", "bytes",
                     (F.col("bytes") / F.col("files")).alias("mean_bytes"), "zero_byte")
@@ -226,7 +227,7 @@ def duplicate_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contents stored more than once, with the names sharing them."""
     src = listing(Tables(spark, data_dir), "source").filter(F.col("md5").isNotNull())
     g = src.groupBy(F.lower("md5").alias("md5")).agg(
-        COUNT.alias("files"), F.max("size_bytes").alias("bytes"),
+        n_rows().alias("files"), F.max("size_bytes").alias("bytes"),
         F.array_sort(F.collect_set("name")).alias("names")).filter(F.col("files") > 1)
     return g.select("md5", "files", "bytes", ((F.col("files") - 1) * F.col("bytes")).alias("wasted"),
                     "names")
@@ -259,7 +260,7 @@ def corpus_by_year(spark: SparkSession, data_dir: str, anchor: str = CORPUS_ANCH
     j = _catalog_dates(t).filter(F.col("doc_date").isNotNull()).join(_largest_source_size(t), "name")
     old = F.col("doc_date") < F.add_months(F.to_date(F.lit(anchor)), -24)
     g = j.groupBy(F.year("doc_date").alias("year")).agg(
-        COUNT.alias("documents"), F.sum("size").cast("bigint").alias("bytes"),
+        n_rows().alias("documents"), F.sum("size").cast("bigint").alias("bytes"),
         F.count(F.when(old, 1)).alias("old"))
     return g.withColumn("old_share", F.round(F.col("old").cast("decimal(20,0)") / F.col("documents"), 4)
                         .cast("decimal(10,4)"))
@@ -303,7 +304,7 @@ def only_copy_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("copied", F.lit(True))
     per_name = _largest_source_size(t).join(copied, "name", "left")
     only = F.col("copied").isNull()
-    g = per_name.agg(COUNT.alias("documents"), F.count(F.when(only, 1)).alias("only_copy"),
+    g = per_name.agg(n_rows().alias("documents"), F.count(F.when(only, 1)).alias("only_copy"),
                      F.coalesce(F.sum(F.when(only, F.col("size"))), F.lit(0)).cast("bigint").alias("bytes"))
     return g.select("documents", "only_copy",
                     F.round(F.col("only_copy").cast("decimal(20,0)") / F.col("documents"), 4)

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cuadra.functions.aggs import n_rows
 from cuadra.functions.timeutil import in_working_hours, local_time
 from cuadra.sources.tables import Tables
 
-COUNT = F.count(F.lit(1))
+
 
 
 def delivery_issue_cost(t: Tables) -> DataFrame:
@@ -23,7 +24,7 @@ def delivery_issue_cost(t: Tables) -> DataFrame:
     issues = t.stock_moves.filter((F.col("type") == "ISSUE") & (F.col("ref_type") == "Delivery")) \
         .select("ref_id", "variant_id", "total_cost")
     return issues.join(deliveries, "ref_id", "inner").groupBy("sale_id", "variant_id").agg(
-        F.sum(-F.col("total_cost")).cast("decimal(38,2)").alias("costo"), COUNT.alias("moves"))
+        F.sum(-F.col("total_cost")).cast("decimal(38,2)").alias("costo"), n_rows().alias("moves"))
 
 
 def issue_cost(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +57,7 @@ def receivables_aging(spark: SparkSession, data_dir: str, anchor: str = AGING_AN
               .when(days <= 0, "current").when(days <= 30, "1-30").when(days <= 60, "31-60")
               .when(days <= 90, "61-90").otherwise("90+"))
     return r.select(open_amt.alias("open"), bucket.alias("bucket")).filter(F.col("open") > 0) \
-        .groupBy("bucket").agg(COUNT.alias("receivables"),
+        .groupBy("bucket").agg(n_rows().alias("receivables"),
                                F.sum("open").cast("decimal(38,2)").alias("open_amount"))
 
 
@@ -138,7 +139,7 @@ def status_census(spark: SparkSession, data_dir: str) -> DataFrame:
     s = Tables(spark, data_dir).erp_sales
     return s.groupBy(F.coalesce("status", F.lit("NULL")).alias("status"),
                      F.coalesce("doc_type", F.lit("NULL")).alias("doc_type")).agg(
-        COUNT.alias("rows"), F.sum("total").cast("decimal(38,2)").alias("total"))
+        n_rows().alias("rows"), F.sum("total").cast("decimal(38,2)").alias("total"))
 
 
 STATUS_CENSUS_SQL = """
@@ -172,7 +173,7 @@ def enum_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     out = None
     for name, df in sources.items():
         bad = df.filter(F.col("value").isNotNull() & ~F.col("value").isin(ENUM_DOMAINS[name])) \
-            .groupBy("value").agg(COUNT.alias("rows")) \
+            .groupBy("value").agg(n_rows().alias("rows")) \
             .select(F.lit(name).alias("column_name"), "value", "rows")
         out = bad if out is None else out.unionByName(bad)
     return out
@@ -202,7 +203,7 @@ def business_hours_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     local = local_time(F.col("sale_date"))
     return s.select(F.to_date(local).alias("business_date"), in_working_hours(local).alias("in_hours"),
                     "total").groupBy("business_date", "in_hours").agg(
-        COUNT.alias("sales"), F.sum("total").cast("decimal(38,2)").alias("total"))
+        n_rows().alias("sales"), F.sum("total").cast("decimal(38,2)").alias("total"))
 
 
 BUSINESS_HOURS_SALES_SQL = """

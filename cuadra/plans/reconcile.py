@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cuadra.functions.aggs import n_rows
 from cuadra.functions.numbers import local_amount, naive_amount, pct
 from cuadra.functions.periods import CALENDAR, period_by_rule, period_calendar, period_day26
 from cuadra.operators.latest import pick_per_key
@@ -18,7 +19,7 @@ from cuadra.plans.legacy import (_CURRENT_DOCS_SQL, SOURCE_SALES_LINES_SQL, curr
                                  source_lines_all_kinds, source_sales_lines_df)
 from cuadra.sources.tables import Tables
 
-COUNT = F.count(F.lit(1))
+
 
 
 # ---------------------------------------------------------------------------
@@ -32,11 +33,11 @@ def _copy_sales_of_orders(t: Tables) -> DataFrame:
 
 def _period_compare(src: DataFrame, dst: DataFrame) -> DataFrame:
     s = src.groupBy("periodo").agg(
-        COUNT.alias("lines_src"), F.countDistinct("pid").alias("docs_src"),
+        n_rows().alias("lines_src"), F.countDistinct("pid").alias("docs_src"),
         F.round(F.sum("unidades")).cast("bigint").alias("units_src"),
         F.round(F.sum("venta")).cast("bigint").alias("sales_src"))
     d = dst.groupBy("periodo").agg(
-        COUNT.alias("lines_dst"), F.countDistinct("pid").alias("docs_dst"),
+        n_rows().alias("lines_dst"), F.countDistinct("pid").alias("docs_dst"),
         F.round(F.sum("qty")).cast("bigint").alias("units_dst"),
         F.round(F.sum("totaliza_vta")).cast("bigint").alias("sales_dst"))
     j = s.join(d, "periodo", "left")
@@ -118,8 +119,8 @@ def reconcile_rows(spark: SparkSession, data_dir: str, since: str = RECONCILE_SI
                  & (F.col("sku") != ""))
          .select("pid", "sku", F.col("facturado").alias("f_e"), F.col("periodo").alias("p_e"),
                  F.col("totaliza_vta").cast("double").alias("v_e")))
-    og = o.groupBy("pid", "sku", "f_o", "p_o", "v_o").agg(COUNT.alias("n_o"))
-    eg = e.groupBy("pid", "sku", "f_e", "p_e", "v_e").agg(COUNT.alias("n_e"))
+    og = o.groupBy("pid", "sku", "f_o", "p_o", "v_o").agg(n_rows().alias("n_o"))
+    eg = e.groupBy("pid", "sku", "f_e", "p_e", "v_e").agg(n_rows().alias("n_e"))
     pairs = eg.join(og, ["pid", "sku"], "inner").withColumn("w", F.col("n_o") * F.col("n_e"))
     wsum = lambda cond: F.coalesce(F.sum(F.when(cond, F.col("w"))), F.lit(0)).cast("bigint")
     joined = pairs.agg(
@@ -127,9 +128,9 @@ def reconcile_rows(spark: SparkSession, data_dir: str, since: str = RECONCILE_SI
         wsum(F.col("f_e") != F.col("f_o")).alias("date_differs"),
         wsum(F.col("p_e") != F.col("p_o")).alias("period_differs"),
         wsum(F.abs(F.col("v_e") - F.col("v_o")) > 0.5).alias("amount_differs"))
-    keys = pairs.select("pid", "sku").distinct().agg(COUNT.alias("compared_keys"))
-    missing = o.join(e.select("pid", "sku"), ["pid", "sku"], "left_anti").agg(COUNT.alias("missing"))
-    orphans = e.join(o.select("pid", "sku"), ["pid", "sku"], "left_anti").agg(COUNT.alias("orphans"))
+    keys = pairs.select("pid", "sku").distinct().agg(n_rows().alias("compared_keys"))
+    missing = o.join(e.select("pid", "sku"), ["pid", "sku"], "left_anti").agg(n_rows().alias("missing"))
+    orphans = e.join(o.select("pid", "sku"), ["pid", "sku"], "left_anti").agg(n_rows().alias("orphans"))
     controls = t.spark.range(1).select(
         joined.select("compared").scalar().alias("compared"),
         keys.scalar().alias("compared_keys"),
@@ -223,7 +224,7 @@ def repair_set_df(t: Tables) -> DataFrame:
     src_keys = src.select("origen", "pid", "sku").distinct().withColumn("has_src", F.lit(True))
     src_dates = src.distinct().withColumn("date_ok", F.lit(True))
     copy = t.sales_mirror.groupBy("origen", "pid", "sku").agg(
-        COUNT.alias("rows"), F.min("facturado").alias("facturado"))
+        n_rows().alias("rows"), F.min("facturado").alias("facturado"))
     j = (copy.join(src_keys, ["origen", "pid", "sku"], "left")
          .join(src_dates, (copy.origen == src_dates.origen) & (copy.pid == src_dates.pid)
                & (copy.sku == src_dates.sku) & (copy.facturado == src_dates.src_date), "left")
@@ -275,7 +276,7 @@ def fidelity_closed_period(spark: SparkSession, data_dir: str,
 
     def measures(df: DataFrame, side: str) -> DataFrame:
         return df.agg(
-            COUNT.cast("decimal(38,4)").alias("rows"),
+            n_rows().cast("decimal(38,4)").alias("rows"),
             F.sum("totaliza_vta").cast("decimal(38,4)").alias("sales"),
             F.sum("qty").cast("decimal(38,4)").alias("units"),
             F.countDistinct("rut").cast("decimal(38,4)").alias("customers"),
@@ -378,7 +379,7 @@ def period_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     m = Tables(spark, data_dir).sales_mirror
     bad = F.col("periodo") != period_calendar(F.col("facturado"))
     return (m.groupBy("periodo")
-            .agg(F.count(F.when(bad, 1)).alias("mismatched"), COUNT.alias("rows"))
+            .agg(F.count(F.when(bad, 1)).alias("mismatched"), n_rows().alias("rows"))
             .filter(F.col("mismatched") > 0))
 
 
@@ -435,7 +436,7 @@ def dimension_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of rows and of amount that carry a value, per board classification column."""
     m = Tables(spark, data_dir).sales_mirror
     has = lambda c: F.col(c).isNotNull() & (F.trim(F.col(c)) != "")
-    aggs = [COUNT.alias("__all"), F.sum("totaliza_vta").alias("__amt")]
+    aggs = [n_rows().alias("__all"), F.sum("totaliza_vta").alias("__amt")]
     for c in COVERAGE_COLUMNS:
         aggs.append(F.count(F.when(has(c), 1)).alias(f"n_{c}"))
         aggs.append(F.sum(F.when(has(c), F.col("totaliza_vta"))).alias(f"a_{c}"))
@@ -473,10 +474,10 @@ def duplicate_census(spark: SparkSession, data_dir: str) -> DataFrame:
     out = None
     for kind, keys in DUPLICATE_KEYS.items():
         g = m.groupBy(*keys).agg(
-            COUNT.alias("n"), F.countDistinct("totaliza_vta").alias("amounts"),
+            n_rows().alias("n"), F.countDistinct("totaliza_vta").alias("amounts"),
             F.max(F.col("totaliza_vta") > 0).alias("pos"),
             F.max(F.col("totaliza_vta") < 0).alias("neg")).filter(F.col("n") > 1)
-        r = g.agg(F.lit(kind).alias("key_kind"), COUNT.alias("dup_keys"),
+        r = g.agg(F.lit(kind).alias("key_kind"), n_rows().alias("dup_keys"),
                   F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("extra_rows"),
                   F.count(F.when(F.col("amounts") <= 1, 1)).alias("equal_amount_keys"),
                   F.count(F.when(F.col("pos") & F.col("neg"), 1)).alias("mixed_sign_keys"))
@@ -515,7 +516,7 @@ def fractional_qty(spark: SparkSession, data_dir: str) -> DataFrame:
     m = Tables(spark, data_dir).sales_mirror
     frac = F.col("qty") != F.floor("qty")
     return m.groupBy("origen").agg(
-        COUNT.alias("rows"), F.count(F.when(frac, 1)).alias("fractional_rows"),
+        n_rows().alias("rows"), F.count(F.when(frac, 1)).alias("fractional_rows"),
         F.count(F.when(frac & (F.col("qty") > 1) & (F.col("qty") < 10), 1)).alias("fractional_1_10")
     ).withColumn("share", F.col("fractional_rows") / F.col("rows"))
 
@@ -569,7 +570,7 @@ def period_join_check(spark: SparkSession, data_dir: str) -> DataFrame:
                                     .withColumn("m1", F.lit(1))), "periodo", "left")
     both = stored.join(F.broadcast(keys.select(F.col("k_fmt").alias("periodo"))
                                    .withColumn("m2", F.lit(1))), "periodo", "left")
-    agg = both.agg(COUNT.alias("lines"), F.count("m1").alias("as_stored"),
+    agg = both.agg(n_rows().alias("lines"), F.count("m1").alias("as_stored"),
                    F.count("m2").alias("formatted"))
     out = agg.select(F.explode(F.array(
         F.struct(F.lit("as_stored").alias("variant"), F.col("as_stored").alias("matched")),
@@ -601,7 +602,7 @@ def document_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(F.struct("ingested_at", "neto", "iva", "total")).alias("d"),
         F.sum("total").alias("naive"))
     return per_doc.groupBy("origen").agg(
-        COUNT.alias("documents"),
+        n_rows().alias("documents"),
         F.sum("d.neto").cast("decimal(38,2)").alias("neto"),
         F.sum("d.iva").cast("decimal(38,2)").alias("iva"),
         F.sum("d.total").cast("decimal(38,2)").alias("total"),
@@ -637,7 +638,7 @@ def cut_comparison(spark: SparkSession, data_dir: str, cuts=CUTS, months: int =
     tagged = rows.select("entity", "ts", "total", F.explode(F.filter(
         cut_array, lambda c: (day >= F.add_months(c, -months)) & (day < c))).alias("cut"))
     return tagged.groupBy("entity", "cut").agg(
-        COUNT.alias("rows"), F.to_date(F.min("ts")).alias("first_date"),
+        n_rows().alias("rows"), F.to_date(F.min("ts")).alias("first_date"),
         F.to_date(F.max("ts")).alias("last_date"),
         F.sum("total").cast("decimal(38,2)").alias("amount"))
 
@@ -683,9 +684,9 @@ def history_by_year(spark: SparkSession, data_dir: str, cutoff: str = TRANSPLANT
     """Rows and sales per year before and after the history transplant."""
     t = Tables(spark, data_dir)
     before = t.sales_mirror.groupBy(F.year("facturado").alias("year")).agg(
-        COUNT.alias("rows_before"), F.sum("totaliza_vta").alias("sales_before"))
+        n_rows().alias("rows_before"), F.sum("totaliza_vta").alias("sales_before"))
     after = transplanted(t, cutoff).groupBy(F.year("facturado").alias("year")).agg(
-        COUNT.alias("rows_after"), F.sum("totaliza_vta").alias("sales_after"))
+        n_rows().alias("rows_after"), F.sum("totaliza_vta").alias("sales_after"))
     j = before.join(after, "year", "full")
     return j.select(
         "year", F.coalesce("rows_before", F.lit(0)).alias("rows_before"),

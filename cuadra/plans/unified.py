@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cuadra.functions.aggs import n_rows
 from cuadra.functions.periods import period_calendar
 from cuadra.plans.erp import delivery_issue_cost
 from cuadra.sources.tables import Tables
 
-COUNT = F.count(F.lit(1))
+
 
 UNIFIED_COLUMNS = ["system", "documento_id", "fecha", "periodo", "sucursal", "vendedor",
                    "cliente_rut", "sku", "qty", "venta", "costo", "margen", "doc_total",
@@ -146,7 +147,7 @@ def tile_month(spark: SparkSession, data_dir: str, months: int = 24) -> DataFram
     w = u.filter((F.col("fecha") > F.add_months(newest, -months)) & (F.col("fecha") <= newest))
     return w.groupBy("periodo").agg(F.sum("venta").cast("decimal(38,2)").alias("ventas"),
                                     F.sum("margen").cast("decimal(38,2)").alias("margen"),
-                                    COUNT.alias("lines"))
+                                    n_rows().alias("lines"))
 
 
 TILE_MONTH_SQL = f"""
@@ -162,7 +163,7 @@ def tile_branch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unified sales by branch over all history."""
     u = unified_fact(Tables(spark, data_dir))
     return u.groupBy("sucursal").agg(F.sum("venta").cast("decimal(38,2)").alias("ventas"),
-                                     COUNT.alias("lines"))
+                                     n_rows().alias("lines"))
 
 
 TILE_BRANCH_SQL = f"""
@@ -215,7 +216,7 @@ SELECT CAST(row_number() OVER (ORDER BY ventas DESC, cliente_rut) AS INTEGER) AS
 def tile_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the unified fact by system and legacy document kind."""
     u = unified_fact(Tables(spark, data_dir))
-    return u.groupBy("system", "kind").agg(COUNT.alias("rows"),
+    return u.groupBy("system", "kind").agg(n_rows().alias("rows"),
                                            F.sum("venta").cast("decimal(38,2)").alias("ventas"))
 
 
@@ -293,7 +294,7 @@ def dashboard_levels(spark: SparkSession, data_dir: str) -> DataFrame:
                       "periodo", F.col("l.total").alias("amount"))
     u = unified_fact(t).select(F.lit(3).alias("level"), "periodo", F.col("venta").alias("amount"))
     return lv.unionByName(u).groupBy("level", "periodo").agg(
-        COUNT.alias("lines"), F.sum("amount").cast("decimal(38,2)").alias("ventas")) \
+        n_rows().alias("lines"), F.sum("amount").cast("decimal(38,2)").alias("ventas")) \
         .withColumn("level", F.col("level").cast("int"))
 
 
