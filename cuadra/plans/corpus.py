@@ -385,3 +385,22 @@ def object_key(spark: SparkSession, data_dir: str) -> DataFrame:
     doc_id = F.coalesce(name_folio(F.col("name")).cast("string"), safe)
     scope = F.regexp_extract(F.col("path"), r"^([^/]*)/", 1)
     return src.select("path", "name", key_expr(scope, when, doc_id, F.lower("md5"), safe).alias("object_key"))
+
+
+# ---------------------------------------------------------------------------
+# corpus_manifest
+
+def manifest(spark: SparkSession, root: str, with_content_hash: bool = True) -> DataFrame:
+    """Scan an archive folder (recursively) into path, size and content hashes, sorted
+    by path, each row carrying the file count.
+
+    ``binaryFile`` lists files in parallel; without content hashes only metadata is
+    read (the content column is pruned), which is the cheap size-only manifest.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load(root))
+    cols = [F.col("path"), F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modified_at")]
+    if with_content_hash:
+        cols += [F.md5("content").alias("md5"), F.sha2("content", 256).alias("sha256")]
+    m = files.select(*cols)
+    return m.withColumn("files", m.select(n_rows()).scalar()).orderBy("path")
