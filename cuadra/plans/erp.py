@@ -207,7 +207,7 @@ def business_hours_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BUSINESS_HOURS_SALES_SQL = """
-WITH l AS (SELECT (timezone('America/Santiago', sale_date::TIMESTAMPTZ))::TIMESTAMP AS lt, total FROM erp_sales),
+WITH l AS (SELECT timezone('America/Santiago', timezone('UTC', sale_date)) AS lt, total FROM erp_sales),
 c AS (SELECT CAST(lt AS DATE) AS business_date,
              CASE WHEN isodow(lt) BETWEEN 1 AND 4 THEN hour(lt) * 60 + minute(lt) >= 420
                                                   AND hour(lt) * 60 + minute(lt) < 1110

@@ -610,9 +610,11 @@ def document_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DOCUMENT_TOTALS_SQL = """
-WITH d AS (SELECT origen, pid, arg_max(neto, ingested_at) AS neto, arg_max(iva, ingested_at) AS iva,
-                  arg_max(total, ingested_at) AS total, sum(total) AS naive
-           FROM sales_mirror GROUP BY origen, pid)
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY origen, pid
+                                        ORDER BY ingested_at DESC, neto DESC, iva DESC, total DESC) AS rn
+           FROM sales_mirror),
+n AS (SELECT origen, pid, sum(total) AS naive FROM sales_mirror GROUP BY 1, 2),
+d AS (SELECT r.origen, r.pid, neto, iva, total, naive FROM r JOIN n USING (origen, pid) WHERE rn = 1)
 SELECT origen, count(*) AS documents, CAST(sum(neto) AS DECIMAL(38,2)) AS neto,
        CAST(sum(iva) AS DECIMAL(38,2)) AS iva, CAST(sum(total) AS DECIMAL(38,2)) AS total,
        CAST(sum(naive) AS DECIMAL(38,2)) AS naive_total FROM d GROUP BY origen
