@@ -305,12 +305,17 @@ FROM sales_mirror GROUP BY 1
 # ---------------------------------------------------------------------------
 # approximate figures
 
-def approx_distinct_customers(spark: SparkSession, data_dir: str, rsd: float = 0.02) -> DataFrame:
-    """Estimated distinct customers per stored period (HyperLogLog++ sketch, mergeable
-    across tasks, so each period costs a fixed-size register array however many rows)."""
+def approx_distinct_customers(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct customers per stored period.
+
+    A DataSketches HLL sketch per period: partial sketches are built in every task and
+    merged, so a period costs a bounded sketch however many rows it has. Small
+    cardinalities are kept as exact coupon lists, so small periods come out exact and
+    large ones within about 1 % (lg_k 14); repeated rows never change a sketch.
+    """
     m = Tables(spark, data_dir).sales_mirror
     return m.groupBy("periodo").agg(
-        F.approx_count_distinct("rut", rsd).cast("double").alias("customers"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("rut", lg_k)).cast("double").alias("customers"))
 
 
 def ticket_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
