@@ -113,3 +113,96 @@ SELECT strftime(facturado, '%Y-%m') AS mes, count(*) AS rows,
        CAST(sum(totaliza_vta) AS DECIMAL(38,2)) AS sales, count(DISTINCT rut) AS customers
 FROM sales_mirror WHERE rso ILIKE '%ltda%' GROUP BY 1
 """
+
+
+# ---------------------------------------------------------------------------
+# The engine-comparison suite: the same questions over the base table and over the
+# unified view (both systems), the way the boards ask them.
+
+def _unified(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cuadra.plans.unified import unified_fact
+    return unified_fact(Tables(spark, data_dir)).select(
+        F.col("fecha").alias("facturado"), "sucursal", F.col("cliente_rut").alias("rut"), "sku",
+        F.col("venta").alias("totaliza_vta"), "system", "documento_id")
+
+
+def _total(df: DataFrame) -> DataFrame:
+    return df.agg(n_rows().alias("rows"), F.sum("totaliza_vta").cast("decimal(38,2)").alias("sales"))
+
+
+def _by_branch(df: DataFrame) -> DataFrame:
+    return df.groupBy("sucursal").agg(F.sum("totaliza_vta").cast("decimal(38,2)").alias("sales"))
+
+
+def _monthly(df: DataFrame) -> DataFrame:
+    return df.groupBy(F.trunc("facturado", "MM").alias("mes")).agg(
+        F.sum("totaliza_vta").cast("decimal(38,2)").alias("sales"))
+
+
+def _customers(df: DataFrame) -> DataFrame:
+    return df.agg(F.countDistinct("rut").alias("customers"))
+
+
+def bench_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum and count over every row of the warehouse copy."""
+    return _total(Tables(spark, data_dir).sales_mirror)
+
+
+def bench_branch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales by branch over the warehouse copy."""
+    return _by_branch(Tables(spark, data_dir).sales_mirror)
+
+
+def bench_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sales series over the warehouse copy."""
+    return _monthly(Tables(spark, data_dir).sales_mirror)
+
+
+def bench_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct customers over the warehouse copy."""
+    return _customers(Tables(spark, data_dir).sales_mirror)
+
+
+def bench_total_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum and count through the unified view."""
+    return _total(_unified(spark, data_dir))
+
+
+def bench_branch_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales by branch through the unified view."""
+    return _by_branch(_unified(spark, data_dir))
+
+
+def bench_monthly_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sales series through the unified view."""
+    return _monthly(_unified(spark, data_dir))
+
+
+def bench_top50_view(spark: SparkSession, data_dir: str, n: int = 50) -> DataFrame:
+    """The fifty largest line amounts through the unified view."""
+    u = _unified(spark, data_dir)
+    return u.orderBy(F.col("totaliza_vta").desc(), "system", "documento_id", "sku", "facturado") \
+        .limit(n).select("system", "documento_id", "sku", "facturado", "totaliza_vta")
+
+
+BENCH_TOTAL_SQL = "SELECT count(*) AS rows, CAST(sum(totaliza_vta) AS DECIMAL(38,2)) AS sales FROM sales_mirror"
+BENCH_BRANCH_SQL = ("SELECT sucursal, CAST(sum(totaliza_vta) AS DECIMAL(38,2)) AS sales FROM sales_mirror "
+                    "GROUP BY sucursal")
+BENCH_MONTHLY_SQL = ("SELECT CAST(date_trunc('month', facturado) AS DATE) AS mes, "
+                     "CAST(sum(totaliza_vta) AS DECIMAL(38,2)) AS sales FROM sales_mirror GROUP BY 1")
+BENCH_CUSTOMERS_SQL = "SELECT count(DISTINCT rut) AS customers FROM sales_mirror"
+
+
+def _view_sql(body: str) -> str:
+    from cuadra.plans.unified import UNIFIED_FACT_SQL
+    return body.replace("FROM sales_mirror", f"FROM (SELECT fecha AS facturado, sucursal, cliente_rut AS rut, "
+                                             f"sku, venta AS totaliza_vta, system, documento_id "
+                                             f"FROM {UNIFIED_FACT_SQL} u) v")
+
+
+BENCH_TOTAL_VIEW_SQL = _view_sql(BENCH_TOTAL_SQL)
+BENCH_BRANCH_VIEW_SQL = _view_sql(BENCH_BRANCH_SQL)
+BENCH_MONTHLY_VIEW_SQL = _view_sql(BENCH_MONTHLY_SQL)
+BENCH_TOP50_VIEW_SQL = _view_sql(
+    "SELECT system, documento_id, sku, facturado, totaliza_vta FROM sales_mirror "
+    "ORDER BY totaliza_vta DESC, system, documento_id, sku, facturado LIMIT 50")

@@ -319,3 +319,17 @@ WITH c AS (
 SELECT table_name, source_rows, target_rows, source_rows = target_rows AS ok FROM c
 UNION ALL SELECT 'ALL', sum(source_rows), sum(target_rows), bool_and(source_rows = target_rows) FROM c
 """
+
+
+# ---------------------------------------------------------------------------
+# variant_labels
+
+def variant_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Board label of each product variant (colour / size, missing parts skipped)."""
+    from cuadra.functions.ops import variant_label
+    m = Tables(spark, data_dir).sku_master
+    return m.select("sku", "erp_variant_id", "nombre",
+                    variant_label(F.col("color"), F.col("talla")).alias("label"))
+
+
+VARIANT_LABELS_SQL = "SELECT sku, erp_variant_id, nombre, concat_ws(' / ', color, talla) AS label FROM sku_master"

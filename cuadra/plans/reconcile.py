@@ -128,22 +128,19 @@ def reconcile_rows(spark: SparkSession, data_dir: str, since: str = RECONCILE_SI
         wsum(F.col("f_e") != F.col("f_o")).alias("date_differs"),
         wsum(F.col("p_e") != F.col("p_o")).alias("period_differs"),
         wsum(F.abs(F.col("v_e") - F.col("v_o")) > 0.5).alias("amount_differs"))
-    keys = pairs.select("pid", "sku").distinct().agg(n_rows().alias("compared_keys"))
-    missing = o.join(e.select("pid", "sku"), ["pid", "sku"], "left_anti").agg(n_rows().alias("missing"))
-    orphans = e.join(o.select("pid", "sku"), ["pid", "sku"], "left_anti").agg(n_rows().alias("orphans"))
-    controls = t.spark.range(1).select(
-        joined.select("compared").scalar().alias("compared"),
-        keys.scalar().alias("compared_keys"),
-        missing.scalar().alias("missing"),
-        joined.select("date_differs").scalar().alias("date_differs"),
-        joined.select("period_differs").scalar().alias("period_differs"),
-        joined.select("amount_differs").scalar().alias("amount_differs"),
-        orphans.scalar().alias("orphans"))
-    names = ["compared", "compared_keys", "missing", "date_differs", "period_differs",
-             "amount_differs", "orphans"]
-    return controls.select(F.explode(F.array(*[
+    def control(df: DataFrame, name: str, value) -> DataFrame:
+        return df.select(F.lit(name).alias("control"), value.cast("string").alias("value"))
+
+    joined_rows = joined.select(F.explode(F.array(*[
         F.struct(F.lit(n).alias("control"), F.col(n).cast("string").alias("value"))
-        for n in names])).alias("c")).select("c.*")
+        for n in ["compared", "date_differs", "period_differs", "amount_differs"]])).alias("c")) \
+        .select("c.*")
+    keys = control(pairs.select("pid", "sku").distinct().agg(n_rows().alias("n")), "compared_keys", F.col("n"))
+    missing = control(o.join(e.select("pid", "sku"), ["pid", "sku"], "left_anti").agg(n_rows().alias("n")),
+                      "missing", F.col("n"))
+    orphans = control(e.join(o.select("pid", "sku"), ["pid", "sku"], "left_anti").agg(n_rows().alias("n")),
+                      "orphans", F.col("n"))
+    return joined_rows.unionByName(keys).unionByName(missing).unionByName(orphans)
 
 
 RECONCILE_ROWS_SQL = f"""
