@@ -1,6 +1,6 @@
 """Reconciliation of the warehouse copy (``sales_mirror``) against the legacy source.
 
-Comparisons aggregate each side before joining wherever the contract allows, so the
+Comparisons aggregate each side before joining wherever the definition allows, so the
 shuffles carry one row per key or period rather than per line, and keys that repeat
 on both sides are matched as weighted groups instead of as every pair of rows.
 """
