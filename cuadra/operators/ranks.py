@@ -5,31 +5,52 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Most distinct values (with their counts) that may reach the driver in the last step.
+MAX_BAND_ROWS = 10_000
 
-def value_at_rank(df: DataFrame, col: str, k: int, accuracy: int = 10_000):
+
+def value_at_rank(df: DataFrame, col: str, k: int, accuracy: int = 10_000,
+                  max_band_rows: int = MAX_BAND_ROWS):
     """The k-th smallest non-null value of ``col`` (1-based), exactly.
 
-    A mergeable quantile sketch narrows the answer to a band of ranks about
-    2/accuracy wide; one pass counts the rows below the band, and only the distinct
-    values inside the band (with their counts) reach the driver.
+    The answer is kept inside a value band [lo, hi] known to hold rank k. Each round a
+    mergeable quantile sketch over the band proposes a narrower band about 4/accuracy
+    of its rows wide, and one aggregate pass counts the rows below and inside it, so
+    a band shrinks by a factor of about accuracy/4 per round. Once the band holds at
+    most ``max_band_rows`` rows (or one value), its values and counts are brought to
+    the driver and walked in order: the driver never sees more than that bound.
     """
-    vals = df.select(col).filter(F.col(col).isNotNull())
+    c = F.col(col)
+    vals = df.select(col).filter(c.isNotNull())
     n = vals.count()
     if n == 0 or k < 1 or k > n:
         return None
-    q = k / n
+    lo = hi = None          # current band; None is an open end
+    below, rows = 0, n      # rows under the band, rows in it
     eps = 2.0 / accuracy
-    lo_q, hi_q = max(0.0, q - eps), min(1.0, q + eps)
-    lo, hi = vals.select(F.percentile_approx(col, [lo_q, hi_q], accuracy)).first()[0]
     while True:
-        below = vals.filter(F.col(col) < lo).count()
-        band = (vals.filter((F.col(col) >= lo) & (F.col(col) <= hi)).groupBy(col).count()
-                .orderBy(col).collect())
-        seen = below
-        for row in band:
-            seen += row["count"]
-            if seen >= k:
-                return row[col]
-        # The sketch missed the rank (it should not); widen the band and retry.
-        lo = vals.select(F.min(col)).first()[0] if below >= k else lo
-        hi = vals.select(F.max(col)).first()[0]
+        band = vals
+        if lo is not None:
+            band = band.filter((c >= F.lit(lo)) & (c <= F.lit(hi)))
+        if lo is not None and lo == hi:
+            return lo
+        if rows <= max_band_rows:
+            seen = below
+            for row in band.groupBy(col).count().orderBy(col).collect():
+                seen += row["count"]
+                if seen >= k:
+                    return row[col]
+            raise AssertionError("rank outside its band")
+        r = k - below
+        q = r / rows
+        new_lo, new_hi = band.select(
+            F.percentile_approx(col, [max(0.0, q - eps), min(1.0, q + eps)], accuracy)).first()[0]
+        under, inside = band.agg(
+            F.count(F.when(c < F.lit(new_lo), 1)),
+            F.count(F.when((c >= F.lit(new_lo)) & (c <= F.lit(new_hi)), 1))).first()
+        if under < r <= under + inside:
+            lo, hi, below, rows = new_lo, new_hi, below + under, inside
+            eps = 2.0 / accuracy
+        else:
+            # The sketch missed its error bound; ask again with a wider band.
+            eps = min(1.0, eps * 4)

@@ -73,10 +73,12 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per application).
 
     Jobs that run pandas functions pickle them by reference to this package, so the
-    workers need it: it is zipped and added with ``addPyFile``, which Spark then copies
-    to every executor (what ``--py-files`` does at submit time).
+    workers need it: it is zipped into the shared work folder and added with
+    ``addPyFile``, which Spark then copies to every executor (what ``--py-files`` does
+    at submit time). A shared folder on a Hadoop file system is written through
+    Spark's own Hadoop client.
     """
-    import tempfile
+    import io
     import zipfile
 
     app = spark.sparkContext.applicationId
@@ -84,17 +86,24 @@ def ship_package(spark: SparkSession) -> None:
         return
     import cuadra
     pkg_dir = os.path.dirname(os.path.abspath(cuadra.__file__))
-    root = checkpoint_root(spark)
-    if root and ("://" not in root or root.startswith("file:")):
-        target = work_dir(spark, "pyfiles").replace("file:", "", 1)
-    else:
-        target = tempfile.mkdtemp(prefix="cuadra-pyfiles-")
-    zpath = os.path.join(target, "cuadra.zip")
-    with zipfile.ZipFile(zpath, "w") as z:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
         for dirpath, _, files in os.walk(pkg_dir):
             for f in files:
                 if f.endswith(".py"):
                     full = os.path.join(dirpath, f)
                     z.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    zpath = f"{work_dir(spark, 'pyfiles')}/cuadra.zip"
+    if "://" not in zpath or zpath.startswith("file:"):
+        zpath = zpath.replace("file:", "", 1)
+        with open(zpath, "wb") as out:
+            out.write(buf.getvalue())
+    else:
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(zpath)
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        out = fs.create(hpath, True)
+        out.write(bytearray(buf.getvalue()))
+        out.close()
     spark.sparkContext.addPyFile(zpath)
     _SHIPPED.add(app)

@@ -1,0 +1,32 @@
+import random
+
+import pytest
+
+from cuadra.operators.ranks import value_at_rank
+
+
+@pytest.fixture(scope="module")
+def values(spark):
+    rng = random.Random(7)
+    xs = [rng.randint(-500, 500) for _ in range(3000)] + [42] * 700 + [None] * 50
+    return xs, spark.createDataFrame([(x,) for x in xs], "v int").repartition(6)
+
+
+@pytest.mark.parametrize("k", [1, 2, 999, 1800, 2300, 3699, 3700])
+def test_value_at_rank_matches_sorted_list(values, k):
+    xs, df = values
+    ordered = sorted(x for x in xs if x is not None)
+    # A coarse sketch and a tiny driver band force several narrowing rounds.
+    assert value_at_rank(df, "v", k, accuracy=50, max_band_rows=5) == ordered[k - 1]
+    assert value_at_rank(df, "v", k) == ordered[k - 1]
+
+
+def test_value_at_rank_out_of_range(values):
+    _, df = values
+    assert value_at_rank(df, "v", 0) is None
+    assert value_at_rank(df, "v", 3701) is None
+
+
+def test_value_at_rank_single_value_column(spark):
+    df = spark.createDataFrame([(5,)] * 400 + [(None,)], "v int")
+    assert value_at_rank(df, "v", 200, accuracy=20, max_band_rows=3) == 5
