@@ -48,15 +48,35 @@ def dropped_by_pick(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                     largest: bool = True) -> DataFrame:
     """Rows that ``pick_per_key`` leaves out (one copy of each exact repeat is kept).
 
-    Ranks rows with a window, but only rows of keys that occur more than once reach
-    the window; the count per key is itself a map-side combined aggregate.
+    No window is used: a window would put every row of a key in one task. The chosen
+    row and the row count of every key come from one map-side combined aggregate;
+    rows of keys seen more than once are joined on the key with their chosen row
+    (a plain equi-join, which adaptive execution splits when one key is hot). Rows
+    unlike the chosen one are all dropped; of the copies of the chosen row, all but
+    one are, so they are counted per key and emitted that many times less one.
     """
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).filter("__n > 1")
-    dup = df.join(counts.select(*keys), on=list(keys), how="left_semi")
-    from pyspark.sql import Window
-    rest = [c for c in df.columns if c not in keys and c not in order]
-    direction = (lambda c: F.col(c).desc_nulls_last()) if largest else \
-        (lambda c: F.col(c).asc_nulls_first())
-    w = Window.partitionBy(*keys).orderBy(*[direction(c) for c in order],
-                                          *[direction(c) for c in rest])
-    return dup.withColumn("__rn", F.row_number().over(w)).filter("__rn > 1").drop("__rn")
+    keys = list(keys)
+    payload = [c for c in df.columns if c not in keys]
+    order_cols = [F.col(c).alias(f"__o{i}") for i, c in enumerate(order)]
+    packed = F.struct(*order_cols, *[F.col(c) for c in payload])
+    pick = F.max(packed) if largest else F.min(packed)
+    best = df.groupBy(*keys).agg(pick.alias("__p"), F.count(F.lit(1)).alias("__n")) \
+        .filter("__n > 1") \
+        .select(*keys, F.struct(*[F.col(f"__p.{c}").alias(c) for c in payload]).alias("__best"))
+    joined = _join_on_keys(df, best, keys, "inner") \
+        .withColumn("__is_best", F.struct(*payload).eqNullSafe(F.col("__best")))
+    others = joined.filter(~F.col("__is_best")).select(*df.columns)
+    repeats = joined.filter(F.col("__is_best")).groupBy(*keys).agg(
+        F.first("__best").alias("__best"), F.count(F.lit(1)).alias("__c")).filter("__c > 1")
+    extra = repeats.withColumn("__i", F.explode(F.sequence(F.lit(2), F.col("__c").cast("int")))) \
+        .select(*keys, *[F.col(f"__best.{c}").alias(c) for c in payload]).select(*df.columns)
+    return others.unionByName(extra)
+
+
+def _join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Equi-join on ``keys`` where a null key matches a null key, as grouping does."""
+    renamed = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys],
+                           *[c for c in right.columns if c not in keys])
+    cond = [left[k].eqNullSafe(renamed[f"__r_{k}"]) for k in keys]
+    out = left.join(renamed, on=cond, how=how)
+    return out if how in ("left_semi", "left_anti") else out.drop(*[f"__r_{k}" for k in keys])

@@ -495,9 +495,11 @@ FROM (SELECT count(*) AS n, count(DISTINCT totaliza_vta) AS amounts,
 def dedup_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copies of duplicated line keys that keeping the newest copy would remove."""
     from cuadra.operators.latest import dropped_by_pick
-    m = Tables(spark, data_dir).sales_mirror
-    return dropped_by_pick(m, ["origen", "pid", "sku"], ["ingested_at", "linea"], largest=True) \
+    # Only the reported columns take part: copies equal on them are indistinguishable
+    # in the report, and the narrow rows keep the per-key choice and its shuffle small.
+    m = Tables(spark, data_dir).sales_mirror \
         .select("origen", "pid", "sku", "linea", "ingested_at", "totaliza_vta")
+    return dropped_by_pick(m, ["origen", "pid", "sku"], ["ingested_at", "linea"], largest=True)
 
 
 DEDUP_REMOVED_SQL = """

@@ -30,3 +30,19 @@ def test_value_at_rank_out_of_range(values):
 def test_value_at_rank_single_value_column(spark):
     df = spark.createDataFrame([(5,)] * 400 + [(None,)], "v int")
     assert value_at_rank(df, "v", 200, accuracy=20, max_band_rows=3) == 5
+
+
+def test_dropped_by_pick_is_all_rows_but_one_per_key(spark):
+    from collections import Counter
+
+    from cuadra.operators.latest import dropped_by_pick, pick_per_key
+    rows = ([("a", 1, "x")] * 3 + [("a", 2, "y"), ("a", 2, None), ("b", 5, "z"), ("c", None, "w"),
+            ("c", None, "w"), ("c", 0, None), (None, 1, "n"), (None, 1, "n")]
+            + [("hot", i % 7, str(i % 3)) for i in range(500)])
+    df = spark.createDataFrame(rows, "k string, v int, p string").repartition(5)
+    kept = [tuple(r) for r in pick_per_key(df, ["k"], ["v"]).collect()]
+    dropped = [tuple(r) for r in dropped_by_pick(df, ["k"], ["v"]).collect()]
+    # Every row is either the one kept for its key or dropped, with repeats counted.
+    assert Counter(dropped) + Counter(kept) == Counter(rows)
+    assert sorted((k for k, _, _ in kept), key=str) == sorted({r[0] for r in rows}, key=str)
+    assert ("a", 2, "y") in kept and ("hot", 6, "2") in kept
