@@ -466,7 +466,7 @@ GROUP BY 1
 
 def invoiced_current_orders(order_docs: DataFrame) -> DataFrame:
     from cuadra.plans.legacy import current_docs
-    cur = current_docs(order_docs.filter(F.col("doc_kind") == "PEDIDO"))
+    cur = current_docs(order_docs.filter(F.col("doc_kind") == "PEDIDO"), ["factura", "dt_out", "total"])
     return cur.filter(F.col("factura").isNotNull() & (F.trim("factura") != ""))
 
 

@@ -41,8 +41,17 @@ def sign_of_origin(origin: Column) -> Column:
     return expr
 
 
-def current_docs(order_docs: DataFrame) -> DataFrame:
-    """Newest version of each (doc_kind, pid); ties by latest updated_at."""
+DOC_ORDER = ["doc_kind", "pid", "version", "updated_at"]
+
+
+def current_docs(order_docs: DataFrame, columns=None) -> DataFrame:
+    """Newest version of each (doc_kind, pid); ties by latest updated_at.
+
+    With ``columns``, only those (besides key and ordering columns) are carried
+    through the per-key choice, so the scan reads no other column.
+    """
+    if columns is not None:
+        order_docs = order_docs.select(*DOC_ORDER, *[c for c in columns if c not in DOC_ORDER])
     return latest_version(order_docs, ["doc_kind", "pid"], "version", tie=["updated_at"])
 
 
@@ -55,7 +64,8 @@ LATEST_VERSION_COLUMNS = ["pid", "doc_kind", "version", "factura", "total", "pag
 
 def latest_version_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current state of each legacy document: its highest stored version."""
-    return current_docs(Tables(spark, data_dir).order_docs).select(*LATEST_VERSION_COLUMNS)
+    return current_docs(Tables(spark, data_dir).order_docs, LATEST_VERSION_COLUMNS) \
+        .select(*LATEST_VERSION_COLUMNS)
 
 
 LATEST_VERSION_SQL = """
@@ -72,7 +82,7 @@ def as_of_state(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF)
     """Each document as it stood at ``as_of``: newest version stored at or before it."""
     docs = Tables(spark, data_dir).order_docs \
         .filter(F.col("updated_at") <= F.lit(as_of).cast("timestamp"))
-    return current_docs(docs).select("pid", "doc_kind", "version", "factura", "pagado",
+    return current_docs(docs, ["factura", "pagado"]).select("pid", "doc_kind", "version", "factura", "pagado",
                                      "updated_at")
 
 
@@ -95,7 +105,8 @@ def source_sales_lines_df(t: Tables) -> DataFrame:
     existence (their keys are unique), so they are semi-joins: no master column is
     carried, and small masters are broadcast behind a size check.
     """
-    docs = current_docs(t.order_docs.filter(F.col("doc_kind") == "PEDIDO"))
+    docs = current_docs(t.order_docs.filter(F.col("doc_kind") == "PEDIDO"),
+                        ["cliente_id", "usr_in", "sucursal_id", "direccion_id", "factura", "dt_out"])
     heads = (docs
              .withColumn("cli", int_or_null(F.col("cliente_id")))
              .withColumn("usr", int_or_null(F.col("usr_in")))
@@ -157,7 +168,7 @@ WHERE h.factura IS NOT NULL AND h.dir IS NOT NULL AND h.dir <> 0
 
 def source_lines_all_kinds(t: Tables) -> DataFrame:
     """Current headers of every kind joined to their lines, with the warehouse origin."""
-    heads = current_docs(t.order_docs).select("doc_kind", "pid", "dt_out")
+    heads = current_docs(t.order_docs, ["dt_out"]).select("doc_kind", "pid", "dt_out")
     return (t.order_lines.join(heads, ["doc_kind", "pid"], "inner")
             .withColumn("origen", origin_of_kind(F.col("doc_kind"))))
 
@@ -196,7 +207,8 @@ LIVE_ORDERS_CUT = "2026-06-01"
 def live_orders(spark: SparkSession, data_dir: str, cut: str = LIVE_ORDERS_CUT) -> DataFrame:
     """Orders still open at a migration cut: same year, before the cut, not invoiced, unpaid."""
     cut_ts = F.lit(cut).cast("timestamp")
-    docs = current_docs(Tables(spark, data_dir).order_docs.filter(F.col("doc_kind") == "PEDIDO"))
+    docs = current_docs(Tables(spark, data_dir).order_docs.filter(F.col("doc_kind") == "PEDIDO"),
+                        ["dt_out", "factura", "pagado", "total", "cliente_id"])
     return (docs
             .filter((F.year("dt_out") == F.year(cut_ts)) & (F.col("dt_out") < cut_ts)
                     & (F.col("factura").isNull() | (F.trim("factura") == ""))
@@ -265,7 +277,8 @@ def fk_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     copy = t.sales_mirror.select(kind_of_origin(F.col("origen")).alias("doc_kind"), "pid")
     c3 = copy.join(heads, ["doc_kind", "pid"], "left_anti") \
         .agg(F.count(F.lit(1)).alias("violations")).withColumn("check_name", F.lit("copy_without_source"))
-    cur = current_docs(t.order_docs).select(int_or_null(F.col("cliente_id")).alias("cliente_id"))
+    cur = current_docs(t.order_docs, ["cliente_id"]) \
+        .select(int_or_null(F.col("cliente_id")).alias("cliente_id"))
     c4 = cur.join(t.dim("customers").select("cliente_id"), "cliente_id", "left_anti") \
         .agg(F.count(F.lit(1)).alias("violations")).withColumn("check_name", F.lit("sales_without_customer"))
     return c1.unionByName(c2).unionByName(c3).unionByName(c4).select("check_name", "violations")
@@ -331,7 +344,7 @@ SELECT * FROM p WHERE local_value IS NULL OR CAST(local_value AS DOUBLE) <> naiv
 def landing_lines(t: Tables, cut: str | None = None, months: int = 12) -> DataFrame:
     """Lines of current documents dispatched in [cut - months, cut), each landed or
     rejected with the first failing column."""
-    docs = current_docs(t.order_docs)
+    docs = current_docs(t.order_docs, ["dt_out"])
     if cut is None:
         cut_col = docs.select(F.date_add(F.to_date(F.max("dt_out")), 1)).scalar()
     else:
