@@ -119,8 +119,11 @@ def reconcile_rows(spark: SparkSession, data_dir: str, since: str = RECONCILE_SI
                  & (F.col("sku") != ""))
          .select("pid", "sku", F.col("facturado").alias("f_e"), F.col("periodo").alias("p_e"),
                  F.col("totaliza_vta").cast("double").alias("v_e")))
-    og = o.groupBy("pid", "sku", "f_o", "p_o", "v_o").agg(n_rows().alias("n_o"))
-    eg = e.groupBy("pid", "sku", "f_e", "p_e", "v_e").agg(n_rows().alias("n_e"))
+    # Both sides are hash-partitioned on the line key once; the groups, the pairing
+    # join, the key count and both anti-joins then all run on that partitioning, and
+    # each side's shuffle is shared by every control that reads it.
+    og = o.repartition("pid", "sku").groupBy("pid", "sku", "f_o", "p_o", "v_o").agg(n_rows().alias("n_o"))
+    eg = e.repartition("pid", "sku").groupBy("pid", "sku", "f_e", "p_e", "v_e").agg(n_rows().alias("n_e"))
     pairs = eg.join(og, ["pid", "sku"], "inner").withColumn("w", F.col("n_o") * F.col("n_e"))
     wsum = lambda cond: F.coalesce(F.sum(F.when(cond, F.col("w"))), F.lit(0)).cast("bigint")
     joined = pairs.agg(
@@ -135,10 +138,12 @@ def reconcile_rows(spark: SparkSession, data_dir: str, since: str = RECONCILE_SI
         F.struct(F.lit(n).alias("control"), F.col(n).cast("string").alias("value"))
         for n in ["compared", "date_differs", "period_differs", "amount_differs"]])).alias("c")) \
         .select("c.*")
-    keys = control(pairs.select("pid", "sku").distinct().agg(n_rows().alias("n")), "compared_keys", F.col("n"))
-    missing = control(o.join(e.select("pid", "sku"), ["pid", "sku"], "left_anti").agg(n_rows().alias("n")),
+    rows_of = lambda df, n: F.coalesce(F.sum(n), F.lit(0)).cast("bigint")
+    keys = control(pairs.groupBy("pid", "sku").agg(F.lit(1).alias("k")).agg(n_rows().alias("n")),
+                   "compared_keys", F.col("n"))
+    missing = control(og.join(eg, ["pid", "sku"], "left_anti").agg(rows_of(og, "n_o").alias("n")),
                       "missing", F.col("n"))
-    orphans = control(e.join(o.select("pid", "sku"), ["pid", "sku"], "left_anti").agg(n_rows().alias("n")),
+    orphans = control(eg.join(og, ["pid", "sku"], "left_anti").agg(rows_of(eg, "n_e").alias("n")),
                       "orphans", F.col("n"))
     return joined_rows.unionByName(keys).unionByName(missing).unionByName(orphans)
 
