@@ -35,11 +35,11 @@ def _zoned(dtype: T.DataType) -> T.DataType:
     return dtype
 
 
-def with_utc_timestamps(df: DataFrame) -> DataFrame:
+def with_utc_timestamps(df: DataFrame, schema: T.StructType | None = None) -> DataFrame:
     """Cast every zone-less timestamp (also inside structs and arrays) to ``timestamp``."""
     cols = []
     changed = False
-    for field in df.schema.fields:
+    for field in (schema or df.schema).fields:
         target = _zoned(field.dataType)
         if target != field.dataType:
             changed = True
@@ -53,9 +53,25 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+_SCHEMAS: dict[tuple[str, str], T.StructType] = {}
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of the data set as a DataFrame (a lazy Parquet scan)."""
-    return with_utc_timestamps(spark.read.parquet(table_path(data_dir, name)))
+    """One table of the data set as a DataFrame (a lazy Parquet scan).
+
+    The schema Spark infers from the Parquet footers is remembered per application
+    and path, and later reads pass it in: inferring it again costs more than planning
+    most jobs. The files are still listed on every read, so new data is seen.
+    """
+    path = table_path(data_dir, name)
+    key = (spark.sparkContext.applicationId, path)
+    schema = _SCHEMAS.get(key)
+    if schema is None:
+        df = spark.read.parquet(path)
+        schema = _SCHEMAS[key] = df.schema
+    else:
+        df = spark.read.schema(schema).parquet(path)
+    return with_utc_timestamps(df, schema)
 
 
 class Tables:
