@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cuadra.functions.aggs import n_rows
 from cuadra.functions.numbers import local_amount, naive_amount, pct
 from cuadra.functions.periods import CALENDAR, period_by_rule, period_calendar, period_day26
+from cuadra.operators.joins import small_side
 from cuadra.operators.latest import pick_per_key
 from cuadra.plans.legacy import (_CURRENT_DOCS_SQL, SOURCE_SALES_LINES_SQL, current_docs,
                                  kind_of_origin, origin_of_kind, sign_of_origin,
@@ -570,10 +571,14 @@ def period_join_check(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = periods.select(F.col("periodo").cast("string").alias("k_stored"),
                           period_key_text(F.col("periodo")).alias("k_fmt"))
     lines = t.sales_mirror.select("periodo")
-    stored = lines.join(F.broadcast(keys.select(F.col("k_stored").alias("periodo"))
-                                    .withColumn("m1", F.lit(1))), "periodo", "left")
-    both = stored.join(F.broadcast(keys.select(F.col("k_fmt").alias("periodo"))
-                                   .withColumn("m2", F.lit(1))), "periodo", "left")
+
+    def marks(col: str, flag: str) -> DataFrame:
+        # one row per key, so a period listed twice still matches a line once
+        return small_side(keys.select(F.col(col).alias("periodo")).distinct()
+                          .withColumn(flag, F.lit(1)))
+
+    stored = lines.join(marks("k_stored", "m1"), "periodo", "left")
+    both = stored.join(marks("k_fmt", "m2"), "periodo", "left")
     agg = both.agg(n_rows().alias("lines"), F.count("m1").alias("as_stored"),
                    F.count("m2").alias("formatted"))
     out = agg.select(F.explode(F.array(
