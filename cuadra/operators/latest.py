@@ -23,19 +23,23 @@ def _as_col(c: str | Column) -> Column:
 
 
 def pick_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
-                 largest: bool = True) -> DataFrame:
+                 largest: bool = True, count_as: str | None = None) -> DataFrame:
     """One row per key: the row with the largest (or smallest) ``order`` tuple.
 
     Ties on ``order`` are broken by the remaining columns in schema order, so the
-    result is deterministic; rows equal in every column are one row.
+    result is deterministic; rows equal in every column are one row. With
+    ``count_as``, the number of input rows of each key is added under that name (from
+    the same aggregate).
     """
     payload = [c for c in df.columns if c not in keys]
     order_cols = [_as_col(c).alias(f"__o{i}") for i, c in enumerate(order)]
     packed = F.struct(*order_cols, *[F.col(c) for c in payload])
     agg = F.max(packed) if largest else F.min(packed)
-    picked = df.groupBy(*keys).agg(agg.alias(_ROW))
-    return picked.select(*keys, *[F.col(f"{_ROW}.{c}").alias(c) for c in payload]) \
-        .select(*df.columns)
+    counted = [F.count(F.lit(1)).alias(count_as)] if count_as else []
+    picked = df.groupBy(*keys).agg(agg.alias(_ROW), *counted)
+    return picked.select(*keys, *[F.col(f"{_ROW}.{c}").alias(c) for c in payload],
+                         *([count_as] if count_as else [])) \
+        .select(*df.columns, *([count_as] if count_as else []))
 
 
 def latest_version(df: DataFrame, keys: Sequence[str], version: str,

@@ -36,6 +36,8 @@ def test_incremental_append_is_idempotent_and_guards(spark, small):
     assert counts["inserted"] == inserted.count() > 0
     again, counts2 = mirror.append_new_lines(spark, m, target, staging_path=f"{root}/s2")
     assert counts2["inserted"] == 0
+    assert counts2["already_present"] == counts2["fetched"] > 0
+    assert counts["already_present"] + counts["inserted"] <= counts["fetched"]
     keys = spark.read.parquet(target).select("origen", "pid", "sku").distinct().count()
     assert keys == m.select("origen", "pid", "sku").distinct().count()
     with pytest.raises(mirror.SchemaDriftError):
