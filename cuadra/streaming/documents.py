@@ -7,16 +7,20 @@ from __future__ import annotations
 import logging
 import os
 import shutil
+from decimal import Decimal
+
+import pandas as pd
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cuadra.functions.aggs import n_rows
 from cuadra.functions.periods import period_calendar
 from cuadra.operators.latest import pick_per_key
 from cuadra.plans.board import INVOICE_PERIODS_SQL
-from cuadra.plans.legacy import current_docs
-from cuadra.session import work_dir
+from cuadra.session import ship_package, work_dir
 from cuadra.sources.tables import Tables
 from cuadra.streaming.feed import run_in_batches
 
@@ -24,67 +28,103 @@ log = logging.getLogger(__name__)
 DOC_KEY = ["doc_kind", "pid"]
 
 
-def _exists(path: str) -> bool:
-    local = path[len("file:"):] if path.startswith("file:") else path
-    return os.path.isdir(local) and any(n.startswith("batch=") or n.endswith(".parquet")
-                                        for n in os.listdir(local))
-
-
 def _contribution(docs: DataFrame) -> DataFrame:
-    """What one current document adds to the monthly aggregate."""
+    """What one document version adds to the monthly aggregate (no invoice: nothing)."""
     f = F.trim("factura")
     return docs.select(*DOC_KEY, "version", "updated_at", period_calendar(F.col("dt_out")).alias("periodo"),
                        F.when(F.col("factura").isNotNull() & (f != ""), f).alias("invoice"), "total")
 
 
-def invoice_batch(spark: SparkSession, changes: str, aggregates: str):
-    """foreachBatch body: apply newer document versions and refresh the months they touch.
-
-    Versions are kept as a changelog (one folder per batch, replay rewrites it); a
-    document's current version is its newest change. The months of replaced and of
-    new versions are recomputed from the current versions and written as the batch's
-    aggregate rows; a month left without invoices gets a zero row.
+# State of one document: its current version's ordering values and contribution.
+VERSION_STATE = T.StructType([
+    T.StructField("version", T.LongType()), T.StructField("updated_us", T.LongType()),
+    T.StructField("periodo", T.StringType()), T.StructField("invoice", T.StringType()),
+    T.StructField("total", T.StringType())])
+# A change to one (month, invoice) pair: +1 document and its total, or -1 and minus it;
+# ``priced`` counts the documents that have a total (a sum of none is null, not 0).
+DELTA_SCHEMA = T.StructType([
+    T.StructField("periodo", T.StringType()), T.StructField("invoice", T.StringType()),
+    T.StructField("documents", T.LongType()), T.StructField("priced", T.LongType()),
+    T.StructField("total", T.DecimalType(18, 2))])
+
+
+def _rank(version, updated_us, periodo, invoice, total) -> tuple:
+    """Ordering of a document's versions: version, then updated_at, then the contribution
+    (a missing value ranks lowest), so ties resolve the same way in every batch."""
+    return tuple((0,) if v is None else (1, v) for v in (version, updated_us, periodo, invoice, total))
+
+
+def _version_step(key, pdfs, state: GroupState):
+    """Keep the newest version of one document; emit what replacing the old one changes."""
+    old = tuple(state.get) if state.exists else None
+    best = old
+    best_rank = _rank(*old[:4], Decimal(old[4]) if old and old[4] is not None else None) if old else None
+    for pdf in pdfs:
+        updated = pdf["updated_at"].astype("datetime64[us]").astype("int64")
+        for ver, up, nat, per, inv, tot in zip(pdf["version"], updated, pdf["updated_at"].isna(),
+                                               pdf["periodo"], pdf["invoice"], pdf["total"]):
+            row = (None if pd.isna(ver) else int(ver), None if nat else int(up),
+                   None if pd.isna(per) else per, None if pd.isna(inv) else inv,
+                   None if tot is None or pd.isna(tot) else Decimal(tot))
+            r = _rank(*row)
+            if best_rank is None or r > best_rank:
+                best, best_rank = row[:4] + (None if row[4] is None else str(row[4]),), r
+    if best == old:
+        return
+    state.update(best)
+    out = []
+    if old is not None and old[3] is not None:
+        out.append((old[2], old[3], -1, -int(old[4] is not None),
+                    None if old[4] is None else -Decimal(old[4])))
+    if best[3] is not None:
+        out.append((best[2], best[3], 1, int(best[4] is not None),
+                    None if best[4] is None else Decimal(best[4])))
+    if out:
+        yield pd.DataFrame(out, columns=["periodo", "invoice", "documents", "priced", "total"])
+
+
+def invoice_counts_stream(versions: DataFrame) -> DataFrame:
+    """Documents and total per (month, invoice), maintained from a stream of versions.
+
+    Each legacy order's current version lives in keyed state (one entry per
+    document). A newer version takes back its predecessor's contribution and adds its
+    own; the changes are summed per (month, invoice) in the aggregation's state. A
+    batch costs what it brings and the keys it touches, never the whole history.
     """
-    def run(batch: DataFrame, batch_id: int) -> None:
-        incoming = _contribution(current_docs(batch.filter(F.col("doc_kind") == "PEDIDO")))
-        if _exists(changes):
-            known = spark.read.parquet(changes).filter(F.col("batch") < batch_id).drop("batch")
-            cur = pick_per_key(known, DOC_KEY, ["version", "updated_at"])
-            old = cur.select(*DOC_KEY, F.struct("version", "updated_at").alias("o"),
-                             F.col("periodo").alias("old_periodo"))
-            newer = incoming.join(old, DOC_KEY, "left").filter(
-                F.col("o").isNull() | (F.struct("version", "updated_at") > F.col("o")))
-            touched = newer.select("periodo").union(newer.select("old_periodo")).distinct()
-        else:
-            cur = None
-            newer = incoming.withColumn("old_periodo", F.lit(None).cast("string"))
-            touched = newer.select("periodo").distinct()
-        newer.select(*incoming.columns).withColumn("batch", F.lit(batch_id)) \
-            .write.mode("overwrite").parquet(f"{changes}/batch={batch_id}")
-        everything = spark.read.parquet(changes).filter(F.col("batch") <= batch_id).drop("batch")
-        current = pick_per_key(everything, DOC_KEY, ["version", "updated_at"])
-        agg = current.join(touched.filter(F.col("periodo").isNotNull()), "periodo", "right") \
-            .groupBy("periodo").agg(F.countDistinct("invoice").alias("invoices"),
-                                    F.count("invoice").alias("documents"),
-                                    F.sum(F.when(F.col("invoice").isNotNull(), F.col("total")))
-                                    .cast("decimal(38,2)").alias("total"))
-        agg.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{aggregates}/batch={batch_id}")
-    return run
+    orders = _contribution(versions.filter(F.col("doc_kind") == "PEDIDO"))
+    deltas = orders.groupBy(*DOC_KEY).applyInPandasWithState(
+        _version_step, DELTA_SCHEMA, VERSION_STATE, "append", GroupStateTimeout.NoTimeout)
+    return deltas.groupBy("periodo", "invoice").agg(
+        F.sum("documents").alias("documents"), F.sum("priced").alias("priced"),
+        F.sum("total").alias("total"))
 
 
 def invoice_periods_stream(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
-    """Invoiced orders per month, maintained from the stream of document versions."""
+    """Invoiced orders per month, maintained from the stream of document versions.
+
+    Every batch appends the (month, invoice) counts it changed, tagged with the batch
+    id (a replayed batch overwrites its own folder). The monthly figures read the
+    newest count of each pair, as a merge-on-read table does.
+    """
+    ship_package(spark)
     docs = Tables(spark, data_dir).order_docs
     root = work_dir(spark, "invoice_periods")
-    changes, aggregates = f"{root}/changes", f"{root}/aggregates"
+    changes = f"{root}/changes"
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite") \
+            .parquet(f"{changes}/batch={batch_id}")
 
     def start(stream: DataFrame, checkpoint: str):
-        return (stream.writeStream.foreachBatch(invoice_batch(spark, changes, aggregates))
+        return (invoice_counts_stream(stream).writeStream.outputMode("update").foreachBatch(keep)
                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
     run_in_batches(spark, docs, "updated_at", batches, root, start)
-    latest = pick_per_key(spark.read.parquet(aggregates), ["periodo"], ["batch"])
-    return latest.filter(F.col("documents") > 0).select("periodo", "invoices", "documents", "total")
+    counts = pick_per_key(spark.read.parquet(changes), ["periodo", "invoice"], ["batch"])
+    live = counts.filter(F.col("documents") > 0)
+    return live.groupBy("periodo").agg(
+        n_rows().alias("invoices"), F.sum("documents").cast("bigint").alias("documents"),
+        F.when(F.sum("priced") > 0, F.sum("total")).cast("decimal(38,2)").alias("total"))
 
 
 # The maintained aggregate equals the batch aggregate over the whole table.

@@ -105,3 +105,71 @@ def test_bucketed_previous_equals_plain_window_on_hot_series(spark):
         w.rowsBetween(Window.unboundedPreceding, 0)).cast("bigint"))
     assert sorted(runs.select("host", "ts", "run_id").collect()) == \
         sorted(want_runs.select("host", "ts", "run_id").collect())
+
+
+ORDER_DOC_SCHEMA = ("pid bigint, doc_kind string, version bigint, cliente_id string, usr_in string, "
+                    "sucursal_id string, direccion_id string, factura string, dt_out timestamp, "
+                    "neto decimal(18,2), iva decimal(18,2), total decimal(18,2), pagado decimal(18,2), "
+                    "updated_at timestamp")
+
+
+def _order_doc_rows():
+    # Made up for the test: versions that move a document to another month, blank its
+    # invoice, arrive after a higher version, repeat exactly, lack a total or a date;
+    # two documents share an invoice, and other kinds must be ignored.
+    D = lambda m, d: dt.datetime(2025, m, d, 9, 0, 0)
+    money = lambda v: None if v is None else __import__("decimal").Decimal(v)
+    spec = [
+        (1, "PEDIDO", 1, "F1", D(1, 10), "100.00", D(1, 10)),
+        (1, "PEDIDO", 2, " F1 ", D(2, 3), "120.00", D(2, 5)),
+        (2, "PEDIDO", 1, "F2", D(1, 12), "50.00", D(1, 12)),
+        (2, "PEDIDO", 2, "  ", D(1, 12), "50.00", D(3, 2)),
+        (3, "PEDIDO", 1, "F2", D(1, 20), None, D(1, 21)),
+        (4, "PEDIDO", 1, "F4", D(3, 4), "10.00", D(3, 4)),
+        (4, "PEDIDO", 1, "F4", D(3, 4), "10.00", D(3, 4)),
+        (5, "FACTURA", 1, "F5", D(3, 5), "99.00", D(3, 5)),
+        (6, "PEDIDO", 2, "F6", D(2, 8), "7.00", D(1, 2)),
+        (6, "PEDIDO", 1, "F6x", D(3, 9), "9.00", D(3, 9)),
+        (7, "PEDIDO", 1, None, None, "3.00", D(2, 14)),
+        (8, "PEDIDO", 1, "F8", None, "4.00", D(2, 16)),
+    ]
+    spec += [(100 + i, "PEDIDO", 1 + i % 3, f"G{i % 5}", D(1 + i % 3, 1 + i % 27), f"{i}.50",
+              D(1 + i % 3, 1 + i % 28)) for i in range(40)]
+    return [(pid, kind, ver, "c", "u", "s", "a", fac, out, None, None, money(tot), None, upd)
+            for pid, kind, ver, fac, out, tot, upd in spec]
+
+
+def brute_invoice_periods(rows):
+    import decimal
+    current = {}
+    for r in rows:
+        key, rank = (r[1], r[0]), (r[2], r[13])
+        if key not in current or rank > current[key][0]:
+            current[key] = (rank, r)
+    months = {}
+    for _rank, r in current.values():
+        fac = r[7].strip() if r[7] is not None else ""
+        if r[1] != "PEDIDO" or not fac:
+            continue
+        m = r[8].strftime("%Y-%m") if r[8] is not None else None
+        inv, docs, tot = months.get(m, (set(), 0, None))
+        if r[11] is not None:
+            tot = (tot or decimal.Decimal(0)) + r[11]
+        months[m] = (inv | {fac}, docs + 1, tot)
+    return sorted(((m, len(i), d, None if t is None else float(t)) for m, (i, d, t) in months.items()),
+                  key=lambda x: (x[0] is None, x[0] or ""))
+
+
+def test_invoice_stream_replaces_older_versions(spark):
+    from cuadra.plans.board import invoice_periods
+    from cuadra.streaming.documents import invoice_periods_stream
+    data = tempfile.mkdtemp(prefix="docs-")
+    rows = _order_doc_rows()
+    spark.createDataFrame(rows, ORDER_DOC_SCHEMA).repartition(3) \
+        .write.parquet(os.path.join(data, "order_docs.parquet"))
+    norm = lambda df: sorted(((r[0], r[1], r[2], None if r[3] is None else float(r[3]))
+                              for r in df.collect()), key=lambda x: (x[0] is None, x[0] or ""))
+    want = brute_invoice_periods(rows)
+    assert norm(invoice_periods_stream(spark, data, batches=3)) == want
+    assert norm(invoice_periods(spark, data)) == want
+    assert any(m is None for m, *_ in want)
