@@ -197,21 +197,39 @@ NOTICE_SCHEMA = T.StructType([
     T.StructField("ts", T.TimestampType()), T.StructField("kind", T.StringType()),
     T.StructField("value", T.DoubleType())])
 COOLDOWN_STATE = T.StructType([T.StructField("active", T.BooleanType()),
-                               T.StructField("last_alert", T.LongType())])
+                               T.StructField("last_alert", T.LongType()),
+                               T.StructField("seen_ts", T.ArrayType(T.LongType())),
+                               T.StructField("seen_at", T.ArrayType(T.LongType()))])
+
+
+def _as_us(s: pd.Series) -> pd.Series:
+    return s.astype("datetime64[us]").astype("int64")
 
 
 def _cooldown_step(key, pdfs, state: GroupState):
     host, metric = key
-    active, last = (state.get if state.exists else (False, None))
+    if state.exists:
+        active, last, seen_ts, seen_at = state.get
+    else:
+        active, last, seen_ts, seen_at = False, None, None, None
+    seen_ts, seen_at = list(seen_ts or []), list(seen_at or [])
     frames = [p for p in pdfs]
     rows = pd.concat(frames) if frames else None
     if rows is None or rows.empty:
         return
     rows = rows.sort_values(["received_at", "ts"], kind="mergesort")
-    rows = rows.assign(ts_us=rows["ts"].astype("datetime64[us]").astype("int64"))
+    rows = rows.assign(ts_us=_as_us(rows["ts"]), at_us=_as_us(rows["received_at"]))
+    # A repeated sample time is judged at its first arrival only: earlier in this batch
+    # (rows are in arrival order) or in an earlier batch (remembered in the state).
+    rows = rows.drop_duplicates(subset="ts_us", keep="first")
+    rows = rows[~rows["ts_us"].isin(set(seen_ts))]
     notices, active, last = step_series(rows, bool(active), last, ALERT_LIMITS[metric],
                                         COOLDOWN_HOURS * 3_600_000_000)
-    state.update((active, last))
+    # Sample times are remembered until the watermark passes their first arrival.
+    horizon_start = state.getCurrentWatermarkMs() * 1000
+    remembered = [(t, a) for t, a in zip(seen_ts, seen_at) if a >= horizon_start]
+    remembered += [(int(t), int(a)) for t, a in zip(rows["ts_us"], rows["at_us"]) if a >= horizon_start]
+    state.update((active, last, [t for t, _ in remembered], [a for _, a in remembered]))
     if notices:
         yield pd.DataFrame({"host": host, "metric": metric,
                             "ts": pd.to_datetime([n[0] for n in notices], unit="us"),
@@ -222,13 +240,13 @@ def cooldown_stream(stream: DataFrame, dedup_horizon: str = "1 day") -> DataFram
     """Per-series cooldown state over the sample stream, in arrival order.
 
     A sample repeated (same host, metric, ts) within ``dedup_horizon`` of its first
-    arrival is dropped; the state (active flag, time of the last alert sent) lives in
-    the checkpoint, so it survives a stop and restart.
+    arrival is ignored; the first arrival is the one judged, also when both copies come
+    in one batch. The state (active flag, time of the last alert sent, sample times seen
+    within the horizon) lives in the checkpoint, so it survives a stop and restart.
     """
     limited = stream.filter(F.col("metric").isin(list(ALERT_LIMITS)))
-    deduped = limited.withWatermark("received_at", dedup_horizon) \
-        .dropDuplicatesWithinWatermark(["host", "metric", "ts"])
-    return deduped.filter(F.col("value").isNotNull()).select("host", "metric", "ts", "value", "received_at") \
+    return limited.withWatermark("received_at", dedup_horizon) \
+        .select("host", "metric", "ts", "value", "received_at") \
         .groupBy("host", "metric").applyInPandasWithState(
             _cooldown_step, NOTICE_SCHEMA, COOLDOWN_STATE, "append", GroupStateTimeout.NoTimeout)
 

@@ -30,6 +30,9 @@ def _probe_rows():
         rows.append(("db-a", "wal_pending_mb", v, ts, ts + dt.timedelta(seconds=30)))
     rows.append(("db-a", "wal_pending_mb", 50.0, T0 + dt.timedelta(minutes=14),
                  T0 + dt.timedelta(minutes=14, seconds=50)))
+    # a later copy that would breach where the first arrival did not, stored first
+    rows.insert(0, ("db-a", "wal_pending_mb", 900.0, T0 + dt.timedelta(minutes=28),
+                    T0 + dt.timedelta(minutes=28, seconds=40)))
     for i in range(0, 60 * 30, 10):
         ts = T0 + dt.timedelta(minutes=i)
         v = 95.0 if (i // 60) % 8 < 7 else 10.0
@@ -83,9 +86,10 @@ def test_alert_cooldown_matches_sequential_rule(spark, probe_dir):
     assert sum(1 for r in got if r[3] == "alert") > 2
 
 
-def test_stream_cooldown_matches_arrival_order_rule(spark, probe_dir):
+@pytest.mark.parametrize("batches", [1, 3])
+def test_stream_cooldown_matches_arrival_order_rule(spark, probe_dir, batches):
     from cuadra.streaming.monitors import stream_cooldown
-    got = sorted(tuple(r) for r in stream_cooldown(spark, probe_dir, batches=3).collect())
+    got = sorted(tuple(r) for r in stream_cooldown(spark, probe_dir, batches=batches).collect())
     assert got == brute_cooldown(_probe_rows(), "arrival")
 
 
