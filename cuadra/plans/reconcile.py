@@ -16,8 +16,7 @@ from cuadra.functions.periods import CALENDAR, period_by_rule, period_calendar,
 from cuadra.operators.joins import small_side
 from cuadra.operators.latest import pick_per_key
 from cuadra.plans.legacy import (_CURRENT_DOCS_SQL, SOURCE_SALES_LINES_SQL, current_docs,
-                                 kind_of_origin, origin_of_kind, sign_of_origin,
-                                 source_lines_all_kinds, source_sales_lines_df)
+                                 sign_of_origin, source_lines_all_kinds, source_sales_lines_df)
 from cuadra.sources.tables import Tables
 
 
