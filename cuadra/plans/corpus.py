@@ -240,6 +240,27 @@ FROM file_objects WHERE listing = 'source' AND md5 IS NOT NULL GROUP BY 1 HAVING
 """
 
 
+# ---------------------------------------------------------------------------
+# latest_files
+
+def latest_files(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
+    """The newest ``n`` files of the source listing, to probe that recent uploads open.
+
+    Newest by document date, then modification time, files without a date last, path
+    breaking ties. ``orderBy().limit()`` plans as a top-k: each task keeps its best
+    ``n`` and one task merges those, so nothing is sorted globally.
+    """
+    src = listing(Tables(spark, data_dir), "source")
+    return src.orderBy(F.col("doc_date").desc_nulls_last(), F.col("modified_at").desc_nulls_last(),
+                       F.col("path").asc_nulls_last()).limit(n) \
+        .select("path", "name", "doc_date", "modified_at", "size_bytes")
+
+
+LATEST_FILES_SQL = """
+SELECT path, name, doc_date, modified_at, size_bytes FROM file_objects WHERE listing = 'source'
+ORDER BY doc_date DESC NULLS LAST, modified_at DESC NULLS LAST, path ASC NULLS LAST LIMIT 2
+"""
+
 # ---------------------------------------------------------------------------
 # corpus_by_year / document_reference_gaps / only_copy_documents
 
