@@ -46,3 +46,6 @@ def test_dropped_by_pick_is_all_rows_but_one_per_key(spark):
     assert Counter(dropped) + Counter(kept) == Counter(rows)
     assert sorted((k for k, _, _ in kept), key=str) == sorted({r[0] for r in rows}, key=str)
     assert ("a", 2, "y") in kept and ("hot", 6, "2") in kept
+    counted = {r[0]: (tuple(r[:3]), r[3]) for r in pick_per_key(df, ["k"], ["v"], count_as="n").collect()}
+    assert {k: row for k, (row, _) in counted.items()} == {r[0]: r for r in kept}
+    assert {k: n for k, (_, n) in counted.items()} == Counter(r[0] for r in rows)
