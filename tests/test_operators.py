@@ -49,3 +49,19 @@ def test_dropped_by_pick_is_all_rows_but_one_per_key(spark):
     counted = {r[0]: (tuple(r[:3]), r[3]) for r in pick_per_key(df, ["k"], ["v"], count_as="n").collect()}
     assert {k: row for k, (row, _) in counted.items()} == {r[0]: r for r in kept}
     assert {k: n for k, (_, n) in counted.items()} == Counter(r[0] for r in rows)
+
+
+def test_period_join_check_counts_each_line_once(spark):
+    import os
+    import tempfile
+
+    from cuadra.plans.reconcile import period_join_check
+    data = tempfile.mkdtemp(prefix="periods-")
+    # Made up for the test: a period listed twice, a line without a period and a line
+    # whose month has no period row.
+    spark.createDataFrame([(202401,), (202402,), (202402,)], "periodo int") \
+        .write.parquet(os.path.join(data, "periods.parquet"))
+    spark.createDataFrame([("2024-01",), ("2024-02",), ("2024-02",), ("2024-03",), (None,)], "periodo string") \
+        .write.parquet(os.path.join(data, "sales_mirror.parquet"))
+    got = {r["variant"]: (r["lines"], r["matched"], r["alarm"]) for r in period_join_check(spark, data).collect()}
+    assert got == {"as_stored": (5, 0, True), "formatted": (5, 3, True)}
