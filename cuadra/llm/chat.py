@@ -111,7 +111,7 @@ def format_conversations(turns: DataFrame, conversation: str = "conv_id", turn:
     named = F.translate(F.coalesce(F.col(role).cast("string"), F.lit("")), "\0", "")
     rows = turns.select(F.col(conversation).alias("conversation"), F.col(turn).alias("turn"), named.alias("role"),
                         F.concat(named, F.lit("\0"), F.coalesce(F.col(text).cast("string"), F.lit(""))).alias("both"))
-    fields = [T.StructField("formatted", T.StringType()), T.StructField("loss_begin", T.IntegerType()), T.StructField("loss_end", T.IntegerType())]
+    fields = [T.StructField("formatted", T.StringType()), T.StructField("loss_begin", T.LongType()), T.StructField("loss_end", T.LongType())]
     made = add_text_columns(rows, "both", fields, prepare, keep=["conversation", "turn", "role"])
     answer = F.col("role") == "assistant"
     return made.withColumns({c: F.when(answer, F.col(c)).otherwise(0) for c in ("loss_begin", "loss_end")})

@@ -114,6 +114,18 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         .select(key, "fingerprint", "component_id")
 
 
+def one_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The row with the smallest key of every group of near-duplicates.
+
+    Null keys count as the largest. Of rows with equal key and text any one stays.
+    """
+    row = F.struct(F.col(key).isNull().alias("no_key"), F.col(key).alias("key"), F.xxhash64(text).alias("hash"))
+    rows = docs.withColumn("__row", row)
+    first = near_duplicates(rows, "__row", text).filter("__row = component_id").select("__row").distinct()
+    # Repeated rows are reduced before the shuffle; the join then finds them in place.
+    return rows.dropDuplicates(["__row"]).join(first, "__row", "left_semi").select(*docs.columns)
+
+
 def hex_digits(value: str) -> Column:
     return F.lpad(F.lower(F.hex(value)), 16, "0")
 
