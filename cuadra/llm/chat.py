@@ -47,7 +47,8 @@ def render(role: str, text: str) -> tuple[str, int, int]:
     if role in MARKS:
         opening, closing = MARKS[role]
     else:
-        opening, closing = f"{OTHER[0]}{role}\n", OTHER[1]
+        name = role.replace("\\", "\\\\").replace("\n", "\\n")
+        opening, closing = f"{OTHER[0]}{escape(name)}\n", OTHER[1]
     return opening + text + closing, len(opening), len(opening) + len(text)
 
 
@@ -60,7 +61,9 @@ def parse(formatted: str) -> Iterator[tuple[str, str]]:
             opening, closing = MARKS[role]
             begin = at + len(opening)
         elif formatted.startswith(OTHER[0], at) and (line := formatted.find("\n", at)) >= 0:
-            role, closing, begin = unescape(formatted[at + len(OTHER[0]):line]).replace("\\n", "\n").replace("\\\\", "\\"), OTHER[1], line + 1
+            name = unescape(formatted[at + len(OTHER[0]):line])
+            role = re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], name)
+            closing, begin = OTHER[1], line + 1
         else:
             raise ValueError(f"no turn starts at character {at}")
         end = begin
@@ -80,17 +83,14 @@ def parse(formatted: str) -> Iterator[tuple[str, str]]:
 
 def format_turn(role: str, text: str) -> tuple[str, int, int]:
     """``render`` with just as much escaping as a faithful reading needs."""
-    name, inside = role, text
-    while True:
-        made = render(name, inside)
+    for inside in (text, escape(text)):
+        made = render(role, inside)
         try:
             if list(parse(made[0])) == [(role, text)]:
                 return made
         except ValueError:
-            pass
-        if inside != (inside := escape(inside)):
             continue
-        name = escape(role.replace("\\", "\\\\").replace("\n", "\\n"))
+    raise ValueError(f"no form of this turn reads back as it was: {text!r}")
 
 
 def format_conversations(turns: DataFrame, conversation: str = "conv_id", turn: str = "turn",

@@ -52,8 +52,9 @@ class PieceEncoder:
             self.known, self.known_chars = {}, 0
         new = list(set(chain.from_iterable(words)) - self.known.keys())
         self.known_chars += sum(map(len, new))
-        # Words that open with a mark stay apart in a longer text, which costs fewer calls.
-        marked = [w for w in new if self.by_word and w[0] == MARK]
+        # Words between marks stay apart in a longer text, which costs fewer calls. Marks alone
+        # would join those of the next word.
+        marked = [w for w in new if self.by_word and w[0] == MARK != w[-1]]
         for at in range(0, len(marked), WORDS_PER_CALL):
             some = marked[at:at + WORDS_PER_CALL]
             found = np.array(self.encoder.encode("".join(some)), np.int32)
@@ -73,7 +74,7 @@ class PieceEncoder:
         if sizes.sum() != len(normalized.data):      # unknown characters have no length of their own
             text = normalized.data.decode()
             sizes = np.array([1 if self.encoder.is_byte(p.id) else len(p.surface.encode())
-                              for p in self.encoder.encode(text, out_type="immutable_proto").pieces], np.int32)
+                              for p in self.encoder.encode(text, return_type="proto").pieces], np.int32)
         last = np.cumsum(sizes)
         filled = sizes > 0
         first = np.minimum(last - sizes, max(len(normalized.data) - 1, 0))
