@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,7 +10,7 @@ from pyspark.sql.types import StringType
 
 # A valid archive name: document type (1-4 digits), '_', folio (1-12 digits), and one
 # of the extensions the archive stores, case as written.
-DOC_NAME_PATTERN = r"^([0-9]{1,4})_([0-9]{1,12})\.(pdf|PNG|png|xml)$"
+DOC_NAME_PATTERN = r"^([0-9]{1,4})_([0-9]{1,12})\.(pdf|PNG|png|xml)\z"
 
 # Content type by lower-cased extension; anything else is application/octet-stream.
 CONTENT_TYPES = {
@@ -60,33 +58,24 @@ SAFE_NAME_MAX = 120
 SAFE_NAME_DEFAULT = "archivo"
 
 
-def _safe_name(text: str | None) -> str:
-    import re
-    if text is None:
-        return SAFE_NAME_DEFAULT
-    s = unicodedata.normalize("NFD", text)
-    s = re.sub(r"[^a-zA-Z0-9._-]", "_", s)
-    s = re.sub(r"_+", "_", s)
-    s = re.sub(r"^[._-]+", "", s)
-    s = s[:SAFE_NAME_MAX]
-    return s or SAFE_NAME_DEFAULT
-
-
 @pandas_udf(StringType())
-def safe_file_name(names: pd.Series) -> pd.Series:
-    """Safe upload name: NFD, one '_' per unsafe character, runs squeezed, leading
-    '._-' removed, at most 120 characters, 'archivo' when nothing is left.
+def decomposed(texts: pd.Series) -> pd.Series:
+    """Unicode NFD form, for which Spark has no function."""
+    return texts.astype("string").str.normalize("NFD")
+
 
-    Unicode decomposition has no built-in Spark function, so this is one vectorised
-    pandas function over Arrow batches.
-    """
-    return names.map(_safe_name)
+def safe_file_name(name: Column) -> Column:
+    """Name for an upload: letters, digits, '.', '-' and single '_' for anything else, not
+    starting with a mark, at most 120 characters; 'archivo' when nothing is left."""
+    marked = F.regexp_replace(decomposed(name), "[^a-zA-Z0-9.-]+", "_")
+    short = F.substring(F.regexp_replace(marked, "^[._-]+", ""), 1, SAFE_NAME_MAX)
+    return F.coalesce(F.nullif(short, F.lit("")), F.lit(SAFE_NAME_DEFAULT))
 
 
 def object_key(scope: Column, ts: Column, doc_id: Column, content_hash: Column,
                safe_name: Column) -> Column:
-    """Storage key scope/yyyy/MM/id/hash8-name."""
+    """Storage key scope/yyyy/MM/id/hash8-name; 'nohash' where there is no content hash."""
     return F.concat_ws(
         "/", scope, F.date_format(ts, "yyyy"), F.date_format(ts, "MM"),
         doc_id.cast("string"),
-        F.concat(F.substring(content_hash, 1, 8), F.lit("-"), safe_name))
+        F.concat(F.coalesce(F.substring(content_hash, 1, 8), F.lit("nohash")), F.lit("-"), safe_name))

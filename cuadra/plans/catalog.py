@@ -222,7 +222,7 @@ WHERE regexp_matches(role, '(?i)({'|'.join(WRITE_WORDS)})')
 def prefix_search(spark: SparkSession, data_dir: str, prefix: str = "ferre", limit: int = 20) -> DataFrame:
     """Customer autocomplete: names starting with the typed letters (kind CUSTOMER)."""
     c = Tables(spark, data_dir).customers
-    lowered = F.lower(F.ltrim(F.col("business_name")))
+    lowered = F.lower(F.regexp_replace("business_name", r"^\s+", ""))
     hits = c.filter((F.col("kind") == "CUSTOMER") & lowered.startswith(prefix.lower()))
     return hits.orderBy(lowered, "cliente_id").limit(limit).select("cliente_id", "business_name", "rut")
 

@@ -96,8 +96,8 @@ def sustained_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     s = s.select("host", "metric", "ts", "value",
                  F.coalesce(F.col("value") > lim, F.lit(False)).alias("above"))
     p = with_previous(s, SERIES, "ts", carry=["above"])
-    gap = whole_seconds_between(F.col("prev_ts"), F.col("ts"))
-    start = F.col("prev_above").isNull() | ~F.col("prev_above") | (gap > MAX_SAMPLE_GAP_S)
+    apart = F.col("ts") > F.col("prev_ts") + F.expr(f"INTERVAL {MAX_SAMPLE_GAP_S} SECOND")
+    start = F.col("prev_above").isNull() | ~F.col("prev_above") | apart
     above = p.filter("above").withColumn("start", start)
     runs = with_run_ids(above, SERIES, "ts", F.col("start"))
     ep = runs.groupBy("host", "metric", "run_id").agg(

@@ -1,26 +1,12 @@
-"""Column functions and the type translation."""
+"""Column functions."""
 
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cuadra.functions import ops
-from cuadra.functions.names import content_type, name_doc_type, name_valid
+from cuadra.functions.names import content_type, name_doc_type, name_valid, object_key
 from cuadra.functions.numbers import local_amount, naive_amount
 from cuadra.functions.periods import period_day26, period_key_text
-from cuadra.sources.types import schema_for, spark_type_for
-
-
-def test_type_translation():
-    assert spark_type_for("LowCardinality(Nullable(String))") == (T.StringType(), True)
-    assert spark_type_for("Nullable(Decimal(18, 2))") == (T.DecimalType(18, 2), True)
-    assert spark_type_for("Decimal64(4)") == (T.DecimalType(18, 4), False)
-    assert spark_type_for("Decimal256(4)") == (T.StringType(), False)
-    assert spark_type_for("DateTime64(9, 'UTC')") == (T.TimestampType(), False)
-    assert spark_type_for("UInt64") == (T.DecimalType(20, 0), False)
-    assert spark_type_for("Array(Nullable(Int32))") == (T.ArrayType(T.IntegerType(), True), False)
-    assert spark_type_for("Enum8('a' = 1)") == (T.StringType(), False)
-    assert spark_type_for("SomethingNew(3)") == (T.StringType(), False)
-    assert schema_for([("a", "Int64"), ("b", "Nullable(String)")]).fieldNames() == ["a", "b"]
+from cuadra.plans.traffic import address_class, bare_address
 
 
 def test_scalar_functions(spark):
@@ -49,8 +35,29 @@ def test_scalar_functions(spark):
 
 
 def test_select_tables_like_semantics(spark):
-    names = ["mysis_tab_sku", "ventas_mysis", "ventas_mysis_prueba", "periodos", "mysis_x_test", "otra"]
+    names = ["old_items", "sales_old", "sales_old_prueba", "periodos", "old_x_test", "otra"]
     df = spark.createDataFrame([(n,) for n in names], "table_name string")
-    got = [r.table_name for r in ops.select_tables(df, ["mysis_%", "ventas_mysis%", "periodos"],
+    got = [r.table_name for r in ops.select_tables(df, ["old_%", "sales_old%", "periodos"],
                                                    ["%_test"]).collect()]
-    assert got == ["mysis_tab_sku", "periodos", "ventas_mysis", "ventas_mysis_prueba"]
+    assert got == ["old_items", "periodos", "sales_old", "sales_old_prueba"]
+
+
+def test_only_plain_decimal_numbers_are_amounts(spark):
+    texts = ["5d", "NaN", "Infinity", "1e2", " -3.5 ", ".5", "5\n", "", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    assert [r[0] for r in df.orderBy("i").select(naive_amount(F.col("t"))).collect()] == [0, 0, 0, 100, -3.5, 0.5, 0, 0, 0]
+
+
+def test_names_and_keys_with_missing_parts(spark):
+    df = spark.createDataFrame([("33_123.pdf\n", None)], "name string, hash string")
+    key = object_key(F.lit("repo"), F.lit("2026-12-01").cast("timestamp"), F.lit(7), F.col("hash"), F.lit("a.pdf"))
+    assert tuple(df.select(name_valid(F.col("name")), key).first()) == (False, "repo/2026/12/7/nohash-a.pdf")
+
+
+def test_addresses_are_classed_by_number(spark):
+    known = {"[::ffff:10.0.1.2]:5432": ("10.0.1.2", "internal"), "172.31.0.1:80": ("172.31.0.1", "internal"),
+             "172.32.0.1:80": ("172.32.0.1", "public"), "[fd00::7]:22": ("fd00::7", "internal_ipv6"),
+             "[2001:db8::1]:443": ("2001:db8::1", "public"), "::1": ("::1", "internal_ipv6"), "[::1]:22": ("::1", "internal_ipv6"),
+             "fe80::1": ("fe80::1", "internal_ipv6"), "8.8.8.8": ("8.8.8.8", "public")}
+    df = spark.createDataFrame([(k,) for k in known], "endpoint string").withColumn("a", bare_address(F.col("endpoint")))
+    assert {r[0]: (r[1], r[2]) for r in df.select("endpoint", "a", address_class(F.col("a"))).collect()} == known

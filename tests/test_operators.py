@@ -65,3 +65,8 @@ def test_period_join_check_counts_each_line_once(spark):
         .write.parquet(os.path.join(data, "sales_mirror.parquet"))
     got = {r["variant"]: (r["lines"], r["matched"], r["alarm"]) for r in period_join_check(spark, data).collect()}
     assert got == {"as_stored": (5, 0, True), "formatted": (5, 3, True)}
+
+
+def test_value_at_rank_with_two_values_above_the_bound(spark):
+    df = spark.range(40_000).selectExpr("id div 20000 as v")
+    assert [value_at_rank(df, "v", k) for k in (1, 20_000, 20_001, 40_000, 40_001)] == [0, 0, 1, 1, None]
