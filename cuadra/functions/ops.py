@@ -1,5 +1,4 @@
-"""Small column functions for operations data: WAL segment positions, schedule sort
-keys, the newest timestamp inside a JSON document, variant labels, table selection."""
+"""Variant labels and the choice of tables by name rules."""
 
 from __future__ import annotations
 
@@ -7,30 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def wal_segment_position(segment: Column) -> Column:
-    """Byte position a 24-hex-digit WAL segment name starts at:
-    (log number * 256 + segment number) * 16 MiB, from hex digits 9-16 and 17-24."""
-    log = F.conv(F.substring(segment, 9, 8), 16, 10).cast("decimal(38,0)")
-    seg = F.conv(F.substring(segment, 17, 8), 16, 10).cast("decimal(38,0)")
-    return ((log * 256 + seg) * 16777216).cast("decimal(38,0)")
-
-
-def schedule_sort_key(cron: Column) -> Column:
-    """Sort key 'HH:MM' from the minute and hour fields of a cron line; lines whose
-    fields are not plain numbers sort last."""
-    parts = F.split(F.trim(cron), r"\s+")
-    minute, hour = parts.getItem(0), parts.getItem(1)
-    numeric = minute.rlike(r"^[0-9]+$") & hour.rlike(r"^[0-9]+$")
-    return F.when(numeric, F.concat(F.lpad(hour, 2, "0"), F.lit(":"), F.lpad(minute, 2, "0"))) \
-        .otherwise(F.lit("~"))
-
-
-def latest_stop(json_text: Column, path: str = "$.backups[*].stop") -> Column:
-    """Newest timestamp among the values at a JSON path (e.g. every backup's stop time)."""
-    values = F.from_json(F.get_json_object(json_text, path), "array<string>")
-    return F.array_max(F.transform(values, lambda v: F.to_timestamp(v)))
-
-
 def variant_label(color: Column, size: Column) -> Column:
     """Label boards show for a product variant: colour and size, skipping missing parts."""
     return F.concat_ws(" / ", color, size)

@@ -67,7 +67,7 @@ def dropped_by_pick(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     best = df.groupBy(*keys).agg(pick.alias("__p"), F.count(F.lit(1)).alias("__n")) \
         .filter("__n > 1") \
         .select(*keys, F.struct(*[F.col(f"__p.{c}").alias(c) for c in payload]).alias("__best"))
-    joined = _join_on_keys(df, best, keys, "inner") \
+    joined = join_on_keys(df, best, keys, "inner") \
         .withColumn("__is_best", F.struct(*payload).eqNullSafe(F.col("__best")))
     others = joined.filter(~F.col("__is_best")).select(*df.columns)
     repeats = joined.filter(F.col("__is_best")).groupBy(*keys).agg(
@@ -77,7 +77,7 @@ def dropped_by_pick(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     return others.unionByName(extra)
 
 
-def _join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Equi-join on ``keys`` where a null key matches a null key, as grouping does."""
     renamed = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys],
                            *[c for c in right.columns if c not in keys])

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cuadra.functions.aggs import n_rows
 from cuadra.functions.periods import month_start, period_calendar
 from cuadra.operators.latest import pick_per_key
+from cuadra.session import work_dir
 from cuadra.sources.tables import Tables
 
 
@@ -441,13 +442,11 @@ def late_rows(spark: SparkSession, data_dir: str, lookback_days: int = 5,
               listing_dir: str | None = None) -> DataFrame:
     """Rows ingested after the source look-back closed, per invoice month.
 
-    With ``listing_dir`` the late rows are also written there as Parquet.
+    The late rows themselves are written to ``listing_dir`` (a new folder by default).
     """
-    late = late_rows_listing(spark, data_dir, lookback_days)
-    if listing_dir is not None:
-        late.write.mode("overwrite").parquet(listing_dir)
-        late = spark.read.parquet(listing_dir)
-    return late.groupBy(period_calendar(F.col("facturado")).alias("periodo_calc")).agg(
+    listing_dir = listing_dir or f"{work_dir(spark, 'late_rows')}/listing"
+    late_rows_listing(spark, data_dir, lookback_days).write.parquet(listing_dir)
+    return spark.read.parquet(listing_dir).groupBy(period_calendar(F.col("facturado")).alias("periodo_calc")).agg(
         n_rows().alias("late_rows"), _dec(F.sum("totaliza_vta"), 2).alias("late_sales"))
 
 

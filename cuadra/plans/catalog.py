@@ -333,3 +333,25 @@ def variant_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 VARIANT_LABELS_SQL = "SELECT sku, erp_variant_id, nombre, concat_ws(' / ', color, talla) AS label FROM sku_master"
+
+
+# ---------------------------------------------------------------------------
+# catalogue_select
+
+# Name rules of the nightly refresh ('%' any text, '\_' an underscore).
+REFRESHED_NAMES = [r"order\_%", r"sales\_%", r"sku\_%", "branches", "customers", "periods", "staff"]
+SKIPPED_NAMES = [r"%\_test", r"%\_tmp", r"%\_old"]
+
+
+def catalogue_select(spark: SparkSession, data_dir: str, include: tuple = tuple(REFRESHED_NAMES),
+                     exclude: tuple = tuple(SKIPPED_NAMES)) -> DataFrame:
+    """Tables of the warehouse that the nightly refresh copies by its name rules, so that a
+    new table is copied without being listed, with their files and stored bytes.
+
+    Spark lists the files; their contents are not read.
+    """
+    from cuadra.functions.ops import select_tables
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(data_dir).select("path", "length")
+    tables = files.groupBy(F.regexp_extract("path", r"/([^/]+)\.parquet(/|$)", 1).alias("table_name")) \
+        .agg(n_rows().alias("files"), F.sum("length").alias("size_bytes"))
+    return select_tables(tables, list(include), list(exclude))

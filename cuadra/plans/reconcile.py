@@ -7,6 +7,8 @@ on both sides are matched as weighted groups instead of as every pair of rows.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +16,10 @@ from cuadra.functions.aggs import n_rows
 from cuadra.functions.numbers import local_amount, naive_amount, pct
 from cuadra.functions.periods import CALENDAR, period_by_rule, period_calendar, period_day26
 from cuadra.operators.joins import small_side
-from cuadra.operators.latest import pick_per_key
+from cuadra.operators.latest import join_on_keys, pick_per_key
 from cuadra.plans.legacy import (_CURRENT_DOCS_SQL, SOURCE_SALES_LINES_SQL, current_docs,
                                  sign_of_origin, source_lines_all_kinds, source_sales_lines_df)
+from cuadra.session import work_dir
 from cuadra.sources.tables import Tables
 
 
@@ -119,11 +122,10 @@ def reconcile_rows(spark: SparkSession, data_dir: str, since: str = RECONCILE_SI
                  & (F.col("sku") != ""))
          .select("pid", "sku", F.col("facturado").alias("f_e"), F.col("periodo").alias("p_e"),
                  F.col("totaliza_vta").cast("double").alias("v_e")))
-    # Both sides are hash-partitioned on the line key once; the groups, the pairing
-    # join, the key count and both anti-joins then all run on that partitioning, and
-    # each side's shuffle is shared by every control that reads it.
-    og = o.repartition("pid", "sku").groupBy("pid", "sku", "f_o", "p_o", "v_o").agg(n_rows().alias("n_o"))
-    eg = e.repartition("pid", "sku").groupBy("pid", "sku", "f_e", "p_e", "v_e").agg(n_rows().alias("n_e"))
+    # Rows are combined into groups before any shuffle, so a key with very many equal
+    # rows is a few groups when it gets to the joins.
+    og = o.groupBy("pid", "sku", "f_o", "p_o", "v_o").agg(n_rows().alias("n_o"))
+    eg = e.groupBy("pid", "sku", "f_e", "p_e", "v_e").agg(n_rows().alias("n_e"))
     pairs = eg.join(og, ["pid", "sku"], "inner").withColumn("w", F.col("n_o") * F.col("n_e"))
     wsum = lambda cond: F.coalesce(F.sum(F.when(cond, F.col("w"))), F.lit(0)).cast("bigint")
     joined = pairs.agg(
@@ -238,9 +240,23 @@ def repair_set_df(t: Tables) -> DataFrame:
         .select("origen", "pid", "sku", "reason", "rows")
 
 
-def repair_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy line keys to delete and reload: orphan, duplicate or drifted, first reason wins."""
-    return repair_set_df(Tables(spark, data_dir))
+def back_up_repair(spark: SparkSession, data_dir: str, root: str) -> tuple[DataFrame, DataFrame]:
+    """(keys to repair, copy rows to be deleted), both computed once and written under
+    ``root``, the rows as a dated backup."""
+    t = Tables(spark, data_dir)
+    repair_set_df(t).write.parquet(f"{root}/repair_keys")
+    keys = spark.read.parquet(f"{root}/repair_keys")
+    backup = f"{root}/backup_{dt.date.today():%Y%m%d}"
+    join_on_keys(t.sales_mirror, keys.select("origen", "pid", "sku"), ["origen", "pid", "sku"], "left_semi").write.parquet(backup)
+    return keys, spark.read.parquet(backup)
+
+
+def repair_set(spark: SparkSession, data_dir: str, backup_dir: str | None = None) -> DataFrame:
+    """Copy line keys to delete and reload: orphan, duplicate or drifted, first reason wins.
+
+    The copy rows of these keys are backed up under ``backup_dir`` (a new folder by default).
+    """
+    return back_up_repair(spark, data_dir, backup_dir or work_dir(spark, "repair_set"))[0]
 
 
 REPAIR_SET_SQL = f"""

@@ -234,33 +234,25 @@ MTD_RANKINGS = {"product": ("sku", 10), "customer": ("cliente_rut", 10),
                 "seller": ("vendedor", 10), "branch": ("sucursal", 1)}
 
 
-def ranked_with_ties(g: DataFrame, value: str, limit: int) -> DataFrame:
-    """Rows whose rank (1 + number of rows with a larger value) is within ``limit``.
+def mtd_rankings(spark: SparkSession, data_dir: str, anchor: str | None = None) -> DataFrame:
+    """Month-to-date top products, customers, sellers and the best branch.
 
-    The cut value is the ``limit``-th largest value (a top-k, no global sort); every row
-    at or above it is kept, which keeps ties, and only those rows are ranked.
+    The month is read once: each line counts for one name in every ranking, and these are
+    summed together. Ties share a rank.
     """
-    kth = g.orderBy(F.col(value).desc()).limit(limit).select(F.min(value)).scalar()
-    return g.filter(F.col(value) >= kth)
-
-
-def mtd_rankings(spark: SparkSession, data_dir: str, anchor: str | None = None) -> DataFrame:
-    """Month-to-date top products, customers, sellers and the best branch."""
     u = unified_fact(Tables(spark, data_dir))
     a = F.to_date(F.lit(anchor)) if anchor else u.select(F.max("fecha")).scalar()
-    w = u.filter((F.col("fecha") >= F.trunc(a, "MM")) & (F.col("fecha") <= a))
-    parts = None
-    for ranking, (col, limit) in MTD_RANKINGS.items():
-        g = w.filter(F.col(col).isNotNull()).groupBy(F.col(col).alias("name")).agg(
-            F.sum("venta").cast("decimal(38,2)").alias("ventas"),
-            F.sum("margen").cast("decimal(38,2)").alias("margen"))
-        kept = ranked_with_ties(g, "ventas", limit).withColumn("ranking", F.lit(ranking)) \
-            .withColumn("limit", F.lit(limit))
-        parts = kept if parts is None else parts.unionByName(kept)
-    ranked = parts.withColumn("rank", F.rank().over(
-        Window.partitionBy("ranking").orderBy(F.col("ventas").desc())).cast("int"))
-    return ranked.filter(F.col("rank") <= F.col("limit")) \
-        .select("ranking", "rank", "name", "ventas", "margen")
+    month = u.filter((F.col("fecha") >= F.trunc(a, "MM")) & (F.col("fecha") <= a))
+    names = F.array(*[F.struct(F.lit(r).alias("ranking"), F.lit(n).alias("limit"), F.col(c).cast("string").alias("name"))
+                      for r, (c, n) in MTD_RANKINGS.items()])
+    summed = month.select(F.explode(names).alias("of"), "venta", "margen").select("of.*", "venta", "margen") \
+        .filter(F.col("name").isNotNull()).groupBy("ranking", "limit", "name") \
+        .agg(F.sum("venta").cast("decimal(38,2)").alias("ventas"), F.sum("margen").cast("decimal(38,2)").alias("margen"))
+    rank = F.rank().over(Window.partitionBy("ranking").orderBy(F.desc("ventas")))
+    # The constant bound lets every task drop names beyond it before they are brought together.
+    longest = max(n for _, n in MTD_RANKINGS.values())
+    return summed.withColumn("rank", rank).filter(F.col("rank") <= longest).filter(F.col("rank") <= F.col("limit")) \
+        .select("ranking", F.col("rank").cast("int").alias("rank"), "name", "ventas", "margen")
 
 
 def _mtd_sql() -> str:
@@ -345,3 +337,48 @@ SCOPE_FILTER_SQL = f"""
 SELECT system, documento_id, fecha, sucursal, vendedor, sku, venta FROM {UNIFIED_FACT_SQL} u
 WHERE sucursal IN ('CASA MATRIZ')
 """
+
+
+# ---------------------------------------------------------------------------
+# customer_accounts
+
+def tax_id(rut: Column) -> Column:
+    """Letters and digits of a tax number, in capitals; null when there are none."""
+    return F.nullif(F.upper(F.regexp_replace(rut, "[^0-9A-Za-z]", "")), F.lit(""))
+
+
+def customer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One account per tax number over both systems, with its sales in each.
+
+    Each system is summed per customer first, so a customer with very many sales, such as
+    the walk-in one, is one row when the systems meet.
+    """
+    t = Tables(spark, data_dir)
+    people = t.customers.select(tax_id(F.col("rut")).alias("tax_id"), "cliente_id", "erp_party_id")
+    counted = people.groupBy("tax_id").agg(n_rows().alias("customers"))
+    old = t.sales_mirror.groupBy(tax_id(F.col("rut")).alias("tax_id")) \
+        .agg(F.sum("totaliza_vta").alias("legacy_sales"), F.max("facturado").alias("last_sale"))
+    owners = people.filter(F.col("erp_party_id").isNotNull()).groupBy(F.col("erp_party_id").alias("customer_id")) \
+        .agg(F.min_by("tax_id", "cliente_id").alias("tax_id"))
+    new = t.erp_sales.filter(F.col("legacy_ref").isNull() & ~F.col("status").isin("DRAFT", "CANCELLED")) \
+        .groupBy("customer_id").agg(F.sum(F.col("total") - F.col("tax")).alias("erp_sales"), F.to_date(F.max("sale_date")).alias("last_sale")) \
+        .join(owners, "customer_id").drop("customer_id")
+    total = lambda column, kind: F.coalesce(F.sum(column), F.lit(0)).cast(kind).alias(column)
+    return counted.unionByName(old, allowMissingColumns=True).unionByName(new, allowMissingColumns=True) \
+        .filter(F.col("tax_id").isNotNull()).groupBy("tax_id") \
+        .agg(total("customers", "bigint"), total("legacy_sales", "decimal(38,2)"), total("erp_sales", "decimal(38,2)"),
+             F.max("last_sale").alias("last_sale"))
+
+
+CUSTOMER_ACCOUNTS_SQL = """
+WITH c AS (SELECT nullif(upper(regexp_replace(rut, '[^0-9A-Za-z]', '', 'g')), '') AS tax_id, cliente_id, erp_party_id FROM customers),
+o AS (SELECT erp_party_id, tax_id FROM (SELECT *, row_number() OVER (PARTITION BY erp_party_id ORDER BY cliente_id) AS rn FROM c)
+      WHERE rn = 1 AND erp_party_id IS NOT NULL),
+u AS (SELECT tax_id, 1 AS customers, 0 AS legacy, 0 AS erp, NULL::DATE AS day FROM c
+      UNION ALL SELECT nullif(upper(regexp_replace(rut, '[^0-9A-Za-z]', '', 'g')), ''), 0, totaliza_vta, 0, facturado FROM sales_mirror
+      UNION ALL SELECT o.tax_id, 0, 0, total - tax, CAST(sale_date AS DATE) FROM erp_sales JOIN o ON o.erp_party_id = customer_id
+                WHERE legacy_ref IS NULL AND status NOT IN ('DRAFT', 'CANCELLED'))
+SELECT tax_id, CAST(sum(customers) AS BIGINT) AS customers, CAST(sum(legacy) AS DECIMAL(38,2)) AS legacy_sales,
+       CAST(sum(erp) AS DECIMAL(38,2)) AS erp_sales, max(day) AS last_sale
+FROM u WHERE tax_id IS NOT NULL GROUP BY tax_id
+"""

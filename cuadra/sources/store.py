@@ -1,42 +1,39 @@
 """Tables replaced as a whole: each write goes to a new version folder, and readers
-follow a pointer file that is switched atomically only after the new version is
+follow a log of published versions, which gets a row only after the new version is
 validated. A failed or rejected write leaves readers on the previous version.
 
-Without a table format on the classpath this is the smallest safe scheme: Parquet
-folders per version plus one pointer, replaced with an atomic rename.
+Without a table format on the classpath this is the smallest safe scheme: Parquet folders
+per version plus a one-row file per publication. Spark writes and reads all of it, so the
+table can be in any store that Spark can write to. Old versions stay until whoever runs the
+store removes their folders; readers need the newest published one only.
 """
 
 from __future__ import annotations
 
-import os
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-POINTER = "_CURRENT"
-
-
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+PUBLICATIONS = "at long, version string"
 
 
 class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        os.makedirs(_local(self.root), exist_ok=True)
-
-    @property
-    def pointer(self) -> str:
-        return os.path.join(_local(self.root), POINTER)
+        self.published = f"{self.root}/_published"
 
     def current_version(self) -> str | None:
         try:
-            with open(self.pointer, encoding="utf-8") as f:
-                return f.read().strip() or None
-        except FileNotFoundError:
-            return None
+            log = self.spark.read.schema(PUBLICATIONS).parquet(self.published)
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
+        return log.agg(F.max_by("version", "at")).first()[0]
 
     def path_of(self, version: str) -> str:
         return f"{self.root}/{version}"
@@ -60,8 +57,6 @@ class VersionedTable:
         return version
 
     def publish(self, version: str) -> None:
-        """Point readers at ``version`` (atomic rename of the pointer file)."""
-        tmp = f"{self.pointer}.{uuid.uuid4().hex}"
-        with open(tmp, "w", encoding="utf-8") as f:
-            f.write(version)
-        os.replace(tmp, self.pointer)
+        """Point readers at ``version``."""
+        self.spark.createDataFrame([(time.time_ns(), version)], PUBLICATIONS).coalesce(1) \
+            .write.mode("append").parquet(self.published)

@@ -5,8 +5,6 @@ destinations."""
 from __future__ import annotations
 
 import logging
-import os
-import shutil
 from decimal import Decimal
 
 import pandas as pd
@@ -134,33 +132,38 @@ INVOICE_PERIODS_STREAM_SQL = INVOICE_PERIODS_SQL
 # ---------------------------------------------------------------------------
 # dual_write_audit
 
-def _copy_tree(src: str, dst: str) -> None:
-    local = lambda p: p[len("file:"):] if p.startswith("file:") else p
-    shutil.copytree(local(src), local(dst))
+def copy_rows(spark: SparkSession, source: str, target: str) -> int:
+    """Replace ``target`` by the rows of ``source``; returns how many there are.
+
+    Tasks write the files. A count that differs afterwards is an error.
+    """
+    rows = spark.read.parquet(source)
+    rows.write.mode("overwrite").parquet(target)
+    wanted, written = rows.count(), spark.read.schema(rows.schema).parquet(target).count()
+    if written != wanted:
+        raise OSError(f"{target} holds {written} rows instead of {wanted}")
+    return written
 
 
 def dual_write_batch(spark: SparkSession, staging: str, destinations: list[str], audit: str):
     """foreachBatch body: stage the batch once, copy it to every destination.
 
-    The batch succeeds when at least one destination took it; each failed copy is
+    The batch succeeds when at least one destination took it whole; each failed copy is
     logged with the staged location so it can be resent. When all fail the batch
-    fails and the stream retries it from its checkpoint.
+    fails and the stream retries it from its checkpoint. A retry writes every copy anew, so
+    that a half-finished one is never taken for a whole one.
     """
     def run(batch: DataFrame, batch_id: int) -> None:
         staged = f"{staging}/batch={batch_id}"
         batch.write.mode("overwrite").parquet(staged)
-        rows = spark.read.parquet(staged).count()
         results = []
         for i, dest in enumerate(destinations):
-            target = f"{dest}/batch={batch_id}"
             try:
-                local = target[len("file:"):] if target.startswith("file:") else target
-                if not os.path.isdir(local):  # a replayed batch already copied stays as it is
-                    _copy_tree(staged, target)
+                rows = copy_rows(spark, staged, f"{dest}/batch={batch_id}")
                 results.append((batch_id, i, dest, rows, True, None, None))
             except Exception as exc:  # a destination down must not stop the upload
                 log.warning("destination %s failed for batch %s: %s", dest, batch_id, exc)
-                results.append((batch_id, i, dest, rows, False, str(exc)[:500], staged))
+                results.append((batch_id, i, dest, 0, False, str(exc), staged))
         spark.createDataFrame(results, "batch_id long, destination_index int, destination string, rows long, "
                                        "ok boolean, error string, resend_from string") \
             .write.mode("overwrite").parquet(f"{audit}/batch={batch_id}")
@@ -171,15 +174,13 @@ def dual_write_batch(spark: SparkSession, staging: str, destinations: list[str],
 
 def resend_pending(spark: SparkSession, audit: str) -> DataFrame:
     """Retry logged failed copies from their staged batches; returns what was resent."""
-    log_df = spark.read.parquet(audit)
     done = []
-    for r in log_df.filter(~F.col("ok")).collect():  # the pending list: one row per failed copy
-        target = f"{r.destination}/batch={r.batch_id}"
+    for r in spark.read.parquet(audit).filter("NOT ok").collect():  # one row per failed copy
         try:
-            _copy_tree(r.resend_from, target)
+            copy_rows(spark, r.resend_from, f"{r.destination}/batch={r.batch_id}")
             done.append((r.batch_id, r.destination, True, None))
         except Exception as exc:
-            done.append((r.batch_id, r.destination, False, str(exc)[:500]))
+            done.append((r.batch_id, r.destination, False, str(exc)))
     return spark.createDataFrame(done, "batch_id long, destination string, ok boolean, error string")
 
 
@@ -187,11 +188,10 @@ def dual_write_audit(spark: SparkSession, data_dir: str, destinations: list[str]
                      batches: int = 3) -> DataFrame:
     """Archive uploads (source listing rows, in modification order) written to two
     destinations batch by batch; returns the audit log with one row per copy."""
-    files = Tables(spark, data_dir).file_objects.filter(F.col("listing") == "source") \
-        .filter(F.col("modified_at").isNotNull())
+    files = Tables(spark, data_dir).file_objects.filter(F.col("listing") == "source")
     root = work_dir(spark, "dual_write")
     dests = destinations or [f"{root}/primary", f"{root}/secondary"]
-    staging, audit = f"{root}/staging", f"{root}/audit"
+    staging, audit = f"{root}/uploads", f"{root}/audit"
 
     def start(stream: DataFrame, checkpoint: str):
         return (stream.writeStream.foreachBatch(dual_write_batch(spark, staging, dests, audit))

@@ -7,14 +7,13 @@ the window and session streams, which bounds the history any batch needs to see.
 
 from __future__ import annotations
 
-import os
-
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from cuadra.functions.aggs import n_rows
 from cuadra.operators.cooldown import ALERT_LIMITS, COOLDOWN_HOURS, step_series
 from cuadra.operators.latest import pick_per_key
 from cuadra.plans.monitoring import HEARTBEAT_MISSING_SQL, SUSTAINED_RULES, limit_of
@@ -25,11 +24,6 @@ from cuadra.streaming.feed import run_in_batches
 LATE_LIMIT_S = 3600
 
 
-def _exists(path: str) -> bool:
-    local = path[len("file:"):] if path.startswith("file:") else path
-    return os.path.isdir(local) and any(n.endswith(".parquet") for n in os.listdir(local))
-
-
 def _on_time(df: DataFrame) -> Column:
     return (F.unix_micros("received_at") - F.unix_micros("ts")) <= LATE_LIMIT_S * 1_000_000
 
@@ -63,8 +57,7 @@ def threshold_batch(spark: SparkSession, sink: str, state_root: str):
     def run(batch: DataFrame, batch_id: int) -> None:
         new = batch.filter(F.col("metric").isin(list(SUSTAINED_RULES)) & _on_time(batch)) \
             .select("host", "metric", "ts", "value", "received_at")
-        prev = f"{state_root}/batch={batch_id - 1}"
-        rows = new.unionByName(spark.read.parquet(prev)) if _exists(prev) else new
+        rows = new.unionByName(spark.read.parquet(f"{state_root}/batch={batch_id - 1}")) if batch_id else new
         samples = pick_per_key(rows, ["host", "metric", "ts"], ["received_at"])
         keys = ["host", "metric", "window_start"]
         touched = new.select("host", "metric", F.explode(_window_starts()).alias("window_start")).distinct()
@@ -132,17 +125,16 @@ SESSION_GAP_S = 1800
 def sessions_batch(spark: SparkSession, sink: str, state_root: str, gap_s: int = SESSION_GAP_S):
     """foreachBatch body: merge the batch's samples into the open sessions.
 
-    The state is the open sessions as summaries (host, start, end, samples). Samples and
-    summaries are merged as intervals per host (a gap of ``gap_s`` or more separates
+    The state is the open sessions as summaries (host, start, end, samples). Samples of a
+    host less than ``gap_s`` apart belong together, so they are first summed up per slot of
+    that length, before the shuffle; a busy host leaves few rows. These and the open ones are merged as intervals per host (a gap of ``gap_s`` or more separates
     sessions); sessions ending before any future on-time sample could reach them are
     final and go to the sink, the rest stay open.
     """
     def run(batch: DataFrame, batch_id: int) -> None:
-        new = batch.filter(_on_time(batch)).select(
-            "host", F.col("ts").alias("session_start"), F.col("ts").alias("session_end"),
-            F.lit(1).cast("bigint").alias("samples"))
-        prev = f"{state_root}/batch={batch_id - 1}"
-        iv = new.unionByName(spark.read.parquet(prev)) if _exists(prev) else new
+        new = batch.filter(_on_time(batch)).groupBy("host", F.floor(F.unix_micros("ts") / (gap_s * 1_000_000)).alias("slot")) \
+            .agg(F.min("ts").alias("session_start"), F.max("ts").alias("session_end"), n_rows().alias("samples")).drop("slot")
+        iv = new.unionByName(spark.read.parquet(f"{state_root}/batch={batch_id - 1}")) if batch_id else new
         w = Window.partitionBy("host").orderBy("session_start", "session_end")
         reach = F.max("session_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
         starts = reach.isNull() | (F.unix_micros("session_start") - F.unix_micros(reach) >= gap_s * 1_000_000)
@@ -172,12 +164,11 @@ def sessions(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
     run_in_batches(spark, s, "received_at", batches, root, start)
-    local = state[len("file:"):] if state.startswith("file:") else state
-    last = max(int(n.split("=")[1]) for n in os.listdir(local) if n.startswith("batch="))
     cols = ["host", "session_start", "session_end", "samples"]
+    # The newest state may have no rows, so its folder is found by its files.
+    last = spark.read.format("binaryFile").load(state).agg(F.max("batch")).first()[0]
     open_now = spark.read.parquet(f"{state}/batch={last}").select(*cols)
-    closed = spark.read.parquet(sink).select(*cols) if os.path.isdir(sink.replace("file:", "", 1)) else None
-    return open_now if closed is None else closed.unionByName(open_now)
+    return spark.read.parquet(sink).select(*cols).unionByName(open_now)
 
 
 SESSIONS_SQL = """

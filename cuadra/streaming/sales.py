@@ -3,12 +3,10 @@ suppression of repeated inserts that arrive close together."""
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cuadra.functions.aggs import n_rows
+from cuadra.operators.joins import small_side
 from cuadra.operators.latest import pick_per_key
 from cuadra.session import work_dir
 from cuadra.sources.tables import Tables
@@ -18,33 +16,38 @@ LINE_KEY = ["origen", "pid", "sku"]
 OUT_COLUMNS = ["origen", "pid", "sku", "linea", "ingested_at", "totaliza_vta"]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    local = path[len("file:"):] if path.startswith("file:") else path
-    return os.path.isdir(local) and any(n.endswith(".parquet") for n in os.listdir(local))
-
-
 def load_batch(spark: SparkSession, sink: str, log_path: str):
-    """foreachBatch body: append the batch's new line keys to the sink, once each.
+    """foreachBatch body: store the batch's new line keys, once each.
 
-    The earliest row per key in the batch is anti-joined on the key against the sink,
-    so replaying a batch after a failure inserts nothing twice; a log row per batch
-    records rows fetched and inserted. The sink has this one writer.
+    The earliest row per key in the batch is stored when the sink lacks the key, or when it
+    is earlier than the stored one, which it then replaces (``loaded_rows`` reads the
+    earliest), so the order of batches does not matter. Rows and log go to folders named
+    after the batch: a replay writes the same again. Of the sink only keys of the batch
+    are shuffled. The sink has this one writer.
     """
     def run(batch: DataFrame, batch_id: int) -> None:
+        arrival = F.struct("ingested_at", "linea")
         first = pick_per_key(batch.select(*OUT_COLUMNS), LINE_KEY, ["ingested_at", "linea"], largest=False)
-        if _exists(spark, sink):
-            first = first.join(spark.read.parquet(sink).select(*LINE_KEY), LINE_KEY, "left_anti")
-        staged = f"{sink}_batch_{batch_id}"
-        first.write.mode("overwrite").parquet(staged)
-        new = spark.read.parquet(staged)
-        inserted = new.count()
-        new.write.mode("append").parquet(sink)
-        spark.createDataFrame([(batch_id, batch.count(), inserted)],
-                              "batch_id long, fetched long, inserted long") \
-            .write.mode("append").parquet(log_path)
+        if batch_id:
+            stored = spark.read.parquet(sink).filter(F.col("batch") < batch_id) \
+                .join(small_side(first.select(*LINE_KEY)), LINE_KEY, "left_semi") \
+                .groupBy(*LINE_KEY).agg(F.min(arrival).alias("stored"))
+            first = first.join(stored, LINE_KEY, "left").filter(F.col("stored").isNull() | (arrival < F.col("stored")))
+        else:
+            first = first.withColumn("stored", F.lit(None))
+        first.select(*OUT_COLUMNS, F.col("stored").isNotNull().alias("replaces")) \
+            .write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+        written = spark.read.parquet(f"{sink}/batch={batch_id}")
+        written.agg(F.count(F.when(~F.col("replaces"), 1)).alias("inserted"), F.count(F.when(F.col("replaces"), 1)).alias("replaced")) \
+            .withColumn("fetched", F.lit(batch.count())).write.mode("overwrite").parquet(f"{log_path}/batch={batch_id}")
     return run
 
 
+def loaded_rows(spark: SparkSession, sink: str) -> DataFrame:
+    """The content of a sink written by ``load_batch``: the earliest row of every line key."""
+    return pick_per_key(spark.read.parquet(sink).select(*OUT_COLUMNS), LINE_KEY, ["ingested_at", "linea"], largest=False)
+
+
 def stream_sales_load(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
     """Incremental load as a stream, stopped and restarted between batches; returns the sink."""
     m = Tables(spark, data_dir).sales_mirror
@@ -56,7 +59,7 @@ def stream_sales_load(spark: SparkSession, data_dir: str, batches: int = 4) -> D
                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
     run_in_batches(spark, m, "ingested_at", batches, root, start)
-    return spark.read.parquet(sink).select(*OUT_COLUMNS)
+    return loaded_rows(spark, sink)
 
 
 STREAM_SALES_LOAD_SQL = """
@@ -75,34 +78,36 @@ DEDUP_WINDOW_SECONDS = 3600
 def dedup_batch(spark: SparkSession, sink: str, state_root: str, seconds: int):
     """foreachBatch body: drop rows whose line key arrived at most ``seconds`` earlier.
 
-    Inside the batch the previous arrival of a key comes from a window over the key;
-    for a key's first row in the batch it comes from the state table, which holds the
-    last arrival per key, but only for keys seen within the window before the batch
-    (older keys can no longer suppress anything). Batch ``n`` reads the state written
-    by batch ``n - 1`` and writes its own, and its kept rows go to a folder named after
-    the batch, so replaying a batch rewrites the same output.
+    Time is cut into slots of that length. Only the first row of a key in a slot can stay,
+    since it suppresses the others; it does unless the key's last arrival before the slot is
+    near. So rows are reduced to one per key and slot before the shuffle, and a key with very
+    many rows is no burden. The last arrival before a batch comes from the state table,
+    which holds it for keys seen within the window (older ones can no longer suppress
+    anything). Batch ``n`` reads the state of batch ``n - 1`` and writes its own, and its
+    kept rows go to a folder named after the batch, so a replay writes the same again.
+    Rows without an arrival time are kept, exact repeats once.
     """
     window_us = seconds * 1_000_000
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        from pyspark.sql import Window
-        prev_state = f"{state_root}/batch={batch_id - 1}"
-        w = Window.partitionBy(*LINE_KEY).orderBy("ingested_at", "linea")
-        rows = batch.withColumn("__prev", F.lag("ingested_at").over(w))
-        if _exists(spark, prev_state):
-            state = spark.read.parquet(prev_state)
-            rows = rows.join(state, LINE_KEY, "left") \
-                .withColumn("__prev", F.coalesce("__prev", "last_at")).drop("last_at")
-        gap = F.unix_micros("ingested_at") - F.unix_micros("__prev")
-        kept = rows.filter(F.col("__prev").isNull() | (gap > window_us)).drop("__prev")
-        kept.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+        slot = F.floor(F.unix_micros("ingested_at") / window_us)
+        undated = F.when(F.col("ingested_at").isNull(), F.xxhash64(*batch.columns))
+        rest = [c for c in batch.columns if c not in (*LINE_KEY, "ingested_at", "linea")]
+        slots = batch.withColumns({"__slot": slot, "__undated": undated}).groupBy(*LINE_KEY, "__slot", "__undated") \
+            .agg(F.min(F.struct("ingested_at", "linea", *rest)).alias("first"), F.max("ingested_at").alias("last"))
+        before = F.lag("last").over(Window.partitionBy(*LINE_KEY).orderBy("__slot"))
+        slots = slots.withColumn("before", before)
         last = batch.groupBy(*LINE_KEY).agg(F.max("ingested_at").alias("last_at"))
-        if _exists(spark, prev_state):
-            last = last.unionByName(spark.read.parquet(prev_state)) \
-                .groupBy(*LINE_KEY).agg(F.max("last_at").alias("last_at"))
+        if batch_id:
+            state = spark.read.parquet(f"{state_root}/batch={batch_id - 1}")
+            slots = slots.join(state, LINE_KEY, "left").withColumn("before", F.coalesce("before", "last_at"))
+            last = last.unionByName(state).groupBy(*LINE_KEY).agg(F.max("last_at").alias("last_at"))
+        near = F.unix_micros("first.ingested_at") - F.unix_micros("before") <= window_us
+        slots.filter(~F.coalesce(near, F.lit(False))).select(*LINE_KEY, "first.*").select(*batch.columns) \
+            .write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
         newest = batch.select(F.max("ingested_at")).scalar()
-        horizon = last.filter(F.unix_micros(newest) - F.unix_micros("last_at") <= window_us)
-        horizon.write.mode("overwrite").parquet(f"{state_root}/batch={batch_id}")
+        last.filter(F.unix_micros(newest) - F.unix_micros("last_at") <= window_us) \
+            .write.mode("overwrite").parquet(f"{state_root}/batch={batch_id}")
     return run
 
 

@@ -10,24 +10,15 @@ from cuadra.plans.traffic import address_class, bare_address
 
 
 def test_scalar_functions(spark):
-    # Made up for the test: a WAL segment name, cron lines and a backup JSON document.
-    df = spark.createDataFrame([("000000010000000A000000FF", "30 7 * * *", '{"backups": [{"stop": "2026-01-02 03:04:05"}, {"stop": "2026-03-01 00:00:00"}]}',
-                                 "ROJO", None, "12.990", "5,0", "2025-03-26", "33_123.PDF")],
-                               "seg string, cron string, js string, color string, size string, a string, b string, "
+    df = spark.createDataFrame([("ROJO", None, "12.990", "5,0", "2025-03-26", "33_123.PDF")],
+                               "color string, size string, a string, b string, "
                                "d string, n string")
-    r = df.select(ops.wal_segment_position(F.col("seg")).alias("pos"),
-                  ops.schedule_sort_key(F.col("cron")).alias("k"),
-                  ops.schedule_sort_key(F.lit("@reboot x")).alias("k2"),
-                  ops.latest_stop(F.col("js")).alias("stop"),
-                  ops.variant_label(F.col("color"), F.col("size")).alias("label"),
+    r = df.select(ops.variant_label(F.col("color"), F.col("size")).alias("label"),
                   naive_amount(F.col("a")).alias("na"), local_amount(F.col("a")).alias("la"),
                   naive_amount(F.col("b")).alias("nb"), local_amount(F.col("b")).alias("lb"),
                   period_day26(F.to_date("d")).alias("p26"), period_key_text(F.lit(201805)).alias("pk"),
                   name_valid(F.col("n")).alias("valid"), name_doc_type(F.col("n")).alias("dt"),
                   content_type(F.col("n")).alias("ct")).first()
-    assert int(r.pos) == (10 * 256 + 255) * 16777216
-    assert r.k == "07:30" and r.k2 == "~"
-    assert str(r.stop) == "2026-03-01 00:00:00"
     assert r.label == "ROJO"
     assert r.na == 12.99 and float(r.la) == 12990.0 and r.nb == 0.0 and float(r.lb) == 5.0
     assert r.p26 == "2025-04" and r.pk == "2018-05"
