@@ -147,7 +147,7 @@ def fit_language(docs: DataFrame, text: str = "text", key: str = "doc_id", langu
         return cut
 
     rows = add_text_columns(sample, text, [T.StructField("windows", T.BinaryType())], prepare,
-                            keep=[key, language]).toPandas().sort_values([key, language], kind="stable")
+                            keep=[key, language]).toArrow().to_pandas().sort_values([key, language], kind="stable")
     languages = sorted(rows[language].unique())
     cut = [np.frombuffer(w, np.uint8).reshape(-1, WINDOW) for w in rows["windows"]]
     labels = np.repeat([languages.index(x) for x in rows[language]], [len(w) for w in cut]).astype(int)

@@ -130,7 +130,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, text: str = "text", key: str
             return [[b.astype(np.int32) for b, _ in found], [c.astype(np.int32) for _, c in found]]
         return count
 
-    rows = add_text_columns(sample, text, fields, prepare, keep=[key, "label"]).toPandas()
+    rows = add_text_columns(sample, text, fields, prepare, keep=[key, "label"]).toArrow().to_pandas()
     rows = rows.sort_values([key, "label"], kind="stable")
     documents = [(b, (c / max(c.sum(), 1)).astype(np.float32)) for b, c in zip(rows["buckets"], rows["counts"])]
     return SubwordClassifier.fit(documents, rows["label"].to_numpy())
