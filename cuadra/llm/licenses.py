@@ -47,7 +47,8 @@ NAMES = {
 # How a notice opens.
 OPENINGS = ["Licensed under", "Released under", "This work is licensed under"]
 
-# The operative paragraphs of short licences and the standard file headers of long ones.
+# The operative paragraphs of short licences and the standard file headers of long ones, where
+# they are like no other licence's.
 PARAGRAPHS = {
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this
         software and associated documentation files (the "Software"), to deal in the Software without
@@ -59,23 +60,69 @@ PARAGRAPHS = {
         notice appear in all copies.""",
     "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this
         file except in compliance with the License. You may obtain a copy of the License at""",
-    "GPL-3.0": """This program is free software: you can redistribute it and/or modify it under the terms
-        of the GNU General Public License as published by the Free Software Foundation, either version 3
-        of the License, or (at your option) any later version.""",
-    "GPL-2.0": """This program is free software; you can redistribute it and/or modify it under the terms
-        of the GNU General Public License as published by the Free Software Foundation; either version 2
-        of the License, or (at your option) any later version.""",
     "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a
         copy of the MPL was not distributed with this file, You can obtain one at""",
+    "LGPL-3.0": """This version of the GNU Lesser General Public License incorporates the terms and
+        conditions of version 3 of the GNU General Public License, supplemented by the additional
+        permissions listed below.""",
+    "CC0-1.0": """To the greatest extent permitted by, but not in contravention of, applicable law, Affirmer
+        hereby overtly, fully, permanently, irrevocably and unconditionally waives, abandons, and surrenders
+        all of Affirmer's Copyright and Related Rights and associated claims and causes of action""",
 }
 
+# The BSD licences differ in one condition. The disclaimer after it is part of the text, so that
+# neither licence is a mere part of the other and the closer one is found.
+BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted
+    provided that the following conditions are met: 1. Redistributions of source code must retain the above
+    copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form
+    must reproduce the above copyright notice, this list of conditions and the following disclaimer in the
+    documentation and/or other materials provided with the distribution. {} THIS SOFTWARE IS PROVIDED BY THE
+    COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT
+    LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED."""
+BSD_CONDITIONS = {
+    "BSD-2-Clause": "",
+    "BSD-3-Clause": """3. Neither the name of the copyright holder nor the names of its contributors may be used
+        to endorse or promote products derived from this software without specific prior written permission.""",
+}
+
+# The file header of the GNU licences: name and version of each.
+GNU = """This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} as
+    published by the Free Software Foundation; either version {} of the License, or (at your option) any later
+    version."""
+GNU_VERSIONS = {
+    "GPL-1.0": ("General Public License", "1"),
+    "GPL-2.0": ("General Public License", "2"),
+    "GPL-3.0": ("General Public License", "3"),
+    "LGPL-2.0": ("Library General Public License", "2"),
+    "LGPL-2.1": ("Lesser General Public License", "2.1"),
+    "LGPL-3.0": ("Lesser General Public License", "3"),
+    "AGPL-3.0": ("Affero General Public License", "3"),
+}
+
+# How a work is given to the public domain under CC0, and where the text of the other Creative
+# Commons licences says which one it is.
+CC0 = """To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring
+    rights to this {} to the public domain worldwide."""
+CC = """By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and
+    conditions of this {} ("Public License")."""
+
+
+def license_texts() -> list[tuple[str, str]]:
+    """(licence, text) of the operative paragraphs and standard headers."""
+    return [*PARAGRAPHS.items(),
+            *((license, BSD.format(condition)) for license, condition in BSD_CONDITIONS.items()),
+            *((license, GNU.format(work, *of)) for license, of in GNU_VERSIONS.items() for work in ("program", "library")),
+            *(("CC0-1.0", CC0.format(work)) for work in ("software", "work")),
+            *((license, CC.format(name.replace("International License", "International Public License")))
+              for license, names in NAMES.items() for name in names if name.endswith("International License"))]
+
 
 def standard_templates() -> list[tuple[str, str]]:
-    """(licence, text) of every template: each opening with each name, and the paragraphs."""
+    """(licence, text) of every template: each opening with each name, and the licence texts."""
     notices = [(license, f"{opening} {'' if name.startswith('CC') else article}{name}")
                for license, names in NAMES.items() for name in names for opening in OPENINGS
                for article in (["the ", "a "] if name.startswith("Creative") else ["the "])]
-    return list(dict.fromkeys(notices)) + list(PARAGRAPHS.items())
+    return list(dict.fromkeys(notices)) + license_texts()
 
 
 _PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256))

@@ -207,6 +207,45 @@ def test_license_notices_in_documents(spark, odd_docs, no_docs):
     assert licenses.add_licenses(no_docs).count() == 0
 
 
+GNU_HEADER = """/* This {} is free software{} you can redistribute it and/or modify it under the terms of the GNU {}
+ * as published by the Free Software Foundation{} either version {} of the License, or (at your option) any later version. */"""
+BSD_TEXT = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+   disclaimer in the documentation and/or other materials provided with the distribution.
+{}
+THIS SOFTWARE IS PROVIDED BY THE REGENTS AND CONTRIBUTORS ``AS IS'' AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT
+LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL"""
+NO_ENDORSEMENT = """3. Neither the name of the University nor the names of its contributors may be used to endorse or promote
+   products derived from this software without specific prior written permission."""
+CC_TEXT = """By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and conditions of
+this Creative Commons {} 4.0 International Public License ("Public License"). To the extent this Public License may be"""
+
+
+@pytest.mark.parametrize("license, text", [
+    ("BSD-2-Clause", BSD_TEXT.format("")),
+    ("BSD-3-Clause", BSD_TEXT.format(NO_ENDORSEMENT)),
+    ("GPL-2.0", GNU_HEADER.format("program", ";", "General Public License", ";", "2")),
+    ("GPL-3.0", GNU_HEADER.format("program", ":", "General Public License", ",", "3")),
+    ("LGPL-2.0", GNU_HEADER.format("library", ";", "Library General Public License", ";", "2")),
+    ("LGPL-2.1", GNU_HEADER.format("library", ";", "Lesser General Public License", ";", "2.1")),
+    ("LGPL-3.0", GNU_HEADER.format("program", ":", "Lesser General Public License", ",", "3")),
+    ("LGPL-3.0", GNU_HEADER.format("library", ":", "Lesser General Public License", ",", "3")),
+    ("AGPL-3.0", GNU_HEADER.format("program", ":", "Affero General Public License", ",", "3")),
+    ("CC0-1.0", "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring "
+                "rights to this software to the public domain worldwide."),
+    ("CC-BY-4.0", CC_TEXT.format("Attribution")),
+    ("CC-BY-SA-4.0", CC_TEXT.format("Attribution-ShareAlike")),
+    ("CC-BY-NC-4.0", CC_TEXT.format("Attribution-NonCommercial")),
+    ("CC-BY-ND-4.0", CC_TEXT.format("Attribution-NoDerivatives")),
+    ("CC-BY-NC-SA-4.0", CC_TEXT.format("Attribution-NonCommercial-ShareAlike")),
+])
+def test_license_texts_get_their_own_license(license, text):
+    find = licenses.LicenseFinder(licenses.standard_templates())
+    assert [x["license"] for x in find(f"Prose before. {text} Prose after.")] == [license]
+
+
 def test_mixture_reaches_its_weights(spark, no_docs):
     rows = [(i, "w " * (1 + i % 9), "big" if i % 10 else "small") for i in range(4_000)] + [(None, None, None), (7, "w", "big")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
