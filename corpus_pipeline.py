@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuadra.llm.language import UNDETERMINED, add_language, fit_language
+from cuadra.llm.language import add_language, fit_language
 from cuadra.llm.mixing import mix_sources
 from cuadra.llm.quality import add_quality, fit_quality
 from cuadra.llm.simhash import one_of_each_group
@@ -28,8 +28,14 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in a language that can be told; where ``lang`` is null, it is filled in."""
-    found = add_language(docs, fit_language(docs)).filter(F.col("lang_pred") != UNDETERMINED)
+    """Documents with at least one letter; where ``lang`` is null, it is filled in.
+
+    If no document has a ``lang``, there is nothing to learn from and it stays null.
+    """
+    model, written = fit_language(docs), docs.filter(F.col("text").rlike(r"\p{L}"))
+    if not model.languages:
+        return written
+    found = add_language(written, model)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 

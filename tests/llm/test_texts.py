@@ -10,6 +10,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
+import corpus_pipeline
 from cuadra.llm import addressable, chat, hamming, language, licenses, mixing, quality, simhash, weighted, wordpieces
 from cuadra.sources.tables import read_table
 
@@ -289,3 +290,9 @@ def test_language_on_held_out_documents(spark, data_root, odd_docs, no_docs):
     model = language.fit_language(odd_docs)
     assert [r.lang_pred for r in language.add_language(odd_docs, model).collect()][:4] == ["und"] * 4
     assert language.add_language(no_docs, language.fit_language(no_docs)).count() == 0
+
+
+def test_documents_without_any_language_label_stay(spark, small):
+    texts = [None, "", "12 + 3", "Plain words.", "Ein Satz."]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    assert sorted(map(tuple, corpus_pipeline.known_language(spark, docs, small).collect())) == [(3, "Plain words.", None), (4, "Ein Satz.", None)]
