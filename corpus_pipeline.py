@@ -19,6 +19,8 @@ from cuadra.session import work_dir
 from cuadra.sources.tables import read_table
 
 LEAST_QUALITY = 0.5
+# Probability from which on a predicted language replaces another one in ``lang``.
+SURE_LANGUAGE = 0.8
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -28,7 +30,8 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents with at least one letter; where ``lang`` is null, it is filled in.
+    """Documents with at least one letter; ``lang`` is filled in where it is null, and corrected
+    where the text is almost surely in another language.
 
     If no document has a ``lang``, there is nothing to learn from and it stays null.
     """
@@ -36,7 +39,8 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     if not model.languages:
         return written
     found = add_language(written, model)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    better = F.col("lang").isNull() | (F.col("score") >= SURE_LANGUAGE)
+    return found.withColumn("lang", F.when(better, F.col("lang_pred")).otherwise(F.col("lang"))).select(*docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

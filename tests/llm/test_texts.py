@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
@@ -296,3 +297,16 @@ def test_documents_without_any_language_label_stay(spark, small):
     texts = [None, "", "12 + 3", "Plain words.", "Ein Satz."]
     docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
     assert sorted(map(tuple, corpus_pipeline.known_language(spark, docs, small).collect())) == [(3, "Plain words.", None), (4, "Ein Satz.", None)]
+
+
+def test_wrong_language_labels_are_corrected(spark, data_root):
+    folder = f"{data_root}/sf0.1"
+    docs = read_table(spark, folder, "documents")
+    true = {r.doc_id: r.lang for r in docs.select("doc_id", "lang").collect()}
+    # Wrong on purpose: one German, French or Spanish text in ten is called English.
+    wrong = {k for k, v in true.items() if v != "en" and k % 10 == 0}
+    mixed = docs.withColumn("lang", F.when(F.col("doc_id").isin(list(wrong)), "en").otherwise(F.col("lang")))
+    found = {r.doc_id: r.lang for r in corpus_pipeline.known_language(spark, mixed, folder).select("doc_id", "lang").collect()}
+    assert found.keys() == true.keys() and len(wrong) > 10
+    assert np.mean([found[k] == true[k] for k in wrong]) > 0.8
+    assert np.mean([found[k] == true[k] for k in true.keys() - wrong]) > 0.99
