@@ -56,6 +56,11 @@ def mixing_exponent(shares: DataFrame, entropy: float | None = None, max_repeats
     return high if entropy is None else low
 
 
+def token_count(text: str) -> Column:
+    """Words of the text, 1 at least."""
+    return F.greatest(F.coalesce(F.regexp_count(F.col(text), F.lit(r"\S+")), F.lit(1)), F.lit(1)).cast("long")
+
+
 def mix_sources(docs: DataFrame, source: str = "source", key: str = "doc_id", text: str = "text",
                 entropy: float | None = None, max_repeats: float = MAX_REPEATS,
                 budget_tokens: int | None = None, seed: int = 7) -> DataFrame:
@@ -72,7 +77,7 @@ def mix_sources(docs: DataFrame, source: str = "source", key: str = "doc_id", te
     parts = max(1, -(-docs.count() // BLOCK_ROWS))
     mark = F.xxhash64(F.lit(seed), F.col(key), F.col(text))
     rows = docs.drop(*added).withColumns({
-        "tokens": F.greatest(F.coalesce(F.regexp_count(F.col(text), F.lit(r"\S+")), F.lit(1)), F.lit(1)).cast("long"),
+        "tokens": token_count(text),
         "__source": F.coalesce(F.col(source).cast("string"), F.lit("")), "__mark": mark, "__part": F.pmod(mark, F.lit(parts))})
     blocks = rows.groupBy("__source", "__part").agg(F.sum("tokens").alias("block_tokens")).checkpoint()
     total = blocks.agg(F.sum("block_tokens")).first()[0]
@@ -90,14 +95,16 @@ def mix_sources(docs: DataFrame, source: str = "source", key: str = "doc_id", te
 
     # A whole number of passes must not become one more through rounding.
     repeats = F.explode(F.sequence(F.lit(0), F.greatest(F.ceil(F.col("passes") - 1e-9).cast("int") - 1, F.lit(0)))).alias("pass")
+    # Without a budget the first pass is whole, however little its last documents add to it.
+    whole = F.lit(not budget_tokens) & (F.col("pass") == 0)
     shuffled = Window.partitionBy("__source").orderBy("pass", F.xxhash64(F.lit(seed), "__part", "pass"), "__part")
     ordered = blocks.join(targets, "__source").select("*", repeats) \
         .withColumn("before", _total_before("block_tokens", shuffled)) \
-        .filter("before < target").select("__source", "__part", "pass", "before", "target", "weight")
+        .filter(whole | (F.col("before") < F.col("target"))).select("__source", "__part", "pass", "before", "target", "weight")
     within = Window.partitionBy("__source", "__part", "pass").orderBy(F.xxhash64("__mark", "pass"), key)
     placed = rows.join(ordered, ["__source", "__part"]) \
         .withColumn("place", (F.col("before") + _total_before("tokens", within)) / F.col("target")) \
-        .filter(F.col("place") < 1 - 1e-9)
+        .filter(whole | (F.col("place") < 1 - 1e-9))
     return placed.withColumn("stretch", F.floor(F.col("place") * stretches)) \
         .select(*[c for c in docs.columns if c not in added], *added)
 

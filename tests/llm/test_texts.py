@@ -310,3 +310,11 @@ def test_wrong_language_labels_are_corrected(spark, data_root):
     assert found.keys() == true.keys() and len(wrong) > 10
     assert np.mean([found[k] == true[k] for k in wrong]) > 0.8
     assert np.mean([found[k] == true[k] for k in true.keys() - wrong]) > 0.99
+
+
+def test_mixture_keeps_tiny_documents_of_a_huge_source(spark, monkeypatch):
+    # The texts of this test give their number of words instead of having them.
+    monkeypatch.setattr(mixing, "token_count", lambda text: F.col(text).cast("long"))
+    rows = [(i, "1" if i else str(10 ** 12), "big") for i in range(300)] + [(300, str(10 ** 11), "small")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert {r.doc_id for r in mixing.mix_sources(docs).collect()} == set(range(301))
