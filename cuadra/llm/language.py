@@ -9,20 +9,21 @@ of every text is then read.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cuadra.llm.quality import fold, labelled_sample
+from cuadra.llm.quality import fold
 from cuadra.llm.texts import add_text_columns, pieces
 from cuadra.sources.tables import read_table
 
 WINDOW = 128
 WIDTHS = (2, 3, 4)
-# Texts to learn from at most.
+# Texts to learn from at most, if there are no more languages than that.
 MAX_TRAINING_ROWS = 2_000
 UNDETERMINED = "und"
 
@@ -130,15 +131,43 @@ def probabilities(x: np.ndarray) -> np.ndarray:
     return e / e.sum(1, keepdims=True)
 
 
+def language_sample(labels: DataFrame, key: str, language: str, limit: int) -> DataFrame:
+    """About ``limit`` rows of ``labels`` (key, language), the same number of each language.
+
+    What a rare language leaves of its share goes to the others, and every language has one
+    row at least. The rows with the smallest hashes of the key are taken. Rows are first
+    counted by the length of their hash in bits, so that few more than needed are sorted.
+    """
+    hashed = labels.withColumn("__hash", F.shiftrightunsigned(F.xxhash64(key), 1)) \
+        .withColumn("__bits", F.length(F.bin("__hash")))
+    counts = defaultdict(dict)
+    for name, bits, n in hashed.groupBy(language, "__bits").count().collect():
+        counts[name][bits] = n
+    shares, left = [], limit
+    for done, (name, by_bits) in enumerate(sorted(counts.items(), key=lambda x: (sum(x[1].values()), x[0]))):
+        share = min(sum(by_bits.values()), max(1, left // (len(counts) - done)))
+        left -= share
+        most = next(b for b in sorted(by_bits) if sum(n for k, n in by_bits.items() if k <= b) >= share)
+        shares.append((name, share, most))
+    kind = labels.schema[language].dataType
+    wanted = labels.sparkSession.createDataFrame(shares, T.StructType([
+        T.StructField(language, kind), T.StructField("__share", T.LongType()), T.StructField("__most", T.IntegerType())]))
+    order = Window.partitionBy(language).orderBy("__hash", key)
+    return hashed.join(F.broadcast(wanted), language).filter("__bits <= __most") \
+        .withColumn("__rank", F.row_number().over(order)).filter("__rank <= __share").select(key, language)
+
+
 def fit_language(docs: DataFrame, text: str = "text", key: str = "doc_id", language: str = "lang",
                  max_rows: int = MAX_TRAINING_ROWS, windows_per_text: int = 24) -> ByteNetwork:
     """Network learned from the texts whose ``language`` is not null.
 
-    At most ``max_rows`` texts, picked by a hash of the key, are collected as windows,
+    About ``max_rows`` texts, shared evenly between the languages, are collected as windows,
     ``windows_per_text`` spread over each.
     """
     known = docs.filter(F.col(language).isNotNull() & F.col(text).rlike(r"\p{L}"))
-    sample = labelled_sample(docs.select(key, text), known.select(key, language), key, max_rows)
+    few = language_sample(known.select(key, language), key, language, max_rows)
+    # The chosen labels are bounded, so they are broadcast; the texts stay where they are.
+    sample = docs.select(key, text).join(F.broadcast(few), key)
 
     def prepare():
         def cut(texts):

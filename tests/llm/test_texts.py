@@ -318,3 +318,12 @@ def test_mixture_keeps_tiny_documents_of_a_huge_source(spark, monkeypatch):
     rows = [(i, "1" if i else str(10 ** 12), "big") for i in range(300)] + [(300, str(10 ** 11), "small")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     assert {r.doc_id for r in mixing.mix_sources(docs).collect()} == set(range(301))
+
+
+def test_rare_languages_are_learned(spark):
+    rows = [(i, "some words", "de" if i in (17, 2_500) else "fr" if i % 3 else "en") for i in range(5_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    few = language.language_sample(docs.select("doc_id", "lang"), "doc_id", "lang", 100)
+    assert {r.lang: r["count"] for r in few.groupBy("lang").count().collect()} == {"de": 2, "en": 49, "fr": 49}
+    assert language.fit_language(docs, max_rows=100).languages == ["de", "en", "fr"]
+    assert language.fit_language(docs, max_rows=2).languages == ["de", "en", "fr"]
