@@ -1,14 +1,15 @@
 """Near-duplicate documents by SimHash fingerprints and covering hash tables.
 
-A fingerprint has 64 bits; texts are linked when theirs differ in few bits. Candidates come
-from tables whose keys are the fingerprint under structured masks: every bit position
+A fingerprint has 64 bits; texts are linked when theirs differ in few bits. Fingerprints with
+no other one near are sorted out by tables whose keys are the fingerprint under structured masks: every bit position
 carries a non-zero vector of radius + 1 bits, and the mask of table v takes the positions
 whose vector has an odd product with v. Any ``radius`` positions leave some v with even
 products for all of them, so two fingerprints within the radius agree on the key of that
 table. No pair can be missed.
 
-Large groups never become pairs: fingerprints within two bits of each other have a value in
-common at one bit's distance or less, and at most 65 fingerprints share such a value.
+The links between the rest are drawn over values one bit away, not over the tables, so large
+groups never become pairs: fingerprints within two bits of each other have a value in common at
+one bit's distance or less, and at most 65 fingerprints share such a value.
 """
 
 from __future__ import annotations
