@@ -2,7 +2,9 @@
 
 Every stage takes (spark, docs, data_dir) and returns a DataFrame, which ``run`` writes as
 Parquet and reads again for the next one. All stages but the last return the columns of
-``documents``, and each sees only what the stages before it kept.
+``documents``, and each sees only what the stages before it kept. Mixing adds ``stretch`` and
+``place``, which hold the order of the mixture, since rows may be read in another order than
+they were written in.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ SURE_LANGUAGE = 0.8
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that are more likely of good quality than not."""
+    """Documents that are more likely of good quality than not; null texts count as empty."""
     model = fit_quality(docs, read_table(spark, data_dir, "labels"))
     return add_quality(docs, model, score="__score").filter(F.col("__score") >= LEAST_QUALITY).select(*docs.columns)
 
@@ -38,20 +40,24 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     model, written = fit_language(docs), docs.filter(F.col("text").rlike(r"\p{L}"))
     if not model.languages:
         return written
-    found = add_language(written, model)
+    # Columns of the documents that have the names of the answer step aside.
+    aside = {c: f"__{c}" for c in ("lang_pred", "score")}
+    found = add_language(written.withColumnsRenamed(aside), model)
     better = F.col("lang").isNull() | (F.col("score") >= SURE_LANGUAGE)
-    return found.withColumn("lang", F.when(better, F.col("lang_pred")).otherwise(F.col("lang"))).select(*docs.columns)
+    found = found.withColumn("lang", F.when(better, F.col("lang_pred")).otherwise(F.col("lang")))
+    return found.select(*[F.col(aside.get(c, c)).alias(c) for c in docs.columns])
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
+    """One document of each group of near-duplicates; texts without words are one group."""
     return one_of_each_group(docs)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents in the order of the mixture, those of rare sources repeated."""
-    mixed = mix_sources(docs)
-    return mixed.orderBy("stretch", "place", "doc_id").select(*docs.columns)
+    """The documents, those of rare sources repeated; sorting by (stretch, place) gives the
+    mixture."""
+    kept = [c for c in docs.columns if c not in ("stretch", "place")]
+    return mix_sources(docs).select(*kept, "stretch", "place").orderBy("stretch", "place", "doc_id")
 
 
 def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -83,25 +84,45 @@ class WordEncoder:
     by one. Other texts, and texts with a special token, are handed to the library whole.
     """
 
-    # Characters of words that a worker remembers.
-    REMEMBERED_CHARS = 1 << 23
+    # Distinct words that a task remembers; each takes some 200 bytes.
+    REMEMBERED_WORDS = 1 << 19
+    WORDS_PER_CALL = 1_000
 
     def __init__(self, tokenizer: str):
         self.library = Tokenizer.from_str(tokenizer)
-        special = [t.content for t in self.library.get_added_tokens_decoder().values()]
-        self.whole = re.compile("|".join([r"\s\s", r"[^\S \n]", "[\x1c-\x1f]", *map(re.escape, special)]))
-        self.known: dict = {}
-        self.chars = 0
+        added = self.library.get_added_tokens_decoder()
+        special = [t.content for t in added.values()]
+        self.apart = ["  ", " \n", "\n ", "\n\n", *special]
+        self.other_space = re.compile(r"[^\S \n]")
+        # A byte-level token has one character for each of its bytes.
+        names = {i: n for n, i in self.library.get_vocab().items()}
+        self.sizes = np.array([0 if i in added else len(names.get(i, "")) for i in range(max(names) + 1)], np.int64)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        """Ids of every text as little-endian unsigned 32-bit integers."""
-        if self.chars > self.REMEMBERED_CHARS:
-            self.known, self.chars = {}, 0
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of words that each start with white space, many in one call where tokens end
+        with the words."""
+        out = []
+        for at in range(0, len(words), self.WORDS_PER_CALL):
+            some = words[at:at + self.WORDS_PER_CALL]
+            ids = np.frombuffer(self.encode(["".join(some)])[0], "<u4")
+            ends, last = np.cumsum(self.sizes[ids]), np.cumsum([len(w.encode()) for w in some])
+            cut = np.minimum(np.searchsorted(ends, last), len(ids) - 1)
+            if (ends[cut] == last).all() and ends[-1] == last[-1]:
+                out += [ids[a:b].tobytes() for a, b in zip([0, *(cut[:-1] + 1).tolist()], (cut + 1).tolist())]
+            else:
+                out += self.encode(some)
+        return out
+
+    def __call__(self, texts: list[str], known: dict) -> list[bytes]:
+        """Ids of every text as little-endian unsigned 32-bit integers; ``known`` keeps those of
+        words met before."""
+        if len(known) > self.REMEMBERED_WORDS:
+            known.clear()
         out: list = [None] * len(texts)
-        odd = [i for i, t in enumerate(texts) if self.whole.search(t)]
+        odd = [i for i, t in enumerate(texts) if any(a in t for a in self.apart) or self.other_space.search(t)]
         for i, found in zip(odd, self.encode([texts[i] for i in odd]) if odd else []):
             out[i] = found
         split = {}
@@ -109,18 +130,18 @@ class WordEncoder:
             if out[i] is None:
                 split[i] = text.replace("\n", " \n").split(" ")
                 split[i][0] = (split[i][0],)     # the only word without white space before it
-        new = list(set().union(*split.values()) - self.known.keys()) if split else []
-        spelled = [w[0] if isinstance(w, tuple) else w if w[:1] == "\n" else " " + w for w in new]
-        self.chars += sum(map(len, spelled))
-        self.known.update(zip(new, self.encode(spelled) if new else []))
+        new = list(set(chain.from_iterable(split.values())) - known.keys())
+        first, later = [w for w in new if isinstance(w, tuple)], [w for w in new if not isinstance(w, tuple)]
+        known.update(zip(first, self.encode([w for w, in first]) if first else []))
+        known.update(zip(later, self.encode_words([w if w[:1] == "\n" else " " + w for w in later])))
         for i, words in split.items():
-            out[i] = b"".join(map(self.known.__getitem__, words))
+            out[i] = b"".join(map(known.__getitem__, words))
         return out
 
 
 @lru_cache(maxsize=2)
 def word_encoder(tokenizer: str) -> WordEncoder:
-    """One encoder per worker and tokenizer, so that later tasks find its words known."""
+    """One encoder per worker and tokenizer, so that later tasks find it ready."""
     return WordEncoder(tokenizer)
 
 
@@ -143,7 +164,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, key: str = "do
     end = np.array([END_ID], "<u4").tobytes()
 
     def run(batches):
-        encode, part, before = word_encoder(tokenizer), TaskContext.get().partitionId(), 0
+        encode, known, part, before = word_encoder(tokenizer), {}, TaskContext.get().partitionId(), 0
         keys, ids, size = [], [], 0
 
         def block():
@@ -157,7 +178,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, key: str = "do
             key_arrow = batch.column(0).type
             for start, stop in steps(batch.column(1)):
                 texts = [t or "" for t in batch.column(1)[start:stop].to_pylist()]
-                for k, found in zip(batch.column(0)[start:stop].to_pylist(), encode(texts)):
+                for k, found in zip(batch.column(0)[start:stop].to_pylist(), encode(texts, known)):
                     keys.append(k)
                     ids.append(found + end)
                     size += len(ids[-1]) // 4

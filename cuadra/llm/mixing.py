@@ -90,7 +90,7 @@ def mix_sources(docs: DataFrame, source: str = "source", key: str = "doc_id", te
     norm, rarest = shares.agg(F.sum(raw), F.max(F.col("share") / raw)).first()
     budget = budget_tokens or total * norm * rarest
     stretches = max(1, round(budget / STRETCH_TOKENS))
-    targets = shares.select("__source", (raw / norm).alias("weight"), (raw / norm * budget).alias("target"),
+    targets = shares.select("__source", (raw / norm).alias("weight"), (raw / norm * budget).alias("__target"),
                             (raw / norm * budget / (F.col("share") * total)).alias("passes"))
 
     # A whole number of passes must not become one more through rounding.
@@ -99,11 +99,11 @@ def mix_sources(docs: DataFrame, source: str = "source", key: str = "doc_id", te
     whole = F.lit(not budget_tokens) & (F.col("pass") == 0)
     shuffled = Window.partitionBy("__source").orderBy("pass", F.xxhash64(F.lit(seed), "__part", "pass"), "__part")
     ordered = blocks.join(targets, "__source").select("*", repeats) \
-        .withColumn("before", _total_before("block_tokens", shuffled)) \
-        .filter(whole | (F.col("before") < F.col("target"))).select("__source", "__part", "pass", "before", "target", "weight")
+        .withColumn("__before", _total_before("block_tokens", shuffled)) \
+        .filter(whole | (F.col("__before") < F.col("__target"))).select("__source", "__part", "pass", "__before", "__target", "weight")
     within = Window.partitionBy("__source", "__part", "pass").orderBy(F.xxhash64("__mark", "pass"), key)
     placed = rows.join(ordered, ["__source", "__part"]) \
-        .withColumn("place", (F.col("before") + _total_before("tokens", within)) / F.col("target")) \
+        .withColumn("place", (F.col("__before") + _total_before("tokens", within)) / F.col("__target")) \
         .filter(whole | (F.col("place") < 1 - 1e-9))
     return placed.withColumn("stretch", F.floor(F.col("place") * stretches)) \
         .select(*[c for c in docs.columns if c not in added], *added)

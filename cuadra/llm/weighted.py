@@ -6,9 +6,11 @@ and keeps the term that comes out first at its weight. Two texts keep the same o
 probability equal to their generalised Jaccard similarity: the sum of the smaller weights
 over the sum of the larger ones.
 
-The draws lie in one table of 2^16 rows, sorted by the place they give a term that occurs
-once; a term's hash picks its row. So most terms cost one look-up, and only repeated terms
-need the full formula. Terms that share a place are told apart by further hash bits.
+With r and b for the first gamma and the uniform variable, r * (1 - b) and what r exceeds it by
+are two independent exponential variables, and only the former counts for a term that occurs
+once. It and the second gamma variable lie in tables of 2^16 finished numbers, so most terms cost
+two look-ups. The row for the earliest terms stands for a table of its own, with finer draws, so
+that even among millions of terms the weights decide which comes out first.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cuadra.llm.texts import code_points, mix, shingles, steps, words
+from cuadra.llm.texts import FACTOR, code_points, mix, shingles, steps, words
 from cuadra.session import ship_package
 from cuadra.sources.tables import read_table
 
@@ -36,18 +38,25 @@ TERMS_AT_ONCE = 1 << 15
 class WeightedSampler:
     def __init__(self, samples: int = SAMPLES, seed: int = 7):
         rng = np.random.default_rng(seed)
-        self.r, c, self.beta = rng.gamma(2, 1, ROWS), rng.gamma(2, 1, ROWS), rng.random(ROWS)
-        self.ln_c = np.log(c)
-        place = self.ln_a(np.arange(ROWS), np.zeros(ROWS))[0]
-        self.places = np.sort(place)
-        self.once = (np.argsort(np.argsort(place)).astype(np.uint32) << np.uint32(16))
+        # Quantiles in order; those from ROWS on divide the first one once more.
+        quantile = (np.arange(ROWS) + rng.random((2, ROWS))) / ROWS
+        self.early = -np.log(np.concatenate((quantile[0], quantile[1] / ROWS)))
+        self.once = self.fixed(-self.early)
+        self.second = self.fixed(np.log(rng.gamma(2, 1, ROWS)))
         self.factors = rng.integers(0, 1 << 63, samples, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
-    def ln_a(self, rows: np.ndarray, ln_weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where terms of these weights come out, as a logarithm, and the weight steps passed."""
-        r = self.r[rows]
-        step = np.floor(ln_weight / r + self.beta[rows])
-        return self.ln_c[rows] - r * (step - self.beta[rows]) - r, step
+    @staticmethod
+    def fixed(place: np.ndarray) -> np.ndarray:
+        """A place as an integer that leaves the low 16 bits free."""
+        return np.rint(place * (1 << 32)).astype(np.int64) << 10 & ~0xFFFF
+
+    def repeated(self, rows: np.ndarray, draw: np.ndarray, ln_weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For terms of these weights: their place (the logarithm of when they come out) but for
+        the second variable, and the weight steps passed."""
+        early = self.early[rows]
+        r = early - np.log((mix(draw) >> np.uint64(11)) * 2.0 ** -53 + 2.0 ** -54)
+        step = np.floor(ln_weight / r + 1 - early / r)
+        return -early - r * step, step
 
     def signatures(self, terms: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
         """One row of 16-bit samples for each (hashes, counts); neither may be empty."""
@@ -64,19 +73,22 @@ class WeightedSampler:
     def _some(self, terms: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
         hashes, counts = (np.concatenate([t[i] for t in terms]) for i in (0, 1))
         edges = np.cumsum([0] + [len(h) for h, _ in terms[:-1]])
-        low = (hashes & np.uint64(0xFFFF)).astype(np.uint32)
+        low = (hashes & np.uint64(0xFFFF)).view(np.int64)
         often = np.flatnonzero(counts > 1)
         ln_weight = np.log(counts[often])
         out = np.empty((len(terms), len(self.factors)), np.uint16)
         for k, factor in enumerate(self.factors):
-            rows = ((hashes * factor) >> np.uint64(48)).view(np.int64)
-            came = self.once.take(rows) | low
+            draw = hashes * factor
+            rows = (draw >> np.uint64(48)).view(np.int64)
+            finer = np.flatnonzero(rows == 0)
+            rows[finer] = ROWS + (draw[finer] >> np.uint64(16)).view(np.int64) % ROWS
+            second = self.second.take((draw >> np.uint64(32)).view(np.int64) & 0xFFFF)
+            came = self.once.take(rows) + second | low
             if len(often):
-                place, step = self.ln_a(rows[often], ln_weight)
-                rank = np.minimum(np.searchsorted(self.places, place), ROWS - 1).astype(np.uint32)
-                came[often] = rank << np.uint32(16) | (low[often] + step.astype(np.uint32) * np.uint32(40503)) & np.uint32(0xFFFF)
-            first = np.minimum.reduceat(came, edges)
-            out[:, k] = (first * np.uint32(0x9E3779B1)) >> np.uint32(16)
+                place, step = self.repeated(rows[often], draw[often], ln_weight)
+                came[often] = self.fixed(place) + second[often] | (low[often] + step.astype(np.int64) * 40503) & 0xFFFF
+            chosen = np.minimum.reduceat(came, edges).view(np.uint64)
+            out[:, k] = (chosen * np.uint64(FACTOR)) >> np.uint64(48)
         return out
 
     def __call__(self, texts: list[str]) -> np.ndarray:
@@ -130,7 +142,7 @@ def compare_neighbours(docs: DataFrame, key: str = "doc_id", text: str = "text")
     """
     ship_package(docs.sparkSession)
     ordered = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text")) \
-        .repartitionByRange("key", "text").sortWithinPartitions("key", "text")
+        .repartitionByRange("key").sortWithinPartitions("key", "text")
     key_field = ordered.schema["key"]
     schema = T.StructType([key_field, *FIELDS, T.StructField("part", T.LongType()), T.StructField("border", T.StringType())])
     names, types = schema.names, [f.dataType for f in FIELDS]
@@ -161,10 +173,13 @@ def compare_neighbours(docs: DataFrame, key: str = "doc_id", text: str = "text")
 
     # Written once: a second run could cut the ranges elsewhere.
     found = ordered.mapInArrow(run, schema).checkpoint()
-    in_order = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    following = F.coalesce(F.lead("border").over(Window.orderBy("part")), F.first("border").over(in_order))
-    borders = found.filter("part is not null").select("key", "part", "border", following.alias("following")) \
-        .filter("part % 2 = 1").select("key", "border", "following")
+    ranges = found.filter("part is not null").select("key", "border", F.expr("part div 2").alias("range"), (F.col("part") % 2 == 0).alias("begins"))
+    firsts = ranges.filter("begins").select(F.col("range").alias("next"), F.col("border").alias("following"))
+    # Only the numbers of the ranges are put in order; their texts are joined to them.
+    numbers = firsts.select(F.col("next").alias("range"))
+    after = F.coalesce(F.lead("range").over(Window.orderBy("range")), F.lit(numbers.agg(F.min("range")).first()[0]))
+    borders = ranges.filter("NOT begins").join(numbers.select("range", after.alias("next")), "range") \
+        .join(firsts, "next").select("key", "border", "following")
 
     def finish(batches):
         sample = WeightedSampler()

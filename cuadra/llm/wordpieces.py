@@ -27,8 +27,8 @@ from cuadra.sources.tables import read_table
 # model's own: field 3 with an empty map (2) and its three switches (3 to 5) off.
 UNCHANGED = b"\x1a\x08\x12\x00\x18\x00\x20\x00\x28\x00"
 WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
-# Characters of distinct words that a worker keeps encoded.
-REMEMBERED_CHARS = 1 << 24
+# Distinct words that a task keeps encoded; each takes some 200 bytes.
+REMEMBERED_WORDS = 1 << 18
 WORDS_PER_CALL = 1_000
 
 
@@ -42,16 +42,13 @@ class PieceEncoder:
         # No piece spans the start of a word in most models; then words can be encoded one
         # by one, and each distinct word once.
         self.by_word = not any(re.search(f"[^{MARK}]{MARK}", n) for n in names)
-        self.known: dict[str, bytes] = {}
-        self.known_chars = 0
 
-    def ids(self, texts: list[str]) -> list[np.ndarray]:
-        """Ids of normalised texts."""
+    def ids(self, texts: list[str], known: dict[str, bytes]) -> list[np.ndarray]:
+        """Ids of normalised texts; ``known`` keeps those of words met before."""
         words = [WORD.findall(t) if self.by_word else [t] for t in texts]
-        if self.known_chars > REMEMBERED_CHARS:
-            self.known, self.known_chars = {}, 0
-        new = list(set(chain.from_iterable(words)) - self.known.keys())
-        self.known_chars += sum(map(len, new))
+        if len(known) > REMEMBERED_WORDS:
+            known.clear()
+        new = list(set(chain.from_iterable(words)) - known.keys())
         # Words between marks stay apart in a longer text, which costs fewer calls. Marks alone
         # would join those of the next word.
         marked = [w for w in new if self.by_word and w[0] == MARK != w[-1]]
@@ -62,11 +59,11 @@ class PieceEncoder:
             place = np.cumsum(self.sizes[found])
             if place[-1] == last[-1]:
                 cut = np.searchsorted(place, last) + 1
-                self.known.update((w, found[a:b].tobytes()) for w, a, b in zip(some, [0, *cut.tolist()], cut.tolist()))
-        rest = [w for w in new if w not in self.known]
-        self.known.update((w, np.array(found, np.int32).tobytes())
-                          for w, found in zip(rest, self.encoder.encode(rest, num_threads=1) if rest else []))
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, w)), np.int32) for w in words]
+                known.update((w, found[a:b].tobytes()) for w, a, b in zip(some, [0, *cut.tolist()], cut.tolist()))
+        rest = [w for w in new if w not in known]
+        known.update((w, np.array(found, np.int32).tobytes())
+                     for w, found in zip(rest, self.encoder.encode(rest, num_threads=1) if rest else []))
+        return [np.frombuffer(b"".join(map(known.__getitem__, w)), np.int32) for w in words]
 
     def spans(self, ids: np.ndarray, normalized) -> tuple[np.ndarray, np.ndarray]:
         """First and last source byte (exclusive) of every piece."""
@@ -103,11 +100,11 @@ def add_pieces(docs: DataFrame, model_file: str, text: str = "text", keep: list[
         model = f.read()
 
     def prepare():
-        encoder = piece_encoder(model)
+        encoder, known = piece_encoder(model), {}
 
         def encode(texts):
             normal = [encoder.normalize(t) for t in texts]
-            ids = encoder.ids([n.data.decode() for n in normal])
+            ids = encoder.ids([n.data.decode() for n in normal], known)
             spans = [encoder.spans(i, n) if len(i) else (i, i) for i, n in zip(ids, normal)]
             return [int_lists(ids), int_lists([b for b, _ in spans]), int_lists([e for _, e in spans]),
                     encoder.decoder.decode([i.tolist() for i in ids])]

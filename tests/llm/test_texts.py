@@ -168,6 +168,18 @@ def test_fingerprints_estimate_weighted_jaccard():
         assert (a == b).mean() == pytest.approx(jaccard(base, other), abs=0.06)
 
 
+@pytest.mark.parametrize("n", [1_000, 100_000, 1_000_000])
+def test_weights_count_in_texts_of_any_length(n):
+    rng = np.random.default_rng(4)
+    own, others = (rng.integers(0, 1 << 63, n, dtype=np.uint64) for _ in range(2))
+    once, heavy = np.ones(n), (np.append(own, np.uint64(99)), np.append(np.ones(n), n))
+    half_twice = (own, 1.0 + (np.arange(n) < n // 2))
+    sample = weighted.WeightedSampler(1_024)
+    for a, b, true in ((heavy, (np.append(others, np.uint64(99)), heavy[1]), 1 / 3), (half_twice, (own, once), 2 / 3)):
+        signatures = sample.signatures([a, b])
+        assert weighted.likeness(signatures[:1], signatures[1:])[0] == pytest.approx(true, abs=0.06)
+
+
 def test_neighbours_are_compared_in_key_order(spark, odd_docs, no_docs):
     texts = [t or "" for t in ODD]
     docs = spark.createDataFrame(list(enumerate(ODD)), "doc_id long, text string").repartition(5)
