@@ -4,8 +4,8 @@ Texts are cut into chunks wherever a hash of two neighbouring words hits a fixed
 equal passages fall into equal chunks wherever they stand. A chunk runs on past the next cut by
 one word less than the longest phrase; a phrase belongs to the chunk in which it starts, so
 overlaps count once. The distinct chunks form a dictionary with frequencies, and phrases are
-counted inside its entries only, weighted, one length after another: a phrase can only be as
-frequent as the two phrases that it consists of but for its last or first word.
+counted inside its entries only, weighted, short ones first: a phrase can only be as frequent as the
+words and pairs of words in it.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ LONGEST = 4
 LEAST_COUNT = 30
 BEST = 2_000
 # A chunk starts at about every so many words, and at the latest after LONGEST_CHUNK.
-CHUNK_WORDS = 16
+CHUNK_WORDS = 32
 LONGEST_CHUNK = 256
 # Words counted together in one task.
 STEP_WORDS = 1 << 21
@@ -129,36 +129,43 @@ def _gathered(batches, size: int = STEP_WORDS * 6):
         yield pa.Table.from_batches(some).combine_chunks()
 
 
-def _tally(group: str, texts: list[bytes], own: np.ndarray, times: np.ndarray, shorter: list[Frequent]) -> tuple[list[bytes], np.ndarray]:
+def _tally(group: str, texts: list[bytes], own: np.ndarray, times: np.ndarray, shorter: list[Frequent],
+           longest: int) -> tuple[list[bytes], np.ndarray]:
     split = [t.split(b" ") for t in texts]
     sizes = np.fromiter(map(len, split), np.int64, len(split))
     words = list(chain.from_iterable(split))
     numbers: defaultdict[bytes, int] = defaultdict(count().__next__)
     number = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
     place = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    left = np.repeat(sizes, sizes) - place
+    left, mine, weight = np.repeat(sizes, sizes) - place, place < np.repeat(own, sizes), np.repeat(times, sizes)
     # ``code`` numbers the phrase that starts at each word, where ``kept``.
     singles = names = list(numbers)
     code, kept = number, np.ones(len(words), bool)
-    for length, frequent in enumerate(shorter, 2):
-        kept &= frequent.holds(group, names)[code]
-        at = np.flatnonzero(kept[:-1] & kept[1:] & (left[:-1] >= length))
-        if not len(at):
-            return [], np.empty(0, np.int64)
-        pairs, back = np.unique(code[at] * len(singles) + number[at + length - 1], return_inverse=True)
-        names = [names[a] + b" " + singles[b] for a, b in zip(*(x.tolist() for x in np.divmod(pairs, len(singles))))]
-        code, kept = np.zeros(len(words), np.int64), np.zeros(len(words), bool)
-        code[at], kept[at] = back, True
-    at = np.flatnonzero(kept & (place < np.repeat(own, sizes)))
-    total = np.zeros(len(names), np.int64)
-    np.add.at(total, code[at], np.repeat(times, sizes)[at])
-    found = np.flatnonzero(total)
-    return [names[i] for i in found.tolist()], total[found]
-
-
-def count_phrases(chunks: DataFrame, shorter: list[Frequent]) -> DataFrame:
-    """(group, phrase, a): occurrences of the phrases with one word more than ``shorter`` has
-    sets, leaving out phrases with a part that is in none of them."""
+    found, totals = [], [np.empty(0, np.int64)]
+    for length in range(1, longest + 1):
+        if length > 1:
+            at = np.flatnonzero(kept[:-1] & kept[1:] & (left[:-1] >= length))
+            if not len(at):
+                break
+            pairs, back = np.unique(code[at] * len(singles) + number[at + length - 1], return_inverse=True)
+            names = [names[a] + b" " + singles[b] for a, b in zip(*(x.tolist() for x in np.divmod(pairs, len(singles))))]
+            code, kept = np.zeros(len(words), np.int64), np.zeros(len(words), bool)
+            code[at], kept[at] = back, True
+        if length <= len(shorter):
+            kept &= shorter[length - 1].holds(group, names)[code]
+        else:
+            at = np.flatnonzero(kept & mine)
+            total = np.zeros(len(names), np.int64)
+            np.add.at(total, code[at], weight[at])
+            some = np.flatnonzero(total)
+            found += [names[i] for i in some.tolist()]
+            totals.append(total[some])
+    return found, np.concatenate(totals)
+
+
+def count_phrases(chunks: DataFrame, shorter: list[Frequent], longest: int) -> DataFrame:
+    """(group, phrase, a): occurrences of the phrases of up to ``longest`` words that have more
+    words than ``shorter`` has sets, leaving out phrases with a part that is in none of them."""
 
     def run(batches):
         for table in _gathered(batches):
@@ -166,7 +173,7 @@ def count_phrases(chunks: DataFrame, shorter: list[Frequent]) -> DataFrame:
             which = groups.indices.to_numpy()
             for number, group in enumerate(groups.dictionary.to_pylist()):
                 part = table.take(pa.array(np.flatnonzero(which == number)))
-                phrases, total = _tally(group, part["chunk"].to_pylist(), part["own"].to_numpy(), part["times"].to_numpy(), shorter)
+                phrases, total = _tally(group, part["chunk"].to_pylist(), part["own"].to_numpy(), part["times"].to_numpy(), shorter, longest)
                 yield pa.RecordBatch.from_arrays([pa.array([group] * len(phrases), pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()),
                                                   pa.array(total)], names=["group", "phrase", "a"])
 
@@ -192,8 +199,10 @@ def phrases(docs: DataFrame, group: str = "lang", text: str = "text", least: int
     chunks = parse(source, "group", longest=longest).checkpoint()
     words = chunks.groupBy("group").agg(F.sum(F.col("own") * F.col("times")).alias("n"))
     counts, shorter = None, []
-    for size in range(1, longest + 1):
-        found = count_phrases(chunks, shorter).filter(F.col("a") >= least).checkpoint()
+    # Few phrases are left once both words and pairs of words must be frequent, so all longer
+    # ones are counted in one pass.
+    for size in sorted({1, min(2, longest), longest}):
+        found = count_phrases(chunks, shorter, size).filter(F.col("a") >= least).checkpoint()
         if size < longest:
             shorter.append(Frequent(found))
         counts = found if counts is None else counts.union(found)
