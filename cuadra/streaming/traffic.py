@@ -1,82 +1,112 @@
-"""Request counts of a service as event-time windows over its access log stream.
+"""Traffic of a service as small summaries per minute, kept up to date by its request stream.
 
-Each request is counted in its one-minute window; the watermark trails the newest
-request time by the allowed lateness, so a minute's state is dropped once no more of
-its requests are accepted (a request later than that is not counted). The daily
-figures (requests, busiest minute, minutes with traffic) are a rollup of the minute
-counts, at most 1,440 rows per day, so no second stateful operator is needed.
+Every batch of the stream stores one summary for each minute it has requests of: their number
+and a sketch of the addresses they came from. Numbers add up and sketches merge, so a request
+that comes late, by seconds or by weeks, simply adds a further summary to its minute. Nothing
+is dropped, no minute has to be kept in memory, and any span of time is answered from the
+summaries without the request log.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cuadra.functions.aggs import n_rows
-from cuadra.operators.latest import pick_per_key
+from cuadra.plans.traffic import bare_address
 from cuadra.session import work_dir
 from cuadra.sources.tables import Tables
 from cuadra.streaming.feed import run_in_batches
 
-REQUEST_LATENESS = "10 minutes"
+# Requests that arrive so much later than newer ones are reported as late.
+LATE_AFTER = "10 minutes"
+# 2^14 registers: a standard error of 0.8 %. Sketches of few addresses take a few bytes each.
+SKETCH_BITS = 14
 
 
-def minute_counts_stream(requests: DataFrame, ts: str, lateness: str = REQUEST_LATENESS) -> DataFrame:
-    """Requests per one-minute window, kept in state until the watermark passes it."""
-    return requests.filter(F.col(ts).isNotNull()).withWatermark(ts, lateness) \
-        .groupBy(F.window(ts, "1 minute").alias("w")).agg(n_rows().alias("requests")) \
-        .select(F.col("w.start").alias("minute"), "requests")
+def minute_summaries(requests: DataFrame, ts: str = "ts", address: str = "address") -> DataFrame:
+    """(minute, requests, visitors): ``visitors`` is a sketch of the distinct addresses.
+    Requests without a time belong to no minute."""
+    return requests.filter(F.col(ts).isNotNull()).groupBy(F.date_trunc("minute", ts).alias("minute")) \
+        .agg(n_rows().alias("requests"), F.hll_sketch_agg(address, SKETCH_BITS).alias("visitors"))
 
 
-def daily_from_minutes(minutes: DataFrame) -> DataFrame:
-    """Per day: requests, the busiest minute (earliest on ties) and its requests, and the
-    number of minutes that saw any request."""
-    busiest = F.min(F.struct((-F.col("requests")).alias("neg"), F.col("minute").alias("minute")))
-    return minutes.groupBy(F.to_date("minute").alias("day")).agg(
-        F.sum("requests").cast("bigint").alias("requests"), busiest.alias("b"),
-        n_rows().alias("busy_minutes")) \
-        .select("day", "requests", F.col("b.minute").alias("peak_minute"),
-                (-F.col("b.neg")).cast("bigint").alias("peak_requests"), "busy_minutes")
+def store_batch(path: str, ts: str = "ts", address: str = "address"):
+    """Batch function of a stream that adds the summaries of each batch to those at ``path``.
 
+    A batch has a folder of its own, so one that is run again replaces what it stored.
+    """
+    def store(batch: DataFrame, number: int) -> None:
+        minute_summaries(batch, ts, address).write.mode("overwrite").parquet(f"{path}/batch={number}")
+    return store
 
-def maintain_traffic(spark: SparkSession, requests: DataFrame, ts: str, arrival: str, root: str,
-                     batches: int, lateness: str = REQUEST_LATENESS) -> DataFrame:
-    """Replay ``requests`` in ``arrival`` order as a stream of minute counts; daily rollup.
 
-    The stream runs in update mode: every batch stores the minute counts it changed,
-    under its batch id (a replayed batch overwrites its own folder), so minutes still
-    open at the end are reported too; the newest count of each minute is the current one.
-    """
-    changes = f"{root}/minutes"
+def stored_minutes(summaries: DataFrame) -> DataFrame:
+    """One summary for each minute, with the number of its requests that came late."""
+    newest = summaries.groupBy("batch").agg(F.max("minute").alias("newest"))
+    earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
+    seen = newest.select("batch", F.max("newest").over(earlier).alias("seen"))
+    late = F.col("minute") < F.col("seen") - F.expr(f"INTERVAL {LATE_AFTER}")
+    return summaries.join(F.broadcast(seen), "batch").groupBy("minute").agg(
+        F.sum("requests").alias("requests"), F.hll_union_agg("visitors").alias("visitors"),
+        F.sum(F.when(late, F.col("requests")).otherwise(0)).alias("late_requests"))
 
-    def keep(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite") \
-            .parquet(f"{changes}/batch={batch_id}")
+
+def maintain_traffic(spark: SparkSession, requests: DataFrame, arrival: str, root: str, batches: int) -> DataFrame:
+    """Run ``requests`` (ts, address) as a stream in ``arrival`` order; the stored minutes."""
+    path = f"{root}/minutes"
 
     def start(stream: DataFrame, checkpoint: str):
-        return (minute_counts_stream(stream, ts, lateness).writeStream.outputMode("update")
-                .foreachBatch(keep).option("checkpointLocation", checkpoint)
-                .trigger(availableNow=True).start())
+        return stream.writeStream.foreachBatch(store_batch(path)).option("checkpointLocation", checkpoint) \
+            .trigger(availableNow=True).start()
 
     run_in_batches(spark, requests, arrival, batches, root, start)
-    minutes = pick_per_key(spark.read.parquet(changes), ["minute"], ["batch"])
-    return daily_from_minutes(minutes.select("minute", "requests"))
+    schema = "minute timestamp, requests long, visitors binary, batch int"
+    return stored_minutes(spark.read.schema(schema).parquet(path))
 
 
-def traffic_stream(spark: SparkSession, data_dir: str, batches: int = 4,
-                   lateness: str = REQUEST_LATENESS) -> DataFrame:
-    """Daily request figures of the document service, maintained as a stream.
+def daily_from_minutes(minutes: DataFrame) -> DataFrame:
+    """Per day: requests, the busiest minute (the earliest on ties) and its requests, the
+    minutes with traffic, and the late requests."""
+    busiest = F.min(F.struct((-F.col("requests")).alias("neg"), F.col("minute").alias("minute")))
+    return minutes.groupBy(F.to_date("minute").alias("day")).agg(
+        F.sum("requests").alias("requests"), busiest.alias("b"), n_rows().alias("busy_minutes"), F.sum("late_requests").alias("late_requests")) \
+        .select("day", "requests", F.col("b.minute").alias("peak_minute"), (-F.col("b.neg")).alias("peak_requests"), "busy_minutes", "late_requests")
 
-    The event log stands in for the request log; events arrive in event-time order.
+
+def visitors_by_span(minutes: DataFrame) -> DataFrame:
+    """Requests and distinct visitors from ``first_day`` to ``last_day``, for every two days
+    with traffic.
+
+    Minutes are merged into days first. A span then adds one day to the span before it, so
+    the work grows with the number of spans and not with their length.
     """
-    ev = Tables(spark, data_dir).events.select(F.col("ts").cast("timestamp").alias("ts"))
-    return maintain_traffic(spark, ev, "ts", "ts", work_dir(spark, "traffic_stream"), batches, lateness)
+    days = minutes.groupBy(F.to_date("minute").alias("last_day")).agg(F.sum("requests").alias("n"), F.hll_union_agg("visitors").alias("sketch")).checkpoint()
+    first = days.agg(F.min("last_day")).scalar()
+    spans = days.select("*", F.explode(F.sequence(first, "last_day")).alias("first_day")) \
+        .join(days.select(F.col("last_day").alias("first_day")), "first_day", "left_semi")
+    so_far = Window.partitionBy("first_day").orderBy("last_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return spans.select("first_day", "last_day", F.sum("n").over(so_far).alias("requests"),
+                        F.hll_sketch_estimate(F.hll_union_agg("sketch").over(so_far)).cast("double").alias("visitors"))
+
+
+def _log_minutes(spark: SparkSession, data_dir: str, job: str, batches: int) -> DataFrame:
+    log = Tables(spark, data_dir).request_log.select("request_id", "ts", bare_address(F.col("client")).alias("address"))
+    return maintain_traffic(spark, log, "request_id", work_dir(spark, job), batches)
+
+
+def traffic_stream(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
+    """Daily request figures of the document service, maintained by its request stream."""
+    return daily_from_minutes(_log_minutes(spark, data_dir, "traffic_stream", batches))
 
 
-# Requests placed by their time; a request without a time is not counted.
 TRAFFIC_STREAM_SQL = """
-WITH m AS (SELECT date_trunc('minute', ts) AS minute, count(*) AS n FROM events
-           WHERE ts IS NOT NULL GROUP BY 1)
+WITH m AS (SELECT date_trunc('minute', ts) AS minute, count(*) AS n FROM request_log GROUP BY 1)
 SELECT CAST(minute AS DATE) AS day, sum(n) AS requests, arg_min(minute, (-n, minute)) AS peak_minute,
-       max(n) AS peak_requests, count(*) AS busy_minutes FROM m GROUP BY 1
+       max(n) AS peak_requests, count(*) AS busy_minutes, 0 AS late_requests FROM m GROUP BY 1
 """
+
+
+def distinct_visitors(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
+    """Distinct visitors of the document service for any span of days, from its summaries."""
+    return visitors_by_span(_log_minutes(spark, data_dir, "distinct_visitors", batches))

@@ -177,25 +177,3 @@ def test_invoice_stream_replaces_older_versions(spark):
     assert norm(invoice_periods_stream(spark, data, batches=3)) == want
     assert norm(invoice_periods(spark, data)) == want
     assert any(m is None for m, *_ in want)
-
-
-def test_traffic_stream_drops_requests_behind_the_watermark(spark):
-    from cuadra.streaming.traffic import maintain_traffic
-    day = dt.datetime(2026, 3, 2, 8, 0, 0)
-    at = lambda m, s=0: day + dt.timedelta(minutes=m, seconds=s)
-    # Made up for the test: a request a minute (two in even minutes) for an hour, one
-    # request 45 minutes late, one 15 minutes late but inside an open window, and a
-    # request without a time.
-    rows = [(at(m, 5), at(m, 5)) for m in range(60)] + [(at(m, 30), at(m, 30)) for m in range(0, 60, 2)]
-    too_late, in_time = (at(5, 40), at(50, 1)), (at(45, 50), at(50, 2))
-    rows += [too_late, in_time, (None, at(51))]
-    df = spark.createDataFrame(rows, "ts timestamp, arrival timestamp")
-    got = maintain_traffic(spark, df, "ts", "arrival", tempfile.mkdtemp(prefix="traffic-"), batches=3)
-    counted = [r for r in rows if r[0] is not None and r is not too_late]
-    per_minute = {}
-    for ts, _ in counted:
-        m = ts.replace(second=0)
-        per_minute[m] = per_minute.get(m, 0) + 1
-    peak = min(per_minute.items(), key=lambda kv: (-kv[1], kv[0]))
-    want = [(day.date(), len(counted), peak[0], peak[1], len(per_minute))]
-    assert [tuple(r) for r in got.collect()] == want
