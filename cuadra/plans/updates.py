@@ -24,9 +24,16 @@ COPY_COLUMNS = ["origen", "pid", "linea", "sku", "facturado", "qty", "totaliza_v
 
 
 def _exact_number(text: Column) -> Column:
-    """Digits with an optional sign and '.', as a decimal with 5 places; other text is 0."""
+    """Digits with an optional sign and '.', as a decimal with 7 places; other text is 0."""
     plain = F.trim(text).rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z")
-    return F.coalesce(F.when(plain, F.trim(text).try_cast("decimal(18,5)")), F.lit(0).cast("decimal(18,5)"))
+    return F.coalesce(F.when(plain, F.trim(text).try_cast("decimal(21,7)")), F.lit(0).cast("decimal(21,7)"))
+
+
+def _exact_product(units: Column, price: Column) -> Column:
+    """``units * price`` with all 14 places: in two parts, as the whole would be too wide for
+    a decimal and lose places."""
+    whole = F.floor(price).cast("decimal(15,0)")
+    return (units * whole).cast("decimal(24,7)") + (units * (price - whole).cast("decimal(8,7)")).cast("decimal(31,14)")
 
 
 def lookback_upsert(spark: SparkSession, data_dir: str, days: int = LOOKBACK_DAYS, target: str | None = None) -> DataFrame:
@@ -50,7 +57,7 @@ def lookback_upsert(spark: SparkSession, data_dir: str, days: int = LOOKBACK_DAY
     backup = f"{root}/replaced_{dt.date.today():%Y%m%d}"
     copy.join(changed, document, "left_semi").write.parquet(backup)
     units = _exact_number(F.col("entrega")) + _exact_number(F.col("picking"))
-    amount = F.round(units * _exact_number(F.col("pu")), 2)
+    amount = F.round(_exact_product(units, _exact_number(F.col("pu"))), 2)
     signed = F.when(F.col("sign") > 0, amount).when(F.col("sign") < 0, -amount).otherwise(F.lit(0))
     lines = t.order_lines.join(changed, ["doc_kind", "pid"]).select(
         "origen", "pid", "linea", "sku", "facturado", F.round(units, 4).cast("decimal(18,4)").alias("qty"),
@@ -78,11 +85,11 @@ c AS (SELECT doc_kind, pid, CAST(dt_out AS DATE) AS facturado,
       FROM d WHERE doc_kind IN ('PEDIDO', 'NC', 'ANEXO')
         AND updated_at > (SELECT max(updated_at) - INTERVAL 300 DAY FROM order_docs)),
 n AS (SELECT l.*, CASE WHEN regexp_full_match(trim(entrega), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)')
-                       THEN CAST(trim(entrega) AS DECIMAL(18,5)) ELSE 0 END
+                       THEN CAST(trim(entrega) AS DECIMAL(18,7)) ELSE 0 END
                 + CASE WHEN regexp_full_match(trim(picking), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)')
-                       THEN CAST(trim(picking) AS DECIMAL(18,5)) ELSE 0 END AS units,
+                       THEN CAST(trim(picking) AS DECIMAL(18,7)) ELSE 0 END AS units,
              CASE WHEN regexp_full_match(trim(pu), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)')
-                  THEN CAST(trim(pu) AS DECIMAL(18,5)) ELSE 0 END AS price FROM order_lines l)
+                  THEN CAST(trim(pu) AS DECIMAL(18,7)) ELSE 0 END AS price FROM order_lines l)
 SELECT origen, pid, linea, sku, facturado, qty, totaliza_vta FROM sales_mirror m
 WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.origen = m.origen AND c.pid = m.pid)
 UNION ALL

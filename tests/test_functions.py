@@ -52,3 +52,16 @@ def test_addresses_are_classed_by_number(spark):
              "fe80::1": ("fe80::1", "internal_ipv6"), "8.8.8.8": ("8.8.8.8", "public")}
     df = spark.createDataFrame([(k,) for k in known], "endpoint string").withColumn("a", bare_address(F.col("endpoint")))
     assert {r[0]: (r[1], r[2]) for r in df.select("endpoint", "a", address_class(F.col("a"))).collect()} == known
+
+
+def test_amounts_are_exact_before_they_are_rounded(spark):
+    from decimal import ROUND_HALF_UP, Decimal
+    from cuadra.functions.numbers import is_plain_number
+    from cuadra.plans.updates import _exact_number, _exact_product
+    pairs = [("0.000006", "2500"), ("12345678901234", "0.01"), ("-1.0000049", "1000"), ("3", "-0.0050000"), ("0.0000001", "0.0000001"), ("999999.9999999", "99999999.9999999")]
+    found = spark.createDataFrame(pairs, "a string, b string").select(
+        "a", "b", F.round(_exact_product(_exact_number(F.col("a")), _exact_number(F.col("b"))), 2).alias("v")).collect()
+    for r in found:
+        assert r.v == (Decimal(r.a) * Decimal(r.b)).quantize(Decimal("0.01"), ROUND_HALF_UP)
+    texts = spark.createDataFrame([("12",), (" 12 ",), ("12\n",), ("1.2",), ("",), (None,)], "t string")
+    assert [r[0] for r in texts.select(is_plain_number(F.col("t"))).collect()] == [True, True, False, False, False, False]
