@@ -7,6 +7,8 @@ the window and session streams, which bounds the history any batch needs to see.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -187,75 +189,77 @@ NOTICE_SCHEMA = T.StructType([
     T.StructField("host", T.StringType()), T.StructField("metric", T.StringType()),
     T.StructField("ts", T.TimestampType()), T.StructField("kind", T.StringType()),
     T.StructField("value", T.DoubleType())])
-COOLDOWN_STATE = T.StructType([T.StructField("active", T.BooleanType()),
-                               T.StructField("last_alert", T.LongType()),
-                               T.StructField("seen_ts", T.ArrayType(T.LongType())),
-                               T.StructField("seen_at", T.ArrayType(T.LongType()))])
-
-
-def _as_us(s: pd.Series) -> pd.Series:
-    return s.astype("datetime64[us]").astype("int64")
-
-
-def _cooldown_step(key, pdfs, state: GroupState):
-    host, metric = key
-    if state.exists:
-        active, last, seen_ts, seen_at = state.get
-    else:
-        active, last, seen_ts, seen_at = False, None, None, None
-    seen_ts, seen_at = list(seen_ts or []), list(seen_at or [])
-    frames = [p for p in pdfs]
-    rows = pd.concat(frames) if frames else None
-    if rows is None or rows.empty:
-        return
-    rows = rows.sort_values(["received_at", "ts"], kind="mergesort")
-    rows = rows.assign(ts_us=_as_us(rows["ts"]), at_us=_as_us(rows["received_at"]))
-    # A repeated sample time is judged at its first arrival only: earlier in this batch
-    # (rows are in arrival order) or in an earlier batch (remembered in the state).
-    rows = rows.drop_duplicates(subset="ts_us", keep="first")
-    rows = rows[~rows["ts_us"].isin(set(seen_ts))]
-    notices, active, last = step_series(rows, bool(active), last, ALERT_LIMITS[metric],
-                                        COOLDOWN_HOURS * 3_600_000_000)
-    # Sample times are remembered until the watermark passes their first arrival.
-    horizon_start = state.getCurrentWatermarkMs() * 1000
-    remembered = [(t, a) for t, a in zip(seen_ts, seen_at) if a >= horizon_start]
-    remembered += [(int(t), int(a)) for t, a in zip(rows["ts_us"], rows["at_us"]) if a >= horizon_start]
-    state.update((active, last, [t for t, _ in remembered], [a for _, a in remembered]))
-    if notices:
-        yield pd.DataFrame({"host": host, "metric": metric,
-                            "ts": pd.to_datetime([n[0] for n in notices], unit="us"),
-                            "kind": [n[1] for n in notices], "value": [n[2] for n in notices]})
-
-
-def cooldown_stream(stream: DataFrame, dedup_horizon: str = "1 day") -> DataFrame:
-    """Per-series cooldown state over the sample stream, in arrival order.
-
-    A sample repeated (same host, metric, ts) within ``dedup_horizon`` of its first
-    arrival is ignored; the first arrival is the one judged, also when both copies come
-    in one batch. The state (active flag, time of the last alert sent, sample times seen
-    within the horizon) lives in the checkpoint, so it survives a stop and restart.
+# A judged batch holds its notices and, as rows of this kind, how it left each series: the time
+# of the last alert sent (null when quiet).
+SERIES_STATE = "state"
+SEEN = "host string, metric string, ts timestamp"
+
+
+def _judge(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Notices and last states of series whose samples come one series after the other, each in
+    order of arrival; a series may go on through many frames."""
+    now, last = None, None
+
+    def notices(found) -> pd.DataFrame:
+        return pd.DataFrame({"host": now[0], "metric": now[1], "ts": pd.to_datetime([f[0] for f in found], unit="us"),
+                             "kind": [f[1] for f in found], "value": [f[2] for f in found]})
+
+    for frame in rows:
+        frame["ts_us"] = frame["ts"].astype("datetime64[us]").astype("int64")
+        for series, part in frame.groupby(["host", "metric"], sort=False):
+            if series != now:
+                if now:
+                    yield notices([(last, SERIES_STATE, None)])
+                before = part["last_alert"].iloc[0]
+                now, last = series, None if pd.isna(before) else before.value // (1000 if before.unit == "ns" else 1)
+            found, _, last = step_series(part, last is not None, last, ALERT_LIMITS[series[1]], COOLDOWN_HOURS * 3_600_000_000)
+            if found:
+                yield notices(found)
+    if now:
+        yield notices([(last, SERIES_STATE, None)])
+
+
+def judge_batch(root: str):
+    """Batch function of the sample stream: sends the notices of a batch to ``root``/judged.
+
+    The first arrival of each sample time counts, however much later it is repeated: sample
+    times are kept by day, and a batch looks up those of its own days only. Samples are sorted
+    by series and arrival and read piece by piece, so a series of any size needs little memory.
+    What a batch writes has its number, and it reads earlier numbers only, so running one again
+    changes nothing.
     """
-    limited = stream.filter(F.col("metric").isin(list(ALERT_LIMITS)))
-    return limited.withWatermark("received_at", dedup_horizon) \
-        .select("host", "metric", "ts", "value", "received_at") \
-        .groupBy("host", "metric").applyInPandasWithState(
-            _cooldown_step, NOTICE_SCHEMA, COOLDOWN_STATE, "append", GroupStateTimeout.NoTimeout)
+    def judge(batch: DataFrame, number: int) -> None:
+        spark = batch.sparkSession
+        ship_package(spark)
+        earlier = lambda name: spark.read.parquet(f"{root}/{name}").filter(F.col("batch") < number)
+        first = pick_per_key(batch.filter(F.col("metric").isin(list(ALERT_LIMITS))).select("host", "metric", "ts", "value", "received_at"),
+                             ["host", "metric", "ts"], ["received_at"], largest=False).withColumn("day", F.to_date("ts"))
+        days = [r.day for r in first.select("day").distinct().collect()]
+        known = earlier("seen").filter(F.col("day").isin(days))
+        fresh = first.join(known, ["host", "metric", "ts"], "left_anti")
+        states = earlier("judged").filter(F.col("kind") == SERIES_STATE)
+        states = pick_per_key(states.select("host", "metric", F.col("ts").alias("last_alert"), "batch"), ["host", "metric"], ["batch"])
+        fresh.join(states.drop("batch"), ["host", "metric"], "left").select("host", "metric", "ts", "value", "last_alert", "received_at") \
+            .repartition("host", "metric").sortWithinPartitions("host", "metric", "received_at", "ts") \
+            .mapInPandas(_judge, NOTICE_SCHEMA).write.mode("overwrite").parquet(f"{root}/judged/batch={number}")
+        fresh.select("host", "metric", "ts", "day").write.mode("overwrite").partitionBy("day").parquet(f"{root}/seen/batch={number}")
+    return judge
 
 
 def stream_cooldown(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
-    """The six-hour alert cooldown kept as per-series stream state; returns the notices."""
-    ship_package(spark)
+    """The six-hour alert cooldown kept as per-series state over the sample stream; returns the
+    notices."""
     s = Tables(spark, data_dir).probe_samples
     root = work_dir(spark, "stream_cooldown")
-    sink = f"{root}/notices"
+    spark.createDataFrame([], NOTICE_SCHEMA).write.parquet(f"{root}/judged/batch=-1")
+    spark.createDataFrame([], SEEN).write.parquet(f"{root}/seen/batch=-1/day=1970-01-01")
 
     def start(stream: DataFrame, checkpoint: str):
-        return (cooldown_stream(stream).writeStream.format("parquet").outputMode("append")
-                .option("path", sink).option("checkpointLocation", checkpoint)
-                .trigger(availableNow=True).start())
+        return stream.writeStream.foreachBatch(judge_batch(root)).option("checkpointLocation", checkpoint) \
+            .trigger(availableNow=True).start()
 
     run_in_batches(spark, s, "received_at", batches, root, start)
-    return spark.read.schema(NOTICE_SCHEMA).parquet(sink)
+    return spark.read.schema(NOTICE_SCHEMA).parquet(f"{root}/judged").filter(F.col("kind") != SERIES_STATE).drop("batch")
 
 
 # ---------------------------------------------------------------------------
@@ -265,29 +269,35 @@ HEARTBEAT_SILENCE_HOURS = 26
 ALARM_SCHEMA = T.StructType([
     T.StructField("host", T.StringType()), T.StructField("last_seen", T.TimestampType()),
     T.StructField("alarm_at", T.TimestampType()), T.StructField("recovered_at", T.TimestampType())])
-BEAT_STATE = T.StructType([T.StructField("last", T.LongType())])
+BEAT_STATE = T.StructType([T.StructField("beats", T.ArrayType(T.LongType()))])
+# How late a sample may arrive and still be in time for the heartbeat alarm.
+HEARTBEAT_LATENESS = "6 hours"
 
 
 def _heartbeat_step(key, pdfs, state: GroupState):
+    """Keeps the beats that a late one could still fall between, and the one before them.
+
+    Once the watermark has passed a beat, nothing can come before it any more, and the gap
+    that it ends is settled. The last beat settles when its silence is over without another.
+    """
     (host,) = key
-    silence = HEARTBEAT_SILENCE_HOURS * 3_600_000_000
-    out = []
-    if state.hasTimedOut:
-        last = state.get[0]
-        out.append((last, last + silence, None))
-        state.update((last,))  # keep the last beat: a later one closes the alarm
-    else:
-        last = state.get[0] if state.exists else None
-        beats = sorted(set(int(t) for p in pdfs for t in p["ts"].astype("datetime64[us]").astype("int64")))
-        for b in beats:
-            if last is not None and b <= last:
-                continue
-            if last is not None and b - last > silence:
-                out.append((last, last + silence, b))
-            last = b
-        if last is not None:
-            state.update((last,))
-            state.setTimeoutTimestamp(last // 1000 + silence // 1000)
+    silence, out = HEARTBEAT_SILENCE_HOURS * 3_600_000_000, []
+    beats = set(state.get[0]) if state.exists else set()
+    for frame in [] if state.hasTimedOut else pdfs:
+        beats.update(frame["ts"].astype("datetime64[us]").astype("int64").tolist())
+    beats, settled = sorted(beats), state.getCurrentWatermarkMs() * 1000
+    while len(beats) > 1 and beats[1] <= settled:
+        if beats[1] - beats[0] > silence:
+            out.append((beats[0], beats[0] + silence, beats[1]))
+        beats.pop(0)
+    if beats:
+        state.update((beats,))
+        due = beats[0] + silence if len(beats) == 1 or beats[1] - beats[0] > silence else beats[1]
+        if due <= settled:      # silent for too long, and no late beat can change that
+            out.append((beats[0], due, None))
+            due = beats[1] if len(beats) > 1 else None
+        if due is not None:
+            state.setTimeoutTimestamp(max(due, settled) // 1000 + 1)
     if out:
         conv = lambda v: pd.NaT if v is None else pd.Timestamp(v, unit="us")
         yield pd.DataFrame({"host": [host] * len(out),
@@ -295,26 +305,27 @@ def _heartbeat_step(key, pdfs, state: GroupState):
                             "recovered_at": pd.Series([conv(o[2]) for o in out], dtype="datetime64[us]")})
 
 
-def heartbeat_stream(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
+def heartbeat_stream(spark: SparkSession, data_dir: str, batches: int = 4, lateness: str = HEARTBEAT_LATENESS) -> DataFrame:
     """Heartbeat silence alarms raised by event-time timeouts on per-host state.
 
-    The watermark follows every sample (not only heartbeats), so a host that stops
-    beating times out as the rest of the stream moves on. An open alarm (no recovery
-    yet) is replaced by the closed one when the host beats again.
+    Samples come in order of arrival. The watermark follows every sample (not only
+    heartbeats) at a distance of ``lateness``, so a host that stops beating times out as the
+    rest of the stream moves on, and a beat that is merely late raises no alarm. An open alarm
+    (no recovery yet) is replaced by the closed one when the host beats again.
     """
     ship_package(spark)
-    s = Tables(spark, data_dir).probe_samples.select("host", "metric", "ts")
+    s = Tables(spark, data_dir).probe_samples.select("host", "metric", "ts", "received_at")
     root = work_dir(spark, "heartbeat_stream")
     sink = f"{root}/alarms"
 
     def start(stream: DataFrame, checkpoint: str):
-        beats = stream.withWatermark("ts", "0 seconds").filter(F.col("metric") == "heartbeat") \
+        beats = stream.withWatermark("ts", lateness).filter(F.col("metric") == "heartbeat") \
             .select("host", "ts").groupBy("host").applyInPandasWithState(
                 _heartbeat_step, ALARM_SCHEMA, BEAT_STATE, "append", GroupStateTimeout.EventTimeTimeout)
         return (beats.writeStream.format("parquet").outputMode("append").option("path", sink)
                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
-    run_in_batches(spark, s, "ts", batches, root, start)
+    run_in_batches(spark, s, "received_at", batches, root, start)
     alarms = spark.read.schema(ALARM_SCHEMA).parquet(sink)
     return pick_per_key(alarms.withColumn("closed", F.col("recovered_at").isNotNull()),
                         ["host", "last_seen"], ["closed"]).drop("closed")

@@ -177,3 +177,48 @@ def test_invoice_stream_replaces_older_versions(spark):
     assert norm(invoice_periods_stream(spark, data, batches=3)) == want
     assert norm(invoice_periods(spark, data)) == want
     assert any(m is None for m, *_ in want)
+
+
+def _samples(spark, rows, folder):
+    schema = "host string, metric string, value double, ts timestamp, received_at timestamp"
+    spark.createDataFrame(rows, schema).write.parquet(f"{folder}/probe_samples.parquet")
+    return str(folder)
+
+
+def test_a_sample_repeated_days_later_is_not_judged_again(spark, tmp_path):
+    from cuadra.streaming.monitors import stream_cooldown
+    at = lambda hours: T0 + dt.timedelta(hours=hours)
+    # Made up for the test: a breach, its end, and the same breach sent once more after ten days.
+    rows = [("db", "wal_pending_mb", 900.0 if h == 5 else 1.0, at(h), at(h)) for h in range(240)] + [("db", "wal_pending_mb", 900.0, at(5), at(240))]
+    got = [(r.ts, r.kind) for r in stream_cooldown(spark, _samples(spark, rows, tmp_path), batches=5).orderBy("ts").collect()]
+    assert got == [(at(5), "alert"), (at(6), "resolved")]
+
+
+def test_a_batch_of_samples_judged_again_sends_nothing_twice(spark, tmp_path):
+    from cuadra.streaming import monitors
+    spark.createDataFrame([], monitors.NOTICE_SCHEMA).write.parquet(f"{tmp_path}/judged/batch=-1")
+    spark.createDataFrame([], monitors.SEEN).write.parquet(f"{tmp_path}/seen/batch=-1/day=1970-01-01")
+    batch = lambda hour: spark.createDataFrame([("db", "pg_wal_mb", 9_000.0, T0 + dt.timedelta(hours=hour), T0 + dt.timedelta(hours=hour))],
+                                               "host string, metric string, value double, ts timestamp, received_at timestamp")
+    judge = monitors.judge_batch(str(tmp_path))
+    for number, hour in ((0, 0), (1, 3), (1, 3), (2, 7), (2, 7)):
+        judge(batch(hour), number)
+    got = spark.read.parquet(f"{tmp_path}/judged").filter(F.col("kind") == "alert").orderBy("ts").collect()
+    assert [r.ts for r in got] == [T0, T0 + dt.timedelta(hours=7)]
+
+
+def test_a_late_heartbeat_raises_no_alarm(spark, tmp_path):
+    from cuadra.plans.monitoring import heartbeat_missing
+    from cuadra.streaming.monitors import heartbeat_stream
+    at = lambda hours: T0 + dt.timedelta(hours=hours)
+    # Made up for the test: 'late' beats once a day, one beat arriving five hours late; 'gap'
+    # misses two days, 'dead' stops; 'other' keeps the stream going.
+    rows = [("late", "heartbeat", 1.0, at(h), at(h + (4.9 if h == 72 else 0))) for h in range(0, 240, 24)]
+    rows += [("gap", "heartbeat", 1.0, at(h), at(h)) for h in range(0, 240, 12) if not 60 < h < 110]
+    rows += [("dead", "heartbeat", 1.0, at(h), at(h)) for h in range(0, 100, 12)]
+    rows += [("other", "cpu_pct", 1.0, at(h), at(h)) for h in range(240)]
+    folder = _samples(spark, rows, tmp_path)
+    want = sorted(map(tuple, heartbeat_missing(spark, folder).collect()))
+    assert [r[0] for r in want] == ["dead", "gap"]
+    for batches in (1, 9):
+        assert sorted(map(tuple, heartbeat_stream(spark, folder, batches).collect())) == want
