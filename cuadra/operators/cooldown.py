@@ -3,7 +3,7 @@ cooldown has passed since the last alert actually sent; suppressed alerts do not
 the clock, and a healthy sample while alerting sends 'resolved' and clears it.
 
 The state rule is sequential, so it is a plain function over one series' samples in
-order, used by the batch job (per breach episode) and the stream (per series state).
+order, used by the stream. The batch job follows pointers from alert to alert instead.
 """
 
 from __future__ import annotations
@@ -22,18 +22,6 @@ ALERT_LIMITS = {
 }
 
 
-def greedy_alert_times(ts_micros: np.ndarray, cooldown_micros: int) -> np.ndarray:
-    """Indexes of sorted breach times that send an alert: the first, then each first
-    time at least ``cooldown`` after the previous alert sent."""
-    sent = []
-    last = None
-    for i, t in enumerate(ts_micros):
-        if last is None or t - last >= cooldown_micros:
-            sent.append(i)
-            last = t
-    return np.asarray(sent, dtype=np.int64)
-
-
 def step_series(rows: pd.DataFrame, active: bool, last_alert: int | None, limit: float,
                 cooldown_micros: int) -> tuple[list[tuple[int, str, float]], bool, int | None]:
     """Run the state machine over one series' rows (columns ts_us, value, in order).

@@ -64,3 +64,34 @@ def with_run_ids(df: DataFrame, keys: Sequence[str], ts: str, starts: Column,
     d = d.join(per, [*keys, BUCKET], "left")
     return d.withColumn("run_id", (F.col("__off") + F.col("__local")).cast("bigint")) \
         .drop("__s", "__local", "__off", BUCKET)
+
+
+def next_after(df: DataFrame, keys: Sequence[str], ts: str, wait: Column, unit: str = "day") -> DataFrame:
+    """(keys, ``ts``, ``next``): for every row, the first ``ts`` of its series that is at least
+    ``wait`` later; null if there is none."""
+    at, own = F.col("__at"), F.col("__own")
+    times = df.select(*keys, F.col(ts).alias("__at"), F.lit(True).alias("__own"), F.lit(None).cast("timestamp").alias("__from"))
+    marks = times.union(df.select(*keys, F.col(ts) + wait, F.lit(False), F.col(ts))).withColumn(BUCKET, F.date_trunc(unit, at))
+    first = F.min(F.when(own, at))
+    # Backwards in time, the least time met so far is the nearest one still to come.
+    later = Window.partitionBy(*keys, BUCKET).orderBy(at.desc(), own.desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = marks.withColumn("__inside", first.over(later)).filter(~own)
+    beyond = Window.partitionBy(*keys).orderBy(F.col(BUCKET).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    edges = marks.groupBy(*keys, BUCKET).agg(first.alias("__first")).select(*keys, BUCKET, F.min("__first").over(beyond).alias("__beyond"))
+    return inside.join(edges, [*keys, BUCKET]).select(*keys, F.col("__from").alias(ts), F.coalesce("__inside", "__beyond").alias("next"))
+
+
+def follow(starts: DataFrame, steps: DataFrame, keys: Sequence[str], ts: str) -> DataFrame:
+    """All (keys, ``ts``) reached from ``starts`` by going from ``ts`` to ``next`` in ``steps``.
+
+    Every round joins the steps with themselves, so that they reach twice as far: a chain of
+    a million takes 20 rounds, and its rows can be on as many machines.
+    """
+    found, steps = starts.select(*keys, ts), steps.filter(F.col("next").isNotNull()).checkpoint()
+    while True:
+        more = found.join(steps, [*keys, ts]).select(*keys, F.col("next").alias(ts)).checkpoint()
+        if more.isEmpty():
+            return found
+        found = found.union(more).checkpoint()
+        onward = steps.select(*keys, F.col(ts).alias("next"), F.col("next").alias("__further"))
+        steps = steps.join(onward, [*keys, "next"]).select(*keys, ts, F.col("__further").alias("next")).checkpoint()

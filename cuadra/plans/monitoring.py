@@ -6,17 +6,14 @@ says so they count once, keeping the copy that arrived last.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cuadra.functions.aggs import n_rows
 from cuadra.functions.timeutil import hours_between, whole_seconds_between
-from cuadra.operators.cooldown import (ALERT_LIMITS, COOLDOWN_HOURS, greedy_alert_times)
+from cuadra.operators.cooldown import ALERT_LIMITS, COOLDOWN_HOURS
 from cuadra.operators.latest import pick_per_key
-from cuadra.operators.sequence import with_previous, with_run_ids
+from cuadra.operators.sequence import follow, next_after, with_previous, with_run_ids
 from cuadra.sources.tables import Tables
 
 
@@ -131,33 +128,14 @@ SUSTAINED_THRESHOLD_SQL = _sustained_sql()
 # ---------------------------------------------------------------------------
 # alert_cooldown
 
-_NOTICE_SCHEMA = T.StructType([
-    T.StructField("host", T.StringType()), T.StructField("metric", T.StringType()),
-    T.StructField("ts", T.TimestampType()), T.StructField("kind", T.StringType()),
-    T.StructField("value", T.DoubleType())])
-
-
-def _episode_alerts(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Alerts of one breach episode: greedy cooldown chain over its sorted samples."""
-    pdf = pdf.sort_values("ts", kind="mergesort")
-    micros = pdf["ts"].astype("datetime64[us]").astype("int64").to_numpy()
-    idx = greedy_alert_times(micros, COOLDOWN_HOURS * 3_600_000_000)
-    sent = pdf.iloc[idx]
-    return pd.DataFrame({"host": sent["host"].to_numpy(), "metric": sent["metric"].to_numpy(),
-                         "ts": sent["ts"].to_numpy(), "kind": "alert",
-                         "value": sent["value"].to_numpy()})
-
-
 def alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Notices per series with a six-hour cooldown on repeated alerts.
 
     The sequence splits into breach episodes (maximal runs of breaching samples). An
-    episode always opens with an alert; the next healthy sample sends 'resolved'. Only
-    the repeats inside an episode need the sequential cooldown rule, so only episode
-    rows (timestamp and value) go to a grouped pandas function, one episode per group.
+    episode always opens with an alert; the next healthy sample sends 'resolved'. Every
+    breach knows which one would alert next if it had alerted itself, and the alerts of an
+    episode are those that its first one leads to.
     """
-    from cuadra.session import ship_package
-    ship_package(spark)
     s = samples(Tables(spark, data_dir)).filter(
         F.col("metric").isin(list(ALERT_LIMITS)) & F.col("value").isNotNull())
     lim = limit_of(F.col("metric"), ALERT_LIMITS)
@@ -168,8 +146,11 @@ def alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
     breaches = p.filter("breach").withColumn(
         "start", ~F.coalesce(F.col("prev_breach"), F.lit(False)))
     runs = with_run_ids(breaches, SERIES, "ts", F.col("start"))
-    alerts = runs.select("host", "metric", "run_id", "ts", "value") \
-        .groupBy("host", "metric", "run_id").applyInPandas(_episode_alerts, _NOTICE_SCHEMA)
+    runs = runs.select("host", "metric", "run_id", "ts", "value").checkpoint()
+    episode = ["host", "metric", "run_id"]
+    steps = next_after(runs, episode, "ts", F.make_dt_interval(hours=F.lit(COOLDOWN_HOURS)))
+    sent = follow(runs.groupBy(*episode).agg(F.min("ts").alias("ts")), steps, episode, "ts")
+    alerts = runs.join(sent, [*episode, "ts"]).select("host", "metric", "ts", F.lit("alert").alias("kind"), "value")
     return alerts.unionByName(resolved)
 
 

@@ -222,3 +222,15 @@ def test_a_late_heartbeat_raises_no_alarm(spark, tmp_path):
     assert [r[0] for r in want] == ["dead", "gap"]
     for batches in (1, 9):
         assert sorted(map(tuple, heartbeat_stream(spark, folder, batches).collect())) == want
+
+
+def test_alerts_of_a_long_episode_follow_each_other(spark, tmp_path):
+    # Made up for the test: sixty days of breaches at uneven distances, and a short second series.
+    moments, at = [], 0
+    while at < 60 * 24 * 60:
+        moments.append(at)
+        at += 7 + at * at % 500
+    rows = [("db", "pg_wal_mb", 5_000.0 + m, T0 + dt.timedelta(minutes=m), T0 + dt.timedelta(minutes=m)) for m in moments]
+    rows += [("db", "disk_used_pct", v, T0 + dt.timedelta(hours=h), T0 + dt.timedelta(hours=h)) for h, v in enumerate([90.0, 99.0, 1.0, 90.0])]
+    got = sorted(map(tuple, alert_cooldown(spark, _samples(spark, rows, tmp_path)).collect()))
+    assert got == brute_cooldown(rows, "ts") and len(got) > 150
