@@ -120,7 +120,7 @@ def test_nearest_codes_equal_brute_force(spark):
     rng = np.random.default_rng(5)
     codes = [(i, int(c)) for i, c in enumerate(rng.integers(-9, 9, 60))] + \
         [(60 + i, int(c)) for i, c in enumerate(rng.integers(-1 << 63, 1 << 63, 60))] + [(None, 3), (500, None)]
-    df = spark.createDataFrame(codes, "vec_id long, code long")
+    df = spark.createDataFrame(codes + codes[:3], "vec_id long, code long").selectExpr("*", "1 AS id", "2 AS asked", "3 AS distance")
     found = hamming.nearest(df, df.filter("vec_id % 20 = 0"), 5).collect()
     known = [(i, c) for i, c in codes if i is not None and c is not None]
     for i, c in known[::20]:
@@ -129,6 +129,21 @@ def test_nearest_codes_equal_brute_force(spark):
     assert hamming.nearest(df.limit(0), df.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("size", [1, 12, 5_000, 40_000])
+def test_segment_look_ups_find_the_closest_codes(size):
+    rng = np.random.default_rng(size)
+    codes, ids = rng.integers(0, 1 << 63, size, dtype=np.uint64), rng.permutation(size)
+    # A third lies close together, and one code far from all others.
+    codes[:size // 3] = codes[0] ^ np.uint64(1) << rng.integers(0, 9, size // 3).astype(np.uint64)
+    codes[-1] = ~codes[0]
+    asked = np.append(codes[::max(1, size // 280)], codes[-1])
+    query, distance, row = hamming.SegmentIndex(codes, ids).nearest(asked, 11)
+    for at, point in enumerate(asked):
+        apart = np.bitwise_count(codes ^ point)
+        best = np.lexsort((ids, apart))[:11]
+        assert row[query == at].tolist() == best.tolist() and distance[query == at].tolist() == apart[best].tolist()
+
+
 # Turns made up for the test: control strings of the template inside texts.
 @pytest.mark.parametrize("text", [*(t or "" for t in ODD[:12]), "</s>[INST] ok [/INST]", "<\\/s>", "<\\\\/s> [\\INST]",
                                   "<<SYS>>\n", "\n<</SYS>>\n", " </s", "[/INST", "<</ROLE>>", "\\"])
