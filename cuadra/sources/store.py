@@ -17,6 +17,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cuadra.operators.latest import pick_per_key
+
 PUBLICATIONS = "at long, version string"
 
 
@@ -60,3 +62,32 @@ class VersionedTable:
         """Point readers at ``version``."""
         self.spark.createDataFrame([(time.time_ns(), version)], PUBLICATIONS).coalesce(1) \
             .write.mode("append").parquet(self.published)
+
+
+class ChangeLog:
+    """The newest row per key of a table that grows by a folder of changed rows per batch.
+
+    ``compact`` folds all batches so far into one row per key, in a new version of a
+    ``VersionedTable``. Readers take the published version and the batches after it, so a
+    compaction neither disturbs them nor waits for them, and reading costs the number of keys.
+    A batch that is replayed rewrites its own folder.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: list[str]):
+        self.spark, self.key = spark, key
+        self.batches = f"{root.rstrip('/')}/batches"
+        self.folded = VersionedTable(spark, f"{root.rstrip('/')}/folded")
+
+    def append(self, changed: DataFrame, batch: int) -> None:
+        changed.write.mode("overwrite").parquet(f"{self.batches}/batch={batch}")
+
+    def newest(self) -> DataFrame:
+        """The newest row of every key, with the ``batch`` that wrote it."""
+        rows, folded = self.spark.read.parquet(self.batches), self.folded.read()
+        if folded is not None:
+            last = folded.agg(F.max("batch")).first()[0]
+            rows = folded.unionByName(rows if last is None else rows.filter(F.col("batch") > last))
+        return pick_per_key(rows, self.key, ["batch"])
+
+    def compact(self) -> None:
+        self.folded.publish(self.folded.write_version(self.newest()))

@@ -17,9 +17,6 @@ SALES_TABLES = [
     "probe_samples",
 ]
 
-# Tables with the same rows at every size; small enough to broadcast.
-FIXED_TABLES = {"periods", "branches", "staff", "sku_master"}
-
 
 def _zoned(dtype: T.DataType) -> T.DataType:
     if isinstance(dtype, T.TimestampNTZType):
@@ -74,23 +71,6 @@ class Tables:
         return read_table(self.spark, self.data_dir, name)
 
     def dim(self, name: str) -> DataFrame:
-        """Lookup table with a size-checked broadcast hint (see ``dimension``)."""
-        return dimension(self.spark, self.data_dir, name)
-
-
-_DIM_FITS: dict[tuple[str, str, str], bool] = {}
-
-
-def dimension(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A lookup table, hinted for broadcast only when a bounded count shows it is small.
-
-    The outcome of the count is remembered per application and table, so repeated
-    jobs over the same tables pay for it once.
-    """
-    from cuadra.operators.joins import BROADCAST_MAX_ROWS
-
-    df = read_table(spark, data_dir, name)
-    key = (spark.sparkContext.applicationId, data_dir, name)
-    if key not in _DIM_FITS:
-        _DIM_FITS[key] = df.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS
-    return F.broadcast(df) if _DIM_FITS[key] else df
+        """A lookup table. It has no hint: each time it is joined, Spark broadcasts it only if its
+        files are small at that moment (``spark.sql.autoBroadcastJoinThreshold``)."""
+        return read_table(self.spark, self.data_dir, name)

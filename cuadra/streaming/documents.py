@@ -16,9 +16,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cuadra.functions.aggs import n_rows
 from cuadra.functions.periods import period_calendar
-from cuadra.operators.latest import pick_per_key
 from cuadra.plans.board import INVOICE_PERIODS_SQL
 from cuadra.session import ship_package, work_dir
+from cuadra.sources.store import ChangeLog
 from cuadra.sources.tables import Tables
 from cuadra.streaming.feed import run_in_batches
 
@@ -97,29 +97,28 @@ def invoice_counts_stream(versions: DataFrame) -> DataFrame:
         F.sum("total").alias("total"))
 
 
-def invoice_periods_stream(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
+def invoice_periods_stream(spark: SparkSession, data_dir: str, batches: int = 4, compact_every: int = 2) -> DataFrame:
     """Invoiced orders per month, maintained from the stream of document versions.
 
-    Every batch appends the (month, invoice) counts it changed, tagged with the batch
-    id (a replayed batch overwrites its own folder). The monthly figures read the
-    newest count of each pair, as a merge-on-read table does.
+    Every batch appends the (month, invoice) counts it changed to a log, which is compacted
+    after every ``compact_every`` batches. The monthly figures read the newest count of each pair.
     """
     ship_package(spark)
     docs = Tables(spark, data_dir).order_docs
     root = work_dir(spark, "invoice_periods")
-    changes = f"{root}/changes"
+    changes = ChangeLog(spark, f"{root}/changes", ["periodo", "invoice"])
 
     def keep(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite") \
-            .parquet(f"{changes}/batch={batch_id}")
+        changes.append(batch, batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            changes.compact()
 
     def start(stream: DataFrame, checkpoint: str):
         return (invoice_counts_stream(stream).writeStream.outputMode("update").foreachBatch(keep)
                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
     run_in_batches(spark, docs, "updated_at", batches, root, start)
-    counts = pick_per_key(spark.read.parquet(changes), ["periodo", "invoice"], ["batch"])
-    live = counts.filter(F.col("documents") > 0)
+    live = changes.newest().filter(F.col("documents") > 0)
     return live.groupBy("periodo").agg(
         n_rows().alias("invoices"), F.sum("documents").cast("bigint").alias("documents"),
         F.when(F.sum("priced") > 0, F.sum("total")).cast("decimal(38,2)").alias("total"))
