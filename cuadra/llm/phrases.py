@@ -11,7 +11,7 @@ words and pairs of words in it.
 from __future__ import annotations
 
 from collections import defaultdict
-from itertools import chain, count
+from itertools import chain, count, islice
 from zlib import crc32
 
 import numpy as np
@@ -45,14 +45,15 @@ class Parser:
 
     def __init__(self, longest: int):
         self.overlap = longest - 1
-        self.numbers: dict[bytes, int] = {b"\xff": 0}
+        self.numbers: defaultdict[bytes, int] = defaultdict(count(1).__next__, {b"\xff": 0})
         self.hashes = np.zeros(1, np.uint64)
 
     def number(self, words: list[bytes]) -> np.ndarray:
-        new = list(set(words) - self.numbers.keys())
-        self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new))))
-        self.hashes = np.concatenate((self.hashes, np.fromiter(map(crc32, new), np.uint64, len(new))))
-        return np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
+        known = len(self.numbers)
+        numbers = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
+        new = islice(self.numbers, known, None)
+        self.hashes = np.concatenate((self.hashes, np.fromiter(map(crc32, new), np.uint64, len(self.numbers) - known)))
+        return numbers
 
     def __call__(self, texts: list[bytes]) -> tuple[np.ndarray, list[bytes], np.ndarray]:
         """(row of the text, chunk, how many phrases of a length start in it) of every chunk."""
