@@ -106,3 +106,17 @@ def test_declared_columns_and_column_order(spark, small):
     for name, (a, b, status) in rows.items():
         assert a == (source.index(name) + 1 if name in source else None) and b == (copy.index(name) + 1 if name in copy else None)
         assert status == ("extra" if a is None else "missing" if b is None else "same" if a == b else "moved")
+
+
+def test_manifest_reads_every_file_once(spark, tmp_path):
+    from cuadra.plans.corpus import manifest
+    for i in range(50):
+        folder = tmp_path / f"year {i % 3}"
+        folder.mkdir(exist_ok=True)
+        (folder / f"{i}.txt").write_text("x" * (i + 1))
+    found = manifest(spark, str(tmp_path))
+    # Rows and count come from one scan, so what happens to the archive later doesn't mix in.
+    (tmp_path / "year 0" / "0.txt").unlink()
+    rows = found.collect()
+    assert [r.path for r in rows] == sorted(r.path for r in rows)
+    assert sorted(r.size_bytes for r in rows) == list(range(1, 51)) and {r.files for r in rows} == {50}
