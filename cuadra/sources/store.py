@@ -70,7 +70,8 @@ class ChangeLog:
     ``compact`` folds all batches so far into one row per key, in a new version of a
     ``VersionedTable``. Readers take the published version and the batches after it, so a
     compaction neither disturbs them nor waits for them, and reading costs the number of keys.
-    A batch that is replayed rewrites its own folder.
+    A batch that is replayed rewrites its own folder; with ``before``, reading and compacting
+    leave out that batch and later ones, so a replay finds what the first attempt found.
     """
 
     def __init__(self, spark: SparkSession, root: str, key: list[str]):
@@ -78,16 +79,21 @@ class ChangeLog:
         self.batches = f"{root.rstrip('/')}/batches"
         self.folded = VersionedTable(spark, f"{root.rstrip('/')}/folded")
 
-    def append(self, changed: DataFrame, batch: int) -> None:
-        changed.write.mode("overwrite").parquet(f"{self.batches}/batch={batch}")
+    def append(self, changed: DataFrame, batch: int) -> DataFrame:
+        """Write the changed rows of a batch; returns them as written."""
+        path = f"{self.batches}/batch={batch}"
+        changed.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(changed.schema).parquet(path)
 
-    def newest(self) -> DataFrame:
+    def newest(self, before: int | None = None) -> DataFrame:
         """The newest row of every key, with the ``batch`` that wrote it."""
         rows, folded = self.spark.read.parquet(self.batches), self.folded.read()
+        if before is not None:
+            rows = rows.filter(F.col("batch") < before)
         if folded is not None:
             last = folded.agg(F.max("batch")).first()[0]
             rows = folded.unionByName(rows if last is None else rows.filter(F.col("batch") > last))
         return pick_per_key(rows, self.key, ["batch"])
 
-    def compact(self) -> None:
-        self.folded.publish(self.folded.write_version(self.newest()))
+    def compact(self, before: int | None = None) -> None:
+        self.folded.publish(self.folded.write_version(self.newest(before)))

@@ -5,19 +5,14 @@ destinations."""
 from __future__ import annotations
 
 import logging
-from decimal import Decimal
 
-import pandas as pd
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cuadra.functions.aggs import n_rows
 from cuadra.functions.periods import period_calendar
 from cuadra.plans.board import INVOICE_PERIODS_SQL
-from cuadra.session import ship_package, work_dir
+from cuadra.session import work_dir
 from cuadra.sources.store import ChangeLog
 from cuadra.sources.tables import Tables
 from cuadra.streaming.feed import run_in_batches
@@ -27,98 +22,86 @@ DOC_KEY = ["doc_kind", "pid"]
 
 
 def _contribution(docs: DataFrame) -> DataFrame:
-    """What one document version adds to the monthly aggregate (no invoice: nothing)."""
+    """What one document version adds to the monthly aggregate (no invoice: nothing).
+
+    ``newest`` orders a document's versions by version, then ``updated_at``, then the
+    contribution (a missing value ranks lowest), so ties resolve the same way in every batch.
+    """
     f = F.trim("factura")
-    return docs.select(*DOC_KEY, "version", "updated_at", period_calendar(F.col("dt_out")).alias("periodo"),
-                       F.when(F.col("factura").isNotNull() & (f != ""), f).alias("invoice"), "total")
-
-
-# State of one document: its current version's ordering values and contribution.
-VERSION_STATE = T.StructType([
-    T.StructField("version", T.LongType()), T.StructField("updated_us", T.LongType()),
-    T.StructField("periodo", T.StringType()), T.StructField("invoice", T.StringType()),
-    T.StructField("total", T.StringType())])
-# A change to one (month, invoice) pair: +1 document and its total, or -1 and minus it;
-# ``priced`` counts the documents that have a total (a sum of none is null, not 0).
-DELTA_SCHEMA = T.StructType([
-    T.StructField("periodo", T.StringType()), T.StructField("invoice", T.StringType()),
-    T.StructField("documents", T.LongType()), T.StructField("priced", T.LongType()),
-    T.StructField("total", T.DecimalType(18, 2))])
-
-
-def _rank(version, updated_us, periodo, invoice, total) -> tuple:
-    """Ordering of a document's versions: version, then updated_at, then the contribution
-    (a missing value ranks lowest), so ties resolve the same way in every batch."""
-    return tuple((0,) if v is None else (1, v) for v in (version, updated_us, periodo, invoice, total))
-
-
-def _version_step(key, pdfs, state: GroupState):
-    """Keep the newest version of one document; emit what replacing the old one changes."""
-    old = tuple(state.get) if state.exists else None
-    best = old
-    best_rank = _rank(*old[:4], Decimal(old[4]) if old and old[4] is not None else None) if old else None
-    for pdf in pdfs:
-        updated = pdf["updated_at"].astype("datetime64[us]").astype("int64")
-        for ver, up, nat, per, inv, tot in zip(pdf["version"], updated, pdf["updated_at"].isna(),
-                                               pdf["periodo"], pdf["invoice"], pdf["total"]):
-            row = (None if pd.isna(ver) else int(ver), None if nat else int(up),
-                   None if pd.isna(per) else per, None if pd.isna(inv) else inv,
-                   None if tot is None or pd.isna(tot) else Decimal(tot))
-            r = _rank(*row)
-            if best_rank is None or r > best_rank:
-                best, best_rank = row[:4] + (None if row[4] is None else str(row[4]),), r
-    if best == old:
-        return
-    state.update(best)
-    out = []
-    if old is not None and old[3] is not None:
-        out.append((old[2], old[3], -1, -int(old[4] is not None),
-                    None if old[4] is None else -Decimal(old[4])))
-    if best[3] is not None:
-        out.append((best[2], best[3], 1, int(best[4] is not None),
-                    None if best[4] is None else Decimal(best[4])))
-    if out:
-        yield pd.DataFrame(out, columns=["periodo", "invoice", "documents", "priced", "total"])
-
-
-def invoice_counts_stream(versions: DataFrame) -> DataFrame:
-    """Documents and total per (month, invoice), maintained from a stream of versions.
-
-    Each legacy order's current version lives in keyed state (one entry per
-    document). A newer version takes back its predecessor's contribution and adds its
-    own; the changes are summed per (month, invoice) in the aggregation's state. A
-    batch costs what it brings and the keys it touches, never the whole history.
+    return docs.select(*DOC_KEY, F.struct(
+        "version", "updated_at", period_calendar(F.col("dt_out")).alias("periodo"),
+        F.when(F.col("factura").isNotNull() & (f != ""), f).alias("invoice"), "total").alias("newest"))
+
+
+class InvoiceCounts:
+    """Documents and total per (month, invoice), maintained from batches of versions.
+
+    Two change logs are kept: the newest version of each legacy order, next to the one it
+    replaced, and the counts per (month, invoice). A newer version takes back its
+    predecessor's contribution and adds its own. Each batch is grouped with the newest rows
+    before it and writes only what it changed. The logs are compacted every ``compact_every``
+    batches, so a batch costs its own rows and one pass over the current ones.
     """
-    orders = _contribution(versions.filter(F.col("doc_kind") == "PEDIDO"))
-    deltas = orders.groupBy(*DOC_KEY).applyInPandasWithState(
-        _version_step, DELTA_SCHEMA, VERSION_STATE, "append", GroupStateTimeout.NoTimeout)
-    return deltas.groupBy("periodo", "invoice").agg(
-        F.sum("documents").alias("documents"), F.sum("priced").alias("priced"),
-        F.sum("total").alias("total"))
+
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = 2):
+        self.orders = ChangeLog(spark, f"{root}/orders", DOC_KEY)
+        self.counts = ChangeLog(spark, f"{root}/counts", ["periodo", "invoice"])
+        self.compact_every = compact_every
+
+    def add(self, versions: DataFrame, batch: int) -> None:
+        """Take in one batch; a batch that is replayed gives the same counts."""
+        if batch and batch % self.compact_every == 0:
+            self.orders.compact(before=batch)
+            self.counts.compact(before=batch)
+        deltas = self._deltas(self._replace(versions, batch))
+        known = F.lit(False).alias("changed")
+        rows = deltas.select("*", F.lit(True).alias("changed"))
+        if batch:
+            rows = rows.unionByName(self.counts.newest(before=batch).drop("batch").select("*", known))
+        sums = [F.sum(c).cast(deltas.schema[c].dataType).alias(c) for c in ("documents", "priced", "total")]
+        self.counts.append(rows.groupBy("periodo", "invoice").agg(*sums, F.max("changed").alias("changed"))
+                           .filter("changed").drop("changed"), batch)
+
+    def _replace(self, versions: DataFrame, batch: int) -> DataFrame:
+        """Orders that got a newer version, with the version it replaced (null: none)."""
+        rows = _contribution(versions.filter(F.col("doc_kind") == "PEDIDO"))
+        rows = rows.withColumn("replaced", F.lit(None).cast(rows.schema["newest"].dataType))
+        if batch:
+            known = self.orders.newest(before=batch)
+            rows = rows.unionByName(known.select(*DOC_KEY, "newest", F.col("newest").alias("replaced")))
+        latest = rows.groupBy(*DOC_KEY).agg(F.max("newest").alias("newest"), F.max("replaced").alias("replaced"))
+        return self.orders.append(latest.filter(~F.col("newest").eqNullSafe(F.col("replaced"))), batch)
+
+    @staticmethod
+    def _deltas(changed: DataFrame) -> DataFrame:
+        """Changes per (month, invoice): +1 document and its total, or -1 and minus it;
+        ``priced`` counts the documents that have a total (a sum of none is null, not 0)."""
+        def side(version: str, sign: int) -> Column:
+            total = F.col(f"{version}.total").cast("decimal(38,2)")
+            return F.struct(F.col(f"{version}.periodo").alias("periodo"), F.col(f"{version}.invoice").alias("invoice"),
+                            F.lit(sign).cast("long").alias("documents"),
+                            F.when(total.isNotNull(), sign).otherwise(0).cast("long").alias("priced"),
+                            (total if sign > 0 else -total).alias("total"))
+        return changed.select(F.inline(F.array(side("newest", 1), side("replaced", -1)))) \
+            .filter(F.col("invoice").isNotNull())
 
 
 def invoice_periods_stream(spark: SparkSession, data_dir: str, batches: int = 4, compact_every: int = 2) -> DataFrame:
     """Invoiced orders per month, maintained from the stream of document versions.
 
-    Every batch appends the (month, invoice) counts it changed to a log, which is compacted
-    after every ``compact_every`` batches. The monthly figures read the newest count of each pair.
+    Every batch updates the (month, invoice) counts it changes (``InvoiceCounts``). The monthly
+    figures read the newest count of each pair.
     """
-    ship_package(spark)
     docs = Tables(spark, data_dir).order_docs
     root = work_dir(spark, "invoice_periods")
-    changes = ChangeLog(spark, f"{root}/changes", ["periodo", "invoice"])
-
-    def keep(batch: DataFrame, batch_id: int) -> None:
-        changes.append(batch, batch_id)
-        if (batch_id + 1) % compact_every == 0:
-            changes.compact()
+    maintained = InvoiceCounts(spark, root, compact_every)
 
     def start(stream: DataFrame, checkpoint: str):
-        return (invoice_counts_stream(stream).writeStream.outputMode("update").foreachBatch(keep)
+        return (stream.writeStream.foreachBatch(maintained.add)
                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
     run_in_batches(spark, docs, "updated_at", batches, root, start)
-    live = changes.newest().filter(F.col("documents") > 0)
+    live = maintained.counts.newest().filter(F.col("documents") > 0)
     return live.groupBy("periodo").agg(
         n_rows().alias("invoices"), F.sum("documents").cast("bigint").alias("documents"),
         F.when(F.sum("priced") > 0, F.sum("total")).cast("decimal(38,2)").alias("total"))

@@ -234,3 +234,16 @@ def test_alerts_of_a_long_episode_follow_each_other(spark, tmp_path):
     rows += [("db", "disk_used_pct", v, T0 + dt.timedelta(hours=h), T0 + dt.timedelta(hours=h)) for h, v in enumerate([90.0, 99.0, 1.0, 90.0])]
     got = sorted(map(tuple, alert_cooldown(spark, _samples(spark, rows, tmp_path)).collect()))
     assert got == brute_cooldown(rows, "ts") and len(got) > 150
+
+
+def test_invoice_counts_survive_a_replayed_batch(spark, tmp_path):
+    from cuadra.streaming.documents import InvoiceCounts
+    kept = InvoiceCounts(spark, str(tmp_path), compact_every=1)
+    rows = spark.createDataFrame(_order_doc_rows(), ORDER_DOC_SCHEMA)
+    # Older versions first, then newer ones; batches 1 and 2 are handed over twice, as after a failure.
+    for batch, versions in [(0, "version = 1"), (1, "version = 2"), (1, "version = 2"), (2, "version = 3"), (2, "version = 3")]:
+        kept.add(rows.filter(versions), batch)
+    live = kept.counts.newest().filter("documents > 0").groupBy("periodo").agg({"documents": "sum", "invoice": "count"})
+    found = sorted(((r[0], r["count(invoice)"], r["sum(documents)"]) for r in live.collect()),
+                   key=lambda x: (x[0] is None, x[0] or ""))
+    assert found == [r[:3] for r in brute_invoice_periods(_order_doc_rows())]
