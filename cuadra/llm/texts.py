@@ -17,8 +17,11 @@ from pyspark.sql import types as T
 
 from cuadra.session import ship_package
 
-# Text handed to a worker function at once, in characters.
+# Text worked through at once, in characters.
 STEP_CHARS = 1 << 21
+# Text for which new columns are made at once. Words, ids and source places take many times the
+# room of their text, and workers keep much of it for later tasks.
+COLUMN_STEP_CHARS = 1 << 19
 
 TextFunction = Callable[[list[str]], Sequence]
 
@@ -44,7 +47,7 @@ def add_text_columns(df: DataFrame, text: str, fields: list[T.StructField],
         for batch in batches:
             work = work or prepare()
             texts = batch.column(batch.num_columns - 1)
-            for start, stop in steps(texts):
+            for start, stop in steps(texts, COLUMN_STEP_CHARS):
                 made = work([t or "" for t in texts[start:stop].to_pylist()])
                 columns = [batch.column(i).slice(start, stop - start) for i in range(len(kept))]
                 yield pa.RecordBatch.from_arrays(

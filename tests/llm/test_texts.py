@@ -354,3 +354,14 @@ def test_rare_languages_are_learned(spark):
     assert {r.lang: r["count"] for r in few.groupBy("lang").count().collect()} == {"de": 2, "en": 49, "fr": 49}
     assert language.fit_language(docs, max_rows=100).languages == ["de", "en", "fr"]
     assert language.fit_language(docs, max_rows=2).languages == ["de", "en", "fr"]
+
+
+def test_new_columns_are_made_a_little_text_at_a_time(spark):
+    from pyspark.sql import types as T
+    from cuadra.llm.texts import add_text_columns
+    docs = spark.range(8, numPartitions=1).select("id", F.repeat(F.lit("word "), 50_000).alias("text"))
+
+    def prepare():
+        return lambda texts: [[sum(map(len, texts))] * len(texts)]
+    found = add_text_columns(docs, "text", [T.StructField("together", T.LongType())], prepare, keep=["id"]).collect()
+    assert [r.id for r in found] == list(range(8)) and {r.together for r in found} == {500_000}
