@@ -11,8 +11,10 @@ The files hold the documents in ascending order of their key.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -75,6 +77,38 @@ class Codes:
             at = (before[at >> 6].astype(np.int64) + below)[goes_on]
         return out
 
+    def all(self) -> np.ndarray:
+        """Every id in order, without looking up places."""
+        out, open_rows = np.zeros(self.size, "<u4"), np.arange(self.size)
+        for level, (marks, _, chunks) in enumerate(self.levels):
+            out[open_rows] |= chunks.astype(np.uint32) << np.uint32(8 * level)
+            open_rows = open_rows[np.unpackbits(marks.view(np.uint8), count=len(chunks), bitorder="little").astype(bool)]
+        return out
+
+
+class Words:
+    """The words that a task remembers: word ``n`` has the ids ``ids[ends[n]:ends[n + 1]]``."""
+
+    def __init__(self):
+        self.numbers: defaultdict[str, int] = defaultdict(count().__next__)
+        self.ids, self.ends = np.empty(0, "<u4"), np.zeros(1, np.int64)
+
+    def number(self, words: list[str], encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """Numbers of ``words``; ``encode`` gives the ids of those not met before and where each one's end."""
+        known = len(self.numbers)
+        numbers = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
+        if len(self.numbers) > known:
+            ids, ends = encode(list(islice(self.numbers, known, None)))
+            self.ends = np.concatenate((self.ends, ends + len(self.ids)))
+            self.ids = np.concatenate((self.ids, ids))
+        return numbers
+
+    def spell(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of these words in a row, and where each word ends in it."""
+        begins, sizes = self.ends[numbers], self.ends[numbers + 1] - self.ends[numbers]
+        ends = np.cumsum(sizes)
+        return self.ids[np.repeat(begins - ends + sizes, sizes) + np.arange(sizes.sum())], ends
+
 
 class WordEncoder:
     """The tokenizers library, asked once for every distinct word.
@@ -84,9 +118,9 @@ class WordEncoder:
     by one. Other texts, and texts with a special token, are handed to the library whole.
     """
 
-    # Distinct words that a task remembers; each takes some 200 bytes.
+    # Distinct words that a task remembers; each takes some 150 bytes.
     REMEMBERED_WORDS = 1 << 19
-    WORDS_PER_CALL = 1_000
+    WORDS_PER_CALL = 3_000
 
     def __init__(self, tokenizer: str):
         self.library = Tokenizer.from_str(tokenizer)
@@ -98,45 +132,55 @@ class WordEncoder:
         names = {i: n for n, i in self.library.get_vocab().items()}
         self.sizes = np.array([0 if i in added else len(names.get(i, "")) for i in range(max(names) + 1)], np.int64)
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+    def has_other_space(self, text: str) -> bool:
+        # Of all white space only the plain space is printable, which is told faster than by a search.
+        return not text.replace("\n", "").isprintable() and bool(self.other_space.search(text))
 
-    def encode_words(self, words: list[str]) -> list[bytes]:
-        """Ids of words that each start with white space, many in one call where tokens end
-        with the words."""
-        out = []
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where each text ends in it."""
+        found = [e.ids for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(found), "<u4"), np.cumsum([len(i) for i in found], dtype=np.int64)
+
+    def encode_first(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        return self.encode([w[1:] for w in words])
+
+    def encode_later(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """As ``encode``, for words after white space, many in one call where tokens end with the words."""
+        found, done = [], 0
         for at in range(0, len(words), self.WORDS_PER_CALL):
             some = words[at:at + self.WORDS_PER_CALL]
-            ids = np.frombuffer(self.encode(["".join(some)])[0], "<u4")
-            ends, last = np.cumsum(self.sizes[ids]), np.cumsum([len(w.encode()) for w in some])
-            cut = np.minimum(np.searchsorted(ends, last), len(ids) - 1)
-            if (ends[cut] == last).all() and ends[-1] == last[-1]:
-                out += [ids[a:b].tobytes() for a, b in zip([0, *(cut[:-1] + 1).tolist()], (cut + 1).tolist())]
-            else:
-                out += self.encode(some)
-        return out
-
-    def __call__(self, texts: list[str], known: dict) -> list[bytes]:
+            joined = (" " + " ".join(some)).replace(" \n", "\n")
+            ids, _ = self.encode([joined])
+            data, after = np.frombuffer(joined.encode(), np.uint8), np.cumsum(self.sizes[ids])
+            last = np.append(np.flatnonzero((data == 32) | (data == 10))[1:], len(data))
+            ends = np.searchsorted(after, last) + 1
+            if ends[-1] != len(ids) or (after[ends - 1] != last).any():
+                ids, ends = self.encode([w if w[:1] == "\n" else " " + w for w in some])
+            found.append((ids, ends + done))
+            done += len(ids)
+        ids, ends = zip(*found)
+        return np.concatenate(ids), np.concatenate(ends)
+
+    def __call__(self, texts: list[str], known: Words) -> list[bytes]:
         """Ids of every text as little-endian unsigned 32-bit integers; ``known`` keeps those of
         words met before."""
-        if len(known) > self.REMEMBERED_WORDS:
-            known.clear()
-        out: list = [None] * len(texts)
-        odd = [i for i, t in enumerate(texts) if any(a in t for a in self.apart) or self.other_space.search(t)]
-        for i, found in zip(odd, self.encode([texts[i] for i in odd]) if odd else []):
-            out[i] = found
-        split = {}
-        for i, text in enumerate(texts):
-            if out[i] is None:
-                split[i] = text.replace("\n", " \n").split(" ")
-                split[i][0] = (split[i][0],)     # the only word without white space before it
-        new = list(set(chain.from_iterable(split.values())) - known.keys())
-        first, later = [w for w in new if isinstance(w, tuple)], [w for w in new if not isinstance(w, tuple)]
-        known.update(zip(first, self.encode([w for w, in first]) if first else []))
-        known.update(zip(later, self.encode_words([w if w[:1] == "\n" else " " + w for w in later])))
-        for i, words in split.items():
-            out[i] = b"".join(map(known.__getitem__, words))
-        return out
+        if len(known.numbers) > self.REMEMBERED_WORDS:
+            known.__init__()
+        odd = [any(a in t for a in self.apart) or self.has_other_space(t) for t in texts]
+        split = [t.replace("\n", " \n").split(" ") for t, apart in zip(texts, odd) if not apart]
+        for words in split:
+            words[0] = " " + words[0]     # the only word without white space before it
+        known.number([words[0] for words in split], self.encode_first)
+        ids, ends = known.spell(known.number(list(chain.from_iterable(split)), self.encode_later))
+        ends = ends[np.cumsum([len(words) for words in split], dtype=np.int64) - 1]
+        plain = _cut(ids, ends)
+        whole = _cut(*self.encode([t for t, apart in zip(texts, odd) if apart]))
+        return [next(whole if apart else plain) for apart in odd]
+
+
+def _cut(ids: np.ndarray, ends: np.ndarray) -> Iterator[bytes]:
+    data, ends = ids.tobytes(), (4 * ends).tolist()
+    return (data[a:b] for a, b in zip([0, *ends], ends))
 
 
 @lru_cache(maxsize=2)
@@ -164,7 +208,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, key: str = "do
     end = np.array([END_ID], "<u4").tobytes()
 
     def run(batches):
-        encode, known, part, before = word_encoder(tokenizer), {}, TaskContext.get().partitionId(), 0
+        encode, known, part, before = word_encoder(tokenizer), Words(), TaskContext.get().partitionId(), 0
         keys, ids, size = [], [], 0
 
         def block():
@@ -211,10 +255,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for i in range(len(batch)):
                 row = batch.slice(i, 1)
-                codes = Codes(row.column(3)[0].as_py())
+                data = Codes(row.column(3)[0].as_py()).all().tobytes()
                 ends = np.cumsum(row.column(2)[0].values.to_numpy())
                 begins = np.concatenate(([0], ends[:-1]))
-                data = codes[np.arange(len(codes))].astype("<u4").tobytes()
                 yield pa.RecordBatch.from_arrays(
                     [row.column(1)[0].values, pa.array(begins + row.column(0)[0].as_py()),
                      pa.array([data[4 * a:4 * b] for a, b in zip(begins.tolist(), ends.tolist())], pa.binary())], names=schema.names)

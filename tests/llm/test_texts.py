@@ -68,7 +68,22 @@ def test_any_packed_id_can_be_read_alone():
     ids = np.random.default_rng(1).integers(0, 1 << 32, 1_000, dtype=np.uint64) >> np.arange(1_000, dtype=np.uint64) % 33
     codes = addressable.Codes(addressable.pack(ids))
     assert len(codes) == 1_000 and all(codes[[i]][0] == ids[i] for i in range(1_000))
-    assert len(addressable.Codes(addressable.pack(ids[:0]))) == 0
+    assert (codes.all() == ids).all()
+    none = addressable.Codes(addressable.pack(ids[:0]))
+    assert len(none) == 0 and len(none.all()) == 0
+
+
+def test_words_are_encoded_once_and_as_the_library_does():
+    with open(wordpieces.tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as f:
+        encode = addressable.WordEncoder(f.read())
+    # Invented texts: white space at either end, between line breaks, of other kinds, and a special token.
+    texts = ["", " ", " a", "a ", "\n", "a\n", "\na b\n", "a b\na", "a  b", "a\tb c", "a\x1cb c", "x<|endoftext|>y", "don't we'll\nI'm 12 3é", "日本 語\n😀 x"]
+    known = addressable.Words()
+    for _ in range(2):
+        assert encode(texts, known) == [np.array(encode.library.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    asked = []
+    known.number(["a", "b", "new", "new"], lambda new: asked.append(new) or encode.encode_later(new))
+    assert asked == [["new"]] and encode([], known) == []
 
 
 def brute_fingerprint(text):
