@@ -11,6 +11,7 @@ words and pairs of words in it.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
 from itertools import chain, count, islice
 from zlib import crc32
 
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from cuadra.llm.texts import steps
+from cuadra.llm.texts import FACTOR, mix, steps
 from cuadra.session import ship_package
 from cuadra.sources.tables import read_table
 
@@ -34,6 +35,8 @@ LONGEST_CHUNK = 256
 STEP_WORDS = 1 << 21
 # Bits of the filter that holds the frequent phrases of one length (at most 8 MB).
 FILTER_BITS = 1 << 26
+# Pairs of words are summed up in so many groups (as a power of 2), whatever their number.
+PAIR_BUCKET_BITS = 10
 
 # A-Z count as a-z, tabs as spaces; punctuation and line ends close a piece of text. Their
 # mark, the byte 255, never occurs in UTF-8.
@@ -94,27 +97,28 @@ def parse(docs: DataFrame, group: str, text: str = "text", longest: int = LONGES
         .groupBy("group", "chunk", "own").agg(F.count("*").alias("times"))
 
 
-def _bit(group: Column, phrase: Column) -> Column:
-    # Spark's bitmap functions count from 1.
-    return F.pmod(F.xxhash64(group, phrase), F.lit(FILTER_BITS)) + 1
-
-
 class Frequent:
-    """A set of (group, phrase) in a bitmap of fixed size; it may hold others by chance."""
+    """A set of phrases, given by their hashes, in a bitmap of fixed size; it may hold others by chance."""
 
-    def __init__(self, phrases: DataFrame):
-        bit = _bit(F.col("group"), F.col("phrase"))
-        parts = phrases.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    def __init__(self, hashes: DataFrame):
+        # Spark's bitmap functions count from 1.
+        bit = F.pmod(F.col("hash"), F.lit(FILTER_BITS)) + 1
+        parts = hashes.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
         bits = bytearray(FILTER_BITS // 8)
         for part in parts.toLocalIterator():
             at = (part.bucket - 1) * len(part.bits)
             bits[at:at + len(part.bits)] = part.bits
-        self.bits = phrases.sparkSession.sparkContext.broadcast(bytes(bits))
+        self.bits = hashes.sparkSession.sparkContext.broadcast(bytes(bits))
+
+    def holds(self, hashes: np.ndarray) -> np.ndarray:
+        at = hashes % np.uint64(FILTER_BITS)
+        return (np.frombuffer(self.bits.value, np.uint8)[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
 
-    def holds(self, group: str, phrases: list[bytes]) -> np.ndarray:
-        seed = xxh64_intdigest(group.encode(), 42)
-        hashes = np.fromiter((xxh64_intdigest(p, seed) for p in phrases), np.uint64, len(phrases)).view(np.int64) % FILTER_BITS
-        return (np.frombuffer(self.bits.value, np.uint8)[hashes >> 3] >> (hashes & 7).astype(np.uint8) & 1).astype(bool)
+def _word_hashes(group: str, words: list[bytes]) -> np.ndarray:
+    """The values of Spark's ``xxhash64(group, word)``."""
+    seed = xxh64_intdigest(group.encode(), 42)
+    return np.fromiter((xxh64_intdigest(w, seed) for w in words), np.uint64, len(words))
 
 
 def _gathered(batches, size: int = STEP_WORDS * 6):
@@ -130,57 +134,123 @@ def _gathered(batches, size: int = STEP_WORDS * 6):
         yield pa.Table.from_batches(some).combine_chunks()
 
 
-def _tally(group: str, texts: list[bytes], own: np.ndarray, times: np.ndarray, shorter: list[Frequent],
-           longest: int) -> tuple[list[bytes], np.ndarray]:
-    split = [t.split(b" ") for t in texts]
-    sizes = np.fromiter(map(len, split), np.int64, len(split))
-    words = list(chain.from_iterable(split))
-    numbers: defaultdict[bytes, int] = defaultdict(count().__next__)
-    number = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
-    place = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    left, mine, weight = np.repeat(sizes, sizes) - place, place < np.repeat(own, sizes), np.repeat(times, sizes)
-    # ``code`` numbers the phrase that starts at each word, where ``kept``.
-    singles = names = list(numbers)
-    code, kept = number, np.ones(len(words), bool)
-    found, totals = [], [np.empty(0, np.int64)]
-    for length in range(1, longest + 1):
-        if length > 1:
-            at = np.flatnonzero(kept[:-1] & kept[1:] & (left[:-1] >= length))
-            if not len(at):
-                break
-            pairs, back = np.unique(code[at] * len(singles) + number[at + length - 1], return_inverse=True)
-            names = [names[a] + b" " + singles[b] for a, b in zip(*(x.tolist() for x in np.divmod(pairs, len(singles))))]
-            code, kept = np.zeros(len(words), np.int64), np.zeros(len(words), bool)
+def _by_group(table: pa.Table) -> Iterator[tuple[str, list[bytes], np.ndarray, np.ndarray]]:
+    groups = table["group"].combine_chunks().dictionary_encode()
+    which = groups.indices.to_numpy()
+    for number, group in enumerate(groups.dictionary.to_pylist()):
+        part = table.take(pa.array(np.flatnonzero(which == number)))
+        yield group, part["chunk"].to_pylist(), part["own"].to_numpy(), part["times"].to_numpy()
+
+
+class Tally:
+    """Counts the phrases in some chunks of a group, those of one word first.
+
+    Phrases are numbered. One of several words is known by the number of the phrase before its
+    last word (``begin``) and by that word (``last``), so that only those worth it are spelled out.
+    """
+
+    def __init__(self, group: str, texts: list[bytes], own: np.ndarray, times: np.ndarray):
+        split = [t.split(b" ") for t in texts]
+        sizes = np.fromiter(map(len, split), np.int64, len(split))
+        words = list(chain.from_iterable(split))
+        numbers: defaultdict[bytes, int] = defaultdict(count().__next__)
+        self.number = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
+        place = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        self.left, self.mine, self.weight = np.repeat(sizes, sizes) - place, place < np.repeat(own, sizes), np.repeat(times, sizes)
+        self.group, self.words = group, list(numbers)
+
+    def _totals(self, code: np.ndarray, kept: np.ndarray, phrases: int) -> np.ndarray:
+        at, total = np.flatnonzero(kept & self.mine), np.zeros(phrases, np.int64)
+        np.add.at(total, code[at], self.weight[at])
+        return total
+
+    def singles(self) -> tuple[list[bytes], np.ndarray]:
+        return self.words, self._totals(self.number, np.ones(len(self.number), bool), len(self.words))
+
+    def longer(self, often: list[Frequent], longest: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """(begin, last, hash, total) of the phrases of 2 words, then of 3, up to ``longest``, leaving
+        out those with a part that is not in the set of its length in ``often``."""
+        words = hashes = _word_hashes(self.group, self.words)
+        # ``code`` numbers the phrase that starts at each word, where ``kept``.
+        code, kept = self.number, often[0].holds(words)[self.number]
+        for length in range(2, longest + 1):
+            at = np.flatnonzero(kept[:-1] & kept[1:] & (self.left[:-1] >= length))
+            found, back = np.unique(code[at] * len(words) + self.number[at + length - 1], return_inverse=True)
+            begin, last = np.divmod(found, len(words))
+            hashes = mix(hashes[begin] * np.uint64(FACTOR) + words[last])
+            if length <= len(often):
+                held = often[length - 1].holds(hashes)
+                begin, last, hashes = begin[held], last[held], hashes[held]
+                at, back = at[held[back]], (np.cumsum(held) - 1)[back[held[back]]]
+            code, kept = np.zeros(len(code), np.int64), np.zeros(len(code), bool)
             code[at], kept[at] = back, True
-        if length <= len(shorter):
-            kept &= shorter[length - 1].holds(group, names)[code]
-        else:
-            at = np.flatnonzero(kept & mine)
-            total = np.zeros(len(names), np.int64)
-            np.add.at(total, code[at], weight[at])
-            some = np.flatnonzero(total)
-            found += [names[i] for i in some.tolist()]
-            totals.append(total[some])
-    return found, np.concatenate(totals)
-
-
-def count_phrases(chunks: DataFrame, shorter: list[Frequent], longest: int) -> DataFrame:
-    """(group, phrase, a): occurrences of the phrases of up to ``longest`` words that have more
-    words than ``shorter`` has sets, leaving out phrases with a part that is in none of them."""
+            yield begin, last, hashes, self._totals(code, kept, len(hashes))
+
+
+def _counts(group: str, phrases: list[bytes], total: np.ndarray) -> pa.RecordBatch:
+    some = np.flatnonzero(total)
+    return pa.RecordBatch.from_arrays([pa.array([group] * len(some), pa.string()), pa.array([phrases[i] for i in some.tolist()], pa.binary()).cast(pa.string()),
+                                       pa.array(total[some])], names=["group", "phrase", "a"])
+
+
+def count_words(chunks: DataFrame) -> DataFrame:
+    """(group, phrase, a): occurrences of every word."""
 
     def run(batches):
         for table in _gathered(batches):
-            groups = table["group"].combine_chunks().dictionary_encode()
-            which = groups.indices.to_numpy()
-            for number, group in enumerate(groups.dictionary.to_pylist()):
-                part = table.take(pa.array(np.flatnonzero(which == number)))
-                phrases, total = _tally(group, part["chunk"].to_pylist(), part["own"].to_numpy(), part["times"].to_numpy(), shorter, longest)
-                yield pa.RecordBatch.from_arrays([pa.array([group] * len(phrases), pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()),
-                                                  pa.array(total)], names=["group", "phrase", "a"])
+            for part in _by_group(table):
+                yield _counts(part[0], *Tally(*part).singles())
 
     return chunks.mapInArrow(run, "group string, phrase string, a long").groupBy("group", "phrase").agg(F.sum("a").alias("a"))
 
 
+def count_phrases(chunks: DataFrame, often: list[Frequent], longest: int) -> DataFrame:
+    """(group, phrase, a): occurrences of the phrases of 2 to ``longest`` words, leaving out those
+    with a part that is not in the set of its length in ``often``."""
+
+    def run(batches):
+        for table in _gathered(batches):
+            for part in _by_group(table):
+                tally = Tally(*part)
+                phrases = words = tally.words
+                for begin, last, _, total in tally.longer(often, longest):
+                    phrases = [phrases[a] + b" " + words[b] for a, b in zip(begin.tolist(), last.tolist())]
+                    yield _counts(part[0], phrases, total)
+
+    return chunks.mapInArrow(run, "group string, phrase string, a long").groupBy("group", "phrase").agg(F.sum("a").alias("a"))
+
+
+def frequent_pairs(chunks: DataFrame, words: Frequent, least: int) -> Frequent:
+    """The pairs of words that occur at least ``least`` times.
+
+    Nearly all pairs are rare, so they are summed up by 42 bits of their hashes and never spelled
+    out. The upper bits name a bucket, the lower ones are sent packed, in order of their counts,
+    which then take next to no room. Pairs that share all bits are at worst kept for nothing.
+    """
+
+    def run(batches):
+        for table in _gathered(batches):
+            found = [next(Tally(*part).longer([words], 2))[2:] for part in _by_group(table)]
+            hashes, total = (np.concatenate(x) for x in zip(*found))
+            bucket, total = (hashes >> np.uint64(64 - PAIR_BUCKET_BITS)).astype(np.int32), np.minimum(total, least)
+            order = np.lexsort((total, bucket))
+            order = order[total[order] > 0]
+            bucket, low, total = bucket[order], hashes[order].astype("<u4"), total[order].astype("<i8")
+            names, starts = np.unique(bucket, return_index=True)
+            ends = np.append(starts[1:], len(bucket)).tolist()
+            yield pa.RecordBatch.from_arrays([pa.array(names), *(pa.array([x[a:b].tobytes() for a, b in zip(starts.tolist(), ends)], pa.binary())
+                                                                 for x in (low, total))], names=["bucket", "low", "total"])
+
+    def add_up(table: pa.Table) -> pa.Table:
+        low, total = (np.frombuffer(b"".join(table[c].to_pylist()), kind) for c, kind in (("low", "<u4"), ("total", "<i8")))
+        order = np.argsort(low)
+        low = low[order]
+        starts = np.flatnonzero(np.append(True, low[1:] != low[:-1]))
+        return pa.table({"hash": low[starts][np.add.reduceat(total[order], starts) >= least].astype(np.int64)})
+
+    return Frequent(chunks.mapInArrow(run, "bucket int, low binary, total binary").groupBy("bucket").applyInArrow(add_up, "hash long"))
+
+
 def _part(first: Column, size: Column) -> Column:
     return F.array_join(F.slice("words", first, size), " ")
 
@@ -199,14 +269,13 @@ def phrases(docs: DataFrame, group: str = "lang", text: str = "text", least: int
     source = docs.select(F.coalesce(F.col(group).cast("string"), F.lit(other)).alias("group"), F.col(text).alias("text"))
     chunks = parse(source, "group", longest=longest).checkpoint()
     words = chunks.groupBy("group").agg(F.sum(F.col("own") * F.col("times")).alias("n"))
-    counts, shorter = None, []
-    # Few phrases are left once both words and pairs of words must be frequent, so all longer
-    # ones are counted in one pass.
-    for size in sorted({1, min(2, longest), longest}):
-        found = count_phrases(chunks, shorter, size).filter(F.col("a") >= least).checkpoint()
-        if size < longest:
-            shorter.append(Frequent(found))
-        counts = found if counts is None else counts.union(found)
+    # Few phrases are left once both words and pairs of words must be frequent, so all of several
+    # words are counted in one pass.
+    counts = count_words(chunks).filter(F.col("a") >= least).checkpoint()
+    if longest > 1:
+        often = [Frequent(counts.select(F.xxhash64("group", "phrase").alias("hash")))]
+        often.append(frequent_pairs(chunks, often[0], least))
+        counts = counts.union(count_phrases(chunks, often, longest).filter(F.col("a") >= least).checkpoint())
     several = counts.withColumn("words", F.split("phrase", " ")).withColumn("size", F.size("words")).filter("size > 1")
 
     cut = several.select("group", "phrase", "a", "words", "size", F.explode(F.sequence(F.lit(1), F.col("size") - 1)).alias("k")) \

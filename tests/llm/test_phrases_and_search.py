@@ -52,6 +52,17 @@ def test_phrases_equal_brute_force(spark, small):
     assert phrases.phrases(docs.limit(0)).count() == 0
 
 
+def test_rare_pairs_are_never_spelled_out(spark):
+    # Invented words: every word is frequent, one pair is, and nearly all others occur once.
+    rng = np.random.default_rng(4)
+    texts = [" ".join(f"w{n}" for n in rng.integers(0, 300, 200)) + ". left right" for _ in range(60)]
+    chunks = phrases.parse(spark.createDataFrame([("en", t) for t in texts], "lang string, text string"), "lang")
+    words = phrases.Frequent(phrases.count_words(chunks).filter("a >= 20").selectExpr("xxhash64(group, phrase) AS hash"))
+    pairs = phrases.frequent_pairs(chunks, words, 20)
+    found = phrases.count_phrases(chunks, [words, pairs], 4).collect()
+    assert ("en", "left right", 60) in found and len(found) < 20
+
+
 def test_equal_passages_fall_into_equal_chunks():
     rng = np.random.default_rng(2)
     passage, *rest = (b" ".join(b"w%d" % w for w in rng.integers(0, 500, 300)) for _ in range(3))
